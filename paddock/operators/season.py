@@ -216,3 +216,13 @@ def team_form(pace_full: DataFrame, year: int | None = None) -> DataFrame:
     return per.select("team", "round", "round_pace", "round_dnf",
                       F.avg("round_pace").over(w).alias("team_pace_prev"),
                       F.avg("round_dnf").over(w).alias("team_dnf_prev"))
+
+
+def feature_consistency(features: DataFrame, pace: DataFrame, year: int | None = None) -> DataFrame:
+    """Per team: mean telemetry deficits beside the team's median race pace gap %."""
+    f = for_season(features, year, pace)
+    tel = f.groupBy("team").agg(F.bround(F.avg("corner_deficit"), 2).alias("corner_deficit"),
+                                F.bround(F.avg("straight_deficit"), 2).alias("straight_deficit"))
+    p = (for_season(pace, year).filter(F.col("pace_gap_pct").isNotNull())
+         .groupBy("team").agg(F.bround(median(F.col("pace_gap_pct")), 2).alias("pace_gap_pct")))
+    return tel.join(p, "team", "left").select("team", "corner_deficit", "straight_deficit", "pace_gap_pct")

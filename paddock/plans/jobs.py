@@ -13,6 +13,7 @@ from paddock.operators import dimensions as dims
 from paddock.operators import cautions, laps, marts, quality, season
 from paddock.plans import warehouse
 from paddock.plans.star import Star
+from paddock.plans.telemetry import TelemetryPlan, write_telemetry_run
 from paddock.sources.feeds import RAW_FEEDS
 
 
@@ -289,3 +290,96 @@ def truncated_sessions(spark, root, year=None, tolerance_s=60.0) -> DataFrame:
 
 def coverage_windows(spark, root) -> DataFrame:
     return quality.coverage_windows(_star(spark, root).dim_session)
+
+
+# telemetry
+def _telemetry(spark, root, session_name="Qualifying", limit=30) -> TelemetryPlan:
+    return TelemetryPlan(_star(spark, root), session_name=session_name, limit=limit)
+
+
+def fastest_laps(spark, root, session_name="Qualifying", limit=30) -> DataFrame:
+    return _telemetry(spark, root, session_name, limit).fastest
+
+
+def slice_laps(spark, root, min_samples=50) -> DataFrame:
+    t = _telemetry(spark, root)
+    t.min_samples = min_samples
+    return t.sliced
+
+
+def align_channels(spark, root) -> DataFrame:
+    return _telemetry(spark, root).aligned
+
+
+def path_distance(spark, root) -> DataFrame:
+    return _telemetry(spark, root).path
+
+
+def usable_laps(spark, root) -> DataFrame:
+    return _telemetry(spark, root).usable
+
+
+def reference_lap(spark, root) -> DataFrame:
+    return _telemetry(spark, root).reference
+
+
+def resample_distance(spark, root) -> DataFrame:
+    return _telemetry(spark, root)._grid_stage.select(
+        "session_key", "driver_id", "lap_number", "idx", "distance", "x", "y", "speed", "throttle", "brake",
+        "n_gear", "rpm", "valid")
+
+
+def smoothed_curvature(spark, root) -> DataFrame:
+    return _telemetry(spark, root)._grid_stage.select(
+        "session_key", "driver_id", "lap_number", "idx", "x_s", "y_s", "curvature")
+
+
+def detect_corners(spark, root) -> DataFrame:
+    return _telemetry(spark, root).corners
+
+
+def detect_straights(spark, root) -> DataFrame:
+    return _telemetry(spark, root).straights
+
+
+def match_to_reference(spark, root) -> DataFrame:
+    return _telemetry(spark, root).matched
+
+
+def corner_metrics(spark, root) -> DataFrame:
+    return _telemetry(spark, root).corner_metrics
+
+
+def straight_metrics(spark, root) -> DataFrame:
+    return _telemetry(spark, root).straight_metrics
+
+
+def straight_profile(spark, root) -> DataFrame:
+    return _telemetry(spark, root).straight_profile
+
+
+def track_summary(spark, root) -> DataFrame:
+    return _telemetry(spark, root).track_summary
+
+
+def speed_deficits(spark, root) -> DataFrame:
+    return _telemetry(spark, root).speed_deficits
+
+
+def team_loss_profile(spark, root) -> DataFrame:
+    return _telemetry(spark, root).team_loss_profile
+
+
+def apex_plausibility(spark, root) -> DataFrame:
+    return _telemetry(spark, root).apex_plausibility
+
+
+def telemetry_features(spark, root, year=None, out_dir=None) -> DataFrame:
+    """Whole telemetry job; writes its catalogue, metrics, matched grid and features as a new run."""
+    return write_telemetry_run(spark, _telemetry(spark, root), year, out_dir)
+
+
+def feature_consistency(spark, root, year=None) -> DataFrame:
+    star = _star(spark, root)
+    feats = _telemetry(spark, root).features()
+    return season.feature_consistency(feats, season.pace_gap(marts.race_analysis(star)), year)

@@ -50,3 +50,11 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
         if fs.exists(jvm.org.apache.hadoop.fs.Path(r, COMPLETE_MARKER)):
             return r
     return None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the SparkContext use the shared folder named by ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
