@@ -7,12 +7,14 @@ do so under the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from paddock.operators import dimensions as dims
-from paddock.operators import cautions, laps, marts, quality, season
+from paddock.operators import cautions, forecast, laps, marts, quality, season, stats
 from paddock.plans import warehouse
 from paddock.plans.star import Star
+from paddock.plans.storage import ensure_checkpoint_dir
 from paddock.plans.telemetry import TelemetryPlan, write_telemetry_run
 from paddock.sources.feeds import RAW_FEEDS
 
@@ -175,7 +177,15 @@ def meetings_with_session(spark, root, year=None, session_name="Qualifying") ->
 
 # season analytics
 def _race(spark, root) -> DataFrame:
-    return marts.race_analysis(_star(spark, root))
+    """The driver-by-race table, materialised once in the shared folder for the jobs that reuse it."""
+    ensure_checkpoint_dir(spark)
+    return marts.race_analysis(_star(spark, root)).checkpoint(eager=True)
+
+
+def _pace(spark, root, min_laps=20) -> DataFrame:
+    """Race rows with their pace gap columns, materialised once."""
+    ensure_checkpoint_dir(spark)
+    return season.with_pace_gap(marts.race_analysis(_star(spark, root)), min_laps).checkpoint(eager=True)
 
 
 def points_by_round(spark, root) -> DataFrame:
@@ -383,3 +393,154 @@ def feature_consistency(spark, root, year=None) -> DataFrame:
     star = _star(spark, root)
     feats = _telemetry(spark, root).features()
     return season.feature_consistency(feats, season.pace_gap(marts.race_analysis(star)), year)
+
+
+# hypothesis tests and descriptive statistics
+def _season_races(spark, root, year):
+    races = _pace(spark, root)
+    return season.for_season(races, year)
+
+
+def _pairs(spark, root, year):
+    return season.teammate_pairs(season.pace_gap(_pace(spark, root)), year)
+
+
+def _reliable_gaps(spark, root, year):
+    p = season.for_season(_pace(spark, root), year)
+    return p.filter(F.col("pace_reliable") & F.col("pace_gap_pct").isNotNull())
+
+
+def chi_square_split(spark, root, year=None) -> DataFrame:
+    return stats.chi_square_split(_season_races(spark, root, year))
+
+
+def fisher_exact(spark, root, year=None) -> DataFrame:
+    return stats.fisher_exact(_season_races(spark, root, year))
+
+
+def stratum_fisher(spark, root, year=None) -> DataFrame:
+    return stats.stratum_fisher(_season_races(spark, root, year))
+
+
+def mann_whitney(spark, root, year=None) -> DataFrame:
+    return stats.mann_whitney(_season_races(spark, root, year))
+
+
+def permutation_rate(spark, root, year=None, replicates=10_000, seed=42) -> DataFrame:
+    return stats.permutation_rate(_season_races(spark, root, year), replicates, seed)
+
+
+def paired_t(spark, root, year=None) -> DataFrame:
+    return stats.paired_t(_pairs(spark, root, year))
+
+
+def wilcoxon_signed_rank(spark, root, year=None, alternative="less") -> DataFrame:
+    return stats.signed_rank(_pairs(spark, root, year), alternative)
+
+
+def bootstrap_mean(spark, root, year=None, replicates=10_000, seed=42) -> DataFrame:
+    return stats.bootstrap_mean(_pairs(spark, root, year), replicates, seed)
+
+
+def teammate_significance(spark, root, year=None, min_rounds=5, alpha=0.05) -> DataFrame:
+    return stats.teammate_significance(_pairs(spark, root, year), min_rounds, alpha)
+
+
+def spearman_correlation(spark, root, year=None) -> DataFrame:
+    return stats.spearman(_season_races(spark, root, year))
+
+
+def permutation_correlation(spark, root, year=None, replicates=10_000, seed=42, alternative="two-sided") -> DataFrame:
+    return stats.permutation_correlation(_season_races(spark, root, year), replicates, seed, alternative)
+
+
+def correlation_matrix(spark, root, year=None) -> DataFrame:
+    return stats.correlation_matrix(_season_races(spark, root, year))
+
+
+def linear_trend(spark, root, year=None) -> DataFrame:
+    return stats.linear_trend(_season_races(spark, root, year))
+
+
+def describe_columns(spark, root) -> DataFrame:
+    return stats.describe_columns(_pace(spark, root))
+
+
+def box_stats(spark, root, year=None) -> DataFrame:
+    return stats.box_stats(_reliable_gaps(spark, root, year))
+
+
+def histogram_density(spark, root, year=None, bins=40) -> DataFrame:
+    return stats.histogram_density(_reliable_gaps(spark, root, year), bins=bins)
+
+
+def kernel_density(spark, root) -> DataFrame:
+    p = _pace(spark, root).filter(F.col("pace_reliable") & F.col("pace_gap_pct").isNotNull())
+    return stats.kernel_density(p)
+
+
+# season forecast
+def _forecast_inputs(spark, root, year, as_of):
+    star = _star(spark, root)
+    pace = _pace(spark, root)
+    yr = year if year is not None else pace.agg(F.max("year")).first()[0]
+    ratings = forecast.driver_ratings(pace, season.points_by_round(star), yr)
+    when = F.lit(as_of).cast("timestamp") if as_of is not None else quality.latest_lap_start(star.raw["laps"])
+    events = forecast.remaining_events(star.dim_session, yr, when)
+    vc = season.variance_components(season.pace_gap(pace), yr)
+    sig_t = F.coalesce(vc.select("sigma_team").scalar(), F.lit(0.0))
+    sig_d = F.coalesce(vc.select("sigma_driver").scalar(), F.lit(0.0))
+    return ratings, events, sig_t, sig_d
+
+
+def driver_ratings(spark, root, year=None, k=5.0) -> DataFrame:
+    star = _star(spark, root)
+    return forecast.driver_ratings(_pace(spark, root), season.points_by_round(star), year, k)
+
+
+def remaining_events(spark, root, year=None, as_of=None) -> DataFrame:
+    star = _star(spark, root)
+    yr = year if year is not None else _race(spark, root).agg(F.max("year")).first()[0]
+    when = F.lit(as_of).cast("timestamp") if as_of is not None else quality.latest_lap_start(star.raw["laps"])
+    return forecast.remaining_events(star.dim_session, yr, when)
+
+
+def projected_totals(spark, root, year=None, as_of=None, trials=20_000, seed=42) -> DataFrame:
+    ratings, events, sig_t, sig_d = _forecast_inputs(spark, root, year, as_of)
+    return forecast.projected_totals(ratings, events, sig_t, sig_d, trials, seed)
+
+
+def title_odds(spark, root, year=None, as_of=None, trials=20_000, seed=42) -> DataFrame:
+    ratings, events, sig_t, sig_d = _forecast_inputs(spark, root, year, as_of)
+    totals = forecast.projected_totals(ratings, events, sig_t, sig_d, trials, seed)
+    return forecast.title_odds(totals, ratings, trials)
+
+
+def points_outlook(spark, root, year=None, as_of=None, trials=20_000, seed=42) -> DataFrame:
+    ratings, events, sig_t, sig_d = _forecast_inputs(spark, root, year, as_of)
+    ensure_checkpoint_dir(spark)
+    totals = forecast.projected_totals(ratings, events, sig_t, sig_d, trials, seed).checkpoint(eager=True)
+    return forecast.points_outlook(totals, ratings, forecast.title_odds(totals, ratings, trials))
+
+
+def scenario_odds(spark, root, year=None, as_of=None, trials=10_000, seed=7) -> DataFrame:
+    ratings, events, sig_t, sig_d = _forecast_inputs(spark, root, year, as_of)
+    return forecast.scenario_odds(ratings, events, sig_t, sig_d, trials, seed)
+
+
+def forecast_backtest(spark, root, year=None, pick_round=None, places=3) -> DataFrame:
+    """Standings after an early round (default: the season's first) as picks, beside today's standings."""
+    star = _star(spark, root)
+    pts = season.for_season(season.points_by_round(star), year)
+    first = pts.agg(F.min("round")).scalar() if pick_round is None else F.lit(pick_round)
+    races = season.for_season(_race(spark, root), year)
+
+    def ranked(df, name, kind):
+        w = Window.orderBy(F.col("points").desc(), F.col("name"))
+        agg = df.groupBy(F.col(name).alias("name")).agg(F.sum("points").alias("points"))
+        return agg.select(F.lit(kind).alias("kind"), F.row_number().over(w).cast("int").alias("rank"), "name")
+
+    early = ranked(pts.filter(F.col("round") <= first), "driver_code", "driver").unionByName(
+        ranked(races.filter(F.col("round") <= first), "team", "team"))
+    now = ranked(pts, "driver_code", "driver").unionByName(ranked(races, "team", "team"))
+    return forecast.forecast_backtest(early, now, places)
