@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paddock.operators import dimensions as dims
 from paddock.operators import cautions, forecast, laps, marts, quality, season, stats
 from paddock.plans import warehouse
+from paddock.plans.models import ModelPlan
 from paddock.plans.star import Star
 from paddock.plans.storage import ensure_checkpoint_dir
 from paddock.plans.telemetry import TelemetryPlan, write_telemetry_run
@@ -544,3 +545,54 @@ def forecast_backtest(spark, root, year=None, pick_round=None, places=3) -> Data
         ranked(races.filter(F.col("round") <= first), "team", "team"))
     now = ranked(pts, "driver_code", "driver").unionByName(ranked(races, "team", "team"))
     return forecast.forecast_backtest(early, now, places)
+
+
+# race-points models
+def _models(spark, root, year=None, holdout=3) -> ModelPlan:
+    tel = _telemetry(spark, root).features()
+    ensure_checkpoint_dir(spark)
+    return ModelPlan(spark, _pace(spark, root), tel.checkpoint(eager=True), year, holdout)
+
+
+def model_features(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).rows
+
+
+def temporal_split(spark, root, year=None, holdout=3) -> DataFrame:
+    return _models(spark, root, year, holdout).split.select("year", "round", "driver", "split")
+
+
+def preprocess_features(spark, root, year=None, holdout=3) -> DataFrame:
+    return _models(spark, root, year, holdout).preprocessed()
+
+
+def fit_linear(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).predictions("linear")
+
+
+def fit_forest(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).predictions("forest")
+
+
+def fit_boosted(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).predictions("boosted")
+
+
+def regression_metrics(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).metrics()
+
+
+def grid_search(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).grid_table()
+
+
+def cross_validate(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).cross_validate()
+
+
+def feature_ablation(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).ablation()
+
+
+def feature_importance(spark, root, year=None) -> DataFrame:
+    return _models(spark, root, year).importance()
