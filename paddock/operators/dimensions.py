@@ -116,3 +116,54 @@ def entry_bridge(rosters: DataFrame, drivers: DataFrame, teams: DataFrame) -> Da
     return (e.join(drivers.select("driver_id", "full_name"), "full_name")
              .join(teams.select("team_id", "team_name"), "team_name")
              .select("session_key", "driver_number", "driver_id", "team_id"))
+
+
+# Reference SQL (DuckDB, over the raw feeds registered as views under their names) for the
+# dimension tables and the entry bridge, as common table expressions other reference queries build on.
+DIMENSION_TABLES_SQL = r"""
+dim_session AS (
+  SELECT session_key, meeting_key, session_name, session_type,
+         try_cast(date_start AS TIMESTAMPTZ) AS date_start, try_cast(date_end AS TIMESTAMPTZ) AS date_end,
+         year, coalesce(is_cancelled, false) AS is_cancelled,
+         coalesce(session_name IN ('Race', 'Sprint'), false) AS is_points_session
+  FROM sessions QUALIFY row_number() OVER (PARTITION BY session_key ORDER BY line_no DESC) = 1),
+meeting_last AS (
+  SELECT *, coalesce(contains(meeting_name, 'Testing'), false) AS is_testing,
+         try_cast(date_start AS TIMESTAMPTZ) AS start_ts
+  FROM meetings QUALIFY row_number() OVER (PARTITION BY meeting_key ORDER BY line_no DESC) = 1),
+dim_meeting AS (
+  SELECT meeting_key, year, meeting_name, meeting_official_name AS official_name, circuit_key,
+         start_ts AS date_start, gmt_offset, is_testing,
+         CAST(CASE WHEN NOT is_testing THEN row_number() OVER (
+              PARTITION BY year, is_testing ORDER BY start_ts NULLS LAST, meeting_key) END AS SMALLINT) AS round
+  FROM meeting_last),
+street_names AS (
+  SELECT DISTINCT circuit_short_name FROM meetings WHERE circuit_type = 'Temporary - Street'),
+dim_circuit AS (
+  SELECT c.circuit_key, c.circuit_short_name, c.location, c.country_name, c.country_code, c.circuit_type,
+         c.circuit_short_name IN (SELECT circuit_short_name FROM street_names) AS is_street
+  FROM (SELECT * FROM meetings QUALIFY row_number() OVER (PARTITION BY circuit_key ORDER BY line_no DESC) = 1) c),
+driver_first AS (
+  SELECT * FROM rosters QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY line_no) = 1),
+dim_driver AS (
+  SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS driver_id, full_name, name_acronym,
+         first_name, last_name, headshot_url
+  FROM driver_first),
+team_first AS (
+  SELECT * FROM rosters QUALIFY row_number() OVER (PARTITION BY team_name ORDER BY line_no) = 1),
+dim_team AS (
+  SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS team_id, team_name, team_colour FROM team_first),
+entry_bridge AS (
+  SELECT e.session_key, e.driver_number, d.driver_id, t.team_id
+  FROM (SELECT * FROM rosters
+        QUALIFY row_number() OVER (PARTITION BY session_key, driver_number ORDER BY line_no DESC) = 1) e
+  JOIN dim_driver d ON d.full_name = e.full_name
+  JOIN dim_team t ON t.team_name = e.team_name)
+"""
+
+DIM_SESSION_SQL = "WITH " + DIMENSION_TABLES_SQL + " SELECT * FROM dim_session"
+DIM_MEETING_SQL = "WITH " + DIMENSION_TABLES_SQL + " SELECT * FROM dim_meeting"
+DIM_CIRCUIT_SQL = "WITH " + DIMENSION_TABLES_SQL + " SELECT * FROM dim_circuit"
+DIM_DRIVER_SQL = "WITH " + DIMENSION_TABLES_SQL + " SELECT * FROM dim_driver"
+DIM_TEAM_SQL = "WITH " + DIMENSION_TABLES_SQL + " SELECT * FROM dim_team"
+ENTRY_BRIDGE_SQL = "WITH " + DIMENSION_TABLES_SQL + " SELECT * FROM entry_bridge"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.parsing import duration_columns, gap_columns
+from paddock.operators.dimensions import DIMENSION_TABLES_SQL
 from paddock.sources.jsonl import path_driver_number, path_session_key
 
 
@@ -121,9 +122,19 @@ def fact_race_control(control: DataFrame, sessions: DataFrame, bridge: DataFrame
                     "lap_number", "driver_id", "message")
 
 
+WEATHER_VALUES = ["air_temperature", "track_temperature", "humidity", "pressure", "rainfall", "wind_speed",
+                  "wind_direction"]
+
+
 def fact_weather(weather: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One sample per session and time; repeated samples are identical copies."""
-    w = known_sessions(weather, sessions).dropDuplicates(["session_key", "date"])
+    """One sample per session and time.
+
+    Repeated samples are normally identical; when copies differ, the copy
+    with the greatest values (compared in column order, nulls lowest) is
+    kept, so the choice is deterministic.
+    """
+    w = (known_sessions(weather, sessions).groupBy("session_key", "date")
+         .agg(F.max(F.struct(*WEATHER_VALUES)).alias("_w")).select("session_key", "date", "_w.*"))
     return w.select("session_key", F.col("date").alias("ts"), _dec("air_temperature", 5, 2),
                     _dec("track_temperature", 5, 2), _dec("humidity", 5, 2), _dec("pressure", 7, 2),
                     "rainfall", _dec("wind_speed", 5, 2), "wind_direction")
@@ -159,3 +170,96 @@ def fact_car_data(car: DataFrame, sessions: DataFrame, bridge: DataFrame) -> Dat
 def fact_location(location: DataFrame, sessions: DataFrame, bridge: DataFrame) -> DataFrame:
     c = resolve_person(known_sessions(path_keyed(location), sessions), bridge)
     return c.select("session_key", "driver_id", F.col("date").alias("ts"), "x", "y", "z")
+
+
+# Reference SQL (DuckDB) for the fact tables, built on the dimension expressions.
+
+FACT_TABLES_SQL = DIMENSION_TABLES_SQL + r""",
+result_lines AS (
+  SELECT r.*, b.driver_id FROM session_results r
+  JOIN entry_bridge b USING (session_key, driver_number)
+  WHERE r.session_key IN (SELECT session_key FROM dim_session)
+  QUALIFY row_number() OVER (PARTITION BY r.session_key, b.driver_id ORDER BY r.line_no) = 1),
+result_parsed AS (
+  SELECT *, json_type(duration::JSON) AS dkind, json_type(gap_to_leader::JSON) AS gkind,
+         CASE WHEN json_type(gap_to_leader::JSON) = 'VARCHAR' THEN trim(gap_to_leader::JSON ->> '$') END AS gtext
+  FROM result_lines),
+fact_result AS (
+  SELECT session_key, driver_id, driver_number, position,
+         CAST(coalesce(points, 0) AS DECIMAL(5,2)) AS points, number_of_laps,
+         coalesce(dnf, false) AS dnf, coalesce(dns, false) AS dns, coalesce(dsq, false) AS dsq,
+         CAST(CASE WHEN dkind IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN duration::DOUBLE
+                   WHEN dkind = 'VARCHAR' THEN try_cast(trim(duration::JSON ->> '$') AS DOUBLE) END
+              AS DECIMAL(10,3)) AS duration_s,
+         CAST(CASE WHEN gkind IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN gap_to_leader::DOUBLE
+                   WHEN gkind = 'VARCHAR' AND NOT regexp_matches(gtext, '^\+?(\d+)\s*LAPS?$', 'i')
+                   THEN try_cast(gtext AS DOUBLE) END AS DECIMAL(10,3)) AS gap_to_leader_s,
+         CAST(CASE WHEN gkind = 'VARCHAR' AND regexp_matches(gtext, '^\+?(\d+)\s*LAPS?$', 'i')
+                   THEN regexp_extract(gtext, '^\+?(\d+)', 1) END AS SMALLINT) AS laps_down,
+         CAST(CASE WHEN dkind = 'ARRAY' THEN try_cast(duration::JSON ->> '$[0]' AS DOUBLE) END AS DECIMAL(8,3)) AS q1_s,
+         CAST(CASE WHEN dkind = 'ARRAY' THEN try_cast(duration::JSON ->> '$[1]' AS DOUBLE) END AS DECIMAL(8,3)) AS q2_s,
+         CAST(CASE WHEN dkind = 'ARRAY' THEN try_cast(duration::JSON ->> '$[2]' AS DOUBLE) END AS DECIMAL(8,3)) AS q3_s,
+         CASE WHEN gkind = 'VARCHAR' THEN gtext WHEN gkind IS NOT NULL AND gkind <> 'NULL' THEN trim(gap_to_leader)
+         END AS gap_raw
+  FROM result_parsed),
+lap_lines AS (
+  SELECT l.*, b.driver_id FROM laps l
+  JOIN entry_bridge b USING (session_key, driver_number)
+  WHERE l.session_key IN (SELECT session_key FROM dim_session)
+  QUALIFY row_number() OVER (PARTITION BY l.session_key, b.driver_id, l.lap_number ORDER BY l.line_no) = 1),
+fact_lap AS (
+  SELECT session_key, driver_id, driver_number, lap_number, date_start,
+         CAST(lap_duration AS DECIMAL(9,3)) AS lap_duration,
+         CAST(duration_sector_1 AS DECIMAL(8,3)) AS duration_sector_1,
+         CAST(duration_sector_2 AS DECIMAL(8,3)) AS duration_sector_2,
+         CAST(duration_sector_3 AS DECIMAL(8,3)) AS duration_sector_3,
+         i1_speed, i2_speed, st_speed, coalesce(is_pit_out_lap, false) AS is_pit_out_lap
+  FROM lap_lines),
+fact_stint AS (
+  SELECT s.session_key, b.driver_id, s.stint_number, s.lap_start, s.lap_end, s.compound, s.tyre_age_at_start
+  FROM stints s JOIN entry_bridge b USING (session_key, driver_number)
+  WHERE s.session_key IN (SELECT session_key FROM dim_session)),
+fact_pit AS (
+  SELECT p.session_key, b.driver_id, p.lap_number, p.date AS pit_time,
+         CAST(p.pit_duration AS DECIMAL(9,3)) AS pit_duration, CAST(p.lane_duration AS DECIMAL(9,3)) AS lane_duration,
+         CAST(p.stop_duration AS DECIMAL(9,3)) AS stop_duration
+  FROM pit_stops p JOIN entry_bridge b USING (session_key, driver_number)
+  WHERE p.session_key IN (SELECT session_key FROM dim_session)),
+fact_race_control AS (
+  SELECT c.session_key, c.date AS ts, c.category, c.flag, c.scope, c.sector, c.lap_number, b.driver_id, c.message
+  FROM race_control c LEFT JOIN entry_bridge b ON b.session_key = c.session_key AND b.driver_number = c.driver_number
+  WHERE c.session_key IN (SELECT session_key FROM dim_session)),
+fact_weather AS (
+  SELECT session_key, date AS ts, CAST(air_temperature AS DECIMAL(5,2)) AS air_temperature,
+         CAST(track_temperature AS DECIMAL(5,2)) AS track_temperature, CAST(humidity AS DECIMAL(5,2)) AS humidity,
+         CAST(pressure AS DECIMAL(7,2)) AS pressure, rainfall, CAST(wind_speed AS DECIMAL(5,2)) AS wind_speed,
+         wind_direction
+  FROM weather_samples WHERE session_key IN (SELECT session_key FROM dim_session)
+  QUALIFY row_number() OVER (PARTITION BY session_key, date ORDER BY air_temperature DESC NULLS LAST,
+      track_temperature DESC NULLS LAST, humidity DESC NULLS LAST, pressure DESC NULLS LAST,
+      rainfall DESC NULLS LAST, wind_speed DESC NULLS LAST, wind_direction DESC NULLS LAST) = 1),
+fact_overtake AS (
+  SELECT o.session_key, o.date AS ts, a.driver_id AS overtaking_driver_id, p.driver_id AS overtaken_driver_id,
+         o.position
+  FROM overtakes o
+  JOIN entry_bridge a ON a.session_key = o.session_key AND a.driver_number = o.overtaking_driver_number
+  JOIN entry_bridge p ON p.session_key = o.session_key AND p.driver_number = o.overtaken_driver_number
+  WHERE o.session_key IN (SELECT session_key FROM dim_session))
+"""
+
+FACT_RESULT_SQL = "WITH " + FACT_TABLES_SQL + " SELECT * FROM fact_result"
+FACT_LAP_SQL = "WITH " + FACT_TABLES_SQL + " SELECT * FROM fact_lap"
+FACT_STINT_SQL = "WITH " + FACT_TABLES_SQL + " SELECT * FROM fact_stint"
+FACT_PIT_SQL = "WITH " + FACT_TABLES_SQL + " SELECT * FROM fact_pit"
+FACT_RACE_CONTROL_SQL = "WITH " + FACT_TABLES_SQL + " SELECT * FROM fact_race_control"
+FACT_WEATHER_SQL = "WITH " + FACT_TABLES_SQL + " SELECT * FROM fact_weather"
+FACT_OVERTAKE_SQL = "WITH " + FACT_TABLES_SQL + " SELECT * FROM fact_overtake"
+FACT_LAP_SEGMENT_SQL = "WITH " + FACT_TABLES_SQL + r""",
+seg AS (
+  SELECT session_key, driver_id, lap_number, 1 AS sector, segments_sector_1 AS codes FROM lap_lines
+  UNION ALL SELECT session_key, driver_id, lap_number, 2, segments_sector_2 FROM lap_lines
+  UNION ALL SELECT session_key, driver_id, lap_number, 3, segments_sector_3 FROM lap_lines)
+SELECT session_key, driver_id, lap_number, CAST(sector AS SMALLINT) AS sector,
+       CAST(i - 1 AS SMALLINT) AS segment_index, CAST(codes[i] AS SMALLINT) AS status_code
+FROM (SELECT *, unnest(generate_series(1, len(codes))) AS i FROM seg WHERE len(codes) > 0)
+"""

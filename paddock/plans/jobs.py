@@ -596,3 +596,27 @@ def feature_ablation(spark, root, year=None) -> DataFrame:
 
 def feature_importance(spark, root, year=None) -> DataFrame:
     return _models(spark, root, year).importance()
+
+
+# incremental loading
+def incremental_telemetry_ingest(spark, root, table_dir=None, files_per_batch=None) -> DataFrame:
+    """Stream the car-sample landing files into the typed table; a rerun on the same folder resumes."""
+    from paddock.plans.storage import new_run_dir, shared_dir
+    from paddock.sources.feeds import feed_path
+    from paddock.streaming.ingest import ingest_car_samples
+
+    ensure_checkpoint_dir(spark)
+    base = table_dir or new_run_dir(f"{shared_dir(spark)}/car_data_stream")
+    star = _star(spark, root)
+    return ingest_car_samples(spark, feed_path(root, "car_samples"), star.dim_session, star.entry_bridge,
+                              f"{base}/table", f"{base}/_checkpoint", files_per_batch)
+
+
+def backfill_telemetry(spark, root, table_dir=None) -> DataFrame:
+    """Top up the typed car-data table with sample keys it does not hold yet."""
+    from paddock.plans.storage import new_run_dir, shared_dir
+    from paddock.streaming.ingest import backfill_car_samples
+
+    ensure_checkpoint_dir(spark)
+    base = table_dir or new_run_dir(f"{shared_dir(spark)}/car_data_backfill")
+    return backfill_car_samples(spark, _star(spark, root).fact_car_data, f"{base}/table")

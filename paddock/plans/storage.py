@@ -8,6 +8,7 @@ place.  Pruning old runs is left to the operator.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -17,10 +18,19 @@ COMPLETE_MARKER = "_RUN_COMPLETE"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``); required."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required.  A single-machine session
+    (``local`` master) with no setting gets a fresh folder of its own, since
+    there every task runs on the machine that owns it.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-checkpoints-", dir="/tmp"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
