@@ -95,8 +95,8 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, order: list[str], compression: str | None = None) -> None:
-    """Ordered, headered CSV; one part file per output partition, each with the header."""
-    w = _csv_ready(df).orderBy(*[F.col(c).asc_nulls_last() for c in order]).write.mode("errorifexists") \
+    """One ordered, headered CSV file: the sort runs in parallel, its ordered partitions are written by one task."""
+    w = _csv_ready(df).orderBy(*[F.col(c).asc_nulls_last() for c in order]).coalesce(1).write.mode("errorifexists") \
         .option("header", True).option("nullValue", "").option("emptyValue", "\"\"")
     if compression:
         w = w.option("compression", compression)
@@ -107,7 +107,7 @@ def _size_and_rows(spark: SparkSession, path: str) -> DataFrame:
     files = (spark.read.text(path).select(F.col("_metadata.file_path").alias("f"),
                                           F.col("_metadata.file_size").alias("s")))
     per_file = files.groupBy("f").agg(F.count(F.lit(1)).alias("lines"), F.first("s").alias("s"))
-    # Every part file carries its own header line.
+    # The file carries one header line.
     return per_file.agg(F.sum(F.col("lines") - 1).cast("bigint").alias("row_count"),
                         F.sum("s").cast("bigint").alias("size_bytes"))
 
