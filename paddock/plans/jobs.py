@@ -20,8 +20,15 @@ from paddock.plans.telemetry import TelemetryPlan, write_telemetry_run
 from paddock.sources.feeds import RAW_FEEDS
 
 
+_STARS: dict[tuple[int, str], Star] = {}
+
+
 def _star(spark: SparkSession, root: str) -> Star:
-    return Star.load(spark, root)
+    """The star of an archive, built once per session: its dimensions are materialised on first use."""
+    key = (id(spark._jsparkSession), root)
+    if key not in _STARS:
+        _STARS[key] = Star.load(spark, root)
+    return _STARS[key]
 
 
 # star schema

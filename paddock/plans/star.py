@@ -14,15 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import dimensions as dims
 from paddock.operators import facts
+from paddock.plans.storage import ensure_checkpoint_dir
 from paddock.sources.feeds import read_feed
 
 
 class Star:
-    """Raw feeds of one archive and the typed tables built from them."""
+    """Raw feeds of one archive and the typed tables built from them.
 
-    def __init__(self, raw: dict[str, DataFrame], street_names=None):
+    The dimensions and the entry bridge hold one row per session, meeting,
+    circuit, person, team or (session, car): they are small and read by
+    every fact, so with ``materialize`` they are computed once and cut from
+    their lineage with a reliable checkpoint in the shared folder.  Facts stay
+    lazy, so each job reads only the feeds and columns it needs.
+    """
+
+    def __init__(self, raw: dict[str, DataFrame], street_names=None, materialize: bool = True):
         self.raw = raw
         self.street_names = street_names
+        self.materialize = materialize
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, street_names=None) -> "Star":
@@ -35,27 +50,27 @@ class Star:
     # dimensions
     @cached_property
     def dim_session(self) -> DataFrame:
-        return dims.dim_session(self.raw["sessions"])
+        return self._small(dims.dim_session(self.raw["sessions"]))
 
     @cached_property
     def dim_meeting(self) -> DataFrame:
-        return dims.dim_meeting(self.raw["meetings"])
+        return self._small(dims.dim_meeting(self.raw["meetings"]))
 
     @cached_property
     def dim_circuit(self) -> DataFrame:
-        return dims.dim_circuit(self.raw["meetings"], self.street_names)
+        return self._small(dims.dim_circuit(self.raw["meetings"], self.street_names))
 
     @cached_property
     def dim_driver(self) -> DataFrame:
-        return dims.dim_driver(self.raw["rosters"])
+        return self._small(dims.dim_driver(self.raw["rosters"]))
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return dims.dim_team(self.raw["rosters"])
+        return self._small(dims.dim_team(self.raw["rosters"]))
 
     @cached_property
     def entry_bridge(self) -> DataFrame:
-        return dims.entry_bridge(self.raw["rosters"], self.dim_driver, self.dim_team)
+        return self._small(dims.entry_bridge(self.raw["rosters"], self.dim_driver, self.dim_team))
 
     # facts
     @cached_property
