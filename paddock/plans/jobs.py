@@ -172,7 +172,8 @@ def qualifying_position(spark, root) -> DataFrame:
 
 
 def race_analysis(spark, root) -> DataFrame:
-    return marts.race_analysis(_star(spark, root))
+    """The driver-by-race table, persisted in the shared folder for the jobs that read it."""
+    return _race(spark, root).orderBy("year", "round", F.col("finish_position").asc_nulls_last(), "driver")
 
 
 def starter_weather(spark, root, year=None) -> DataFrame:
@@ -184,16 +185,26 @@ def meetings_with_session(spark, root, year=None, session_name="Qualifying") ->
 
 
 # season analytics
+_PERSISTED: dict[tuple, DataFrame] = {}
+
+
+def _persisted(spark, key: tuple, build) -> DataFrame:
+    """A table written once per session to the shared folder and reused by every later job."""
+    full = (id(spark._jsparkSession), *key)
+    if full not in _PERSISTED:
+        ensure_checkpoint_dir(spark)
+        _PERSISTED[full] = build().checkpoint(eager=True)
+    return _PERSISTED[full]
+
+
 def _race(spark, root) -> DataFrame:
-    """The driver-by-race table, materialised once in the shared folder for the jobs that reuse it."""
-    ensure_checkpoint_dir(spark)
-    return marts.race_analysis(_star(spark, root)).checkpoint(eager=True)
+    """The driver-by-race table, persisted for the statistics, forecast and model jobs."""
+    return _persisted(spark, ("race", root), lambda: marts.race_analysis(_star(spark, root)))
 
 
 def _pace(spark, root, min_laps=20) -> DataFrame:
-    """Race rows with their pace gap columns, materialised once."""
-    ensure_checkpoint_dir(spark)
-    return season.with_pace_gap(marts.race_analysis(_star(spark, root)), min_laps).checkpoint(eager=True)
+    """Race rows with their pace gap columns, persisted once."""
+    return _persisted(spark, ("pace", root, min_laps), lambda: season.with_pace_gap(_race(spark, root), min_laps))
 
 
 def points_by_round(spark, root) -> DataFrame:
@@ -311,8 +322,15 @@ def coverage_windows(spark, root) -> DataFrame:
 
 
 # telemetry
+_TELEMETRY: dict[tuple, TelemetryPlan] = {}
+
+
 def _telemetry(spark, root, session_name="Qualifying", limit=30) -> TelemetryPlan:
-    return TelemetryPlan(_star(spark, root), session_name=session_name, limit=limit)
+    """The telemetry stages of an archive; their checkpointed stages are reused by later jobs of the session."""
+    key = (id(spark._jsparkSession), root, session_name, limit)
+    if key not in _TELEMETRY:
+        _TELEMETRY[key] = TelemetryPlan(_star(spark, root), session_name=session_name, limit=limit)
+    return _TELEMETRY[key]
 
 
 def fastest_laps(spark, root, session_name="Qualifying", limit=30) -> DataFrame:
@@ -320,9 +338,9 @@ def fastest_laps(spark, root, session_name="Qualifying", limit=30) -> DataFrame:
 
 
 def slice_laps(spark, root, min_samples=50) -> DataFrame:
-    t = _telemetry(spark, root)
-    t.min_samples = min_samples
-    return t.sliced
+    if min_samples == 50:
+        return _telemetry(spark, root).sliced
+    return TelemetryPlan(_star(spark, root), min_samples=min_samples).sliced
 
 
 def align_channels(spark, root) -> DataFrame:
@@ -555,10 +573,16 @@ def forecast_backtest(spark, root, year=None, pick_round=None, places=3) -> Data
 
 
 # race-points models
+_MODELS: dict[tuple, ModelPlan] = {}
+
+
 def _models(spark, root, year=None, holdout=3) -> ModelPlan:
-    tel = _telemetry(spark, root).features()
-    ensure_checkpoint_dir(spark)
-    return ModelPlan(spark, _pace(spark, root), tel.checkpoint(eager=True), year, holdout)
+    """The modelling plan of an archive; its table, tuning and best model are shared by the model jobs."""
+    key = (id(spark._jsparkSession), root, year, holdout)
+    if key not in _MODELS:
+        tel = _persisted(spark, ("telemetry_features", root), lambda: _telemetry(spark, root).features())
+        _MODELS[key] = ModelPlan(spark, _pace(spark, root), tel, year, holdout)
+    return _MODELS[key]
 
 
 def model_features(spark, root, year=None) -> DataFrame:
