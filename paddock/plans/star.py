@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import dimensions as dims
 from paddock.operators import facts
-from paddock.plans.storage import ensure_checkpoint_dir
+from paddock.plans.storage import new_run_dir, shared_dir, write_small
 from paddock.sources.feeds import read_feed
 
 
@@ -23,21 +23,31 @@ class Star:
 
     The dimensions and the entry bridge hold one row per session, meeting,
     circuit, person, team or (session, car): they are small and read by
-    every fact, so with ``materialize`` they are computed once and cut from
-    their lineage with a reliable checkpoint in the shared folder.  Facts stay
-    lazy, so each job reads only the feeds and columns it needs.
+    every fact, so with ``materialize`` they are computed once and written
+    as Parquet tables in the shared folder, which cuts their lineage and
+    gives the planner their size.  Facts stay lazy, so each job reads only
+    the feeds and columns it needs.
     """
 
     def __init__(self, raw: dict[str, DataFrame], street_names=None, materialize: bool = True):
         self.raw = raw
         self.street_names = street_names
         self.materialize = materialize
+        self._folder: str | None = None
+        self._written: list[int] = []
 
     def _small(self, df: DataFrame) -> DataFrame:
+        """Write a small table once to this star's folder and read it back.
+
+        A Parquet table, unlike a checkpointed RDD, carries its size, so the
+        planner broadcasts it to the facts instead of shuffling the facts.
+        """
         if not self.materialize:
             return df
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        if self._folder is None:
+            self._folder = new_run_dir(f"{shared_dir(df.sparkSession)}/star")
+        self._written.append(len(self._written))
+        return write_small(df, self._folder, f"table-{len(self._written)}")
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, street_names=None) -> "Star":

@@ -68,3 +68,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
+
+
+def write_small(df, folder: str, name: str):
+    """Write a small derived table under ``folder`` and read it back.
+
+    Reading it back gives the planner the table's true size (a broadcast when
+    it is under ``spark.sql.autoBroadcastJoinThreshold``, a shuffle join
+    beyond it) and cuts its lineage.
+    """
+    path = f"{folder}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import trajectory as tr
 from paddock.operators.marts import meetings_with_session
-from paddock.plans.storage import ensure_checkpoint_dir
+from paddock.plans.storage import ensure_checkpoint_dir, new_run_dir, shared_dir, write_small
 
 LAP = tr.LAP
 
@@ -40,7 +40,10 @@ class TelemetryPlan:
 
     @cached_property
     def fastest(self) -> DataFrame:
-        return tr.fastest_laps(self.star, self.session_name, self.limit)
+        """The chosen laps (at most ``limit`` per session), written once so joins see their true size."""
+        laps = tr.fastest_laps(self.star, self.session_name, self.limit)
+        spark = laps.sparkSession
+        return write_small(laps, new_run_dir(f"{shared_dir(spark)}/telemetry-laps"), "fastest_laps")
 
     @cached_property
     def sliced(self) -> DataFrame:
