@@ -18,8 +18,16 @@ SORT_KEYS = {"fact_car_data": ["driver_id", "ts"], "fact_location": ["driver_id"
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
+    """Write one warehouse table; telemetry is laid out by session and sorted by person and time.
+
+    Telemetry is range-partitioned on (session, person, time): partition
+    bounds come from a sample of the keys, so a session or car holding a
+    large share of all rows is split across tasks by time instead of
+    landing in one task, and each task writes a contiguous, sorted key range.
+    """
     if name in PARTITIONED_BY_SESSION:
-        (df.repartition("session_key").sortWithinPartitions(*SORT_KEYS[name])
+        keys = ["session_key", *SORT_KEYS[name]]
+        (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
            .write.mode("errorifexists").partitionBy("session_key").parquet(path))
     else:
         df.write.mode("errorifexists").parquet(path)
