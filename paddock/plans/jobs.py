@@ -27,7 +27,7 @@ def _star(spark: SparkSession, root: str) -> Star:
     """The star of an archive, built once per session: its dimensions are materialised on first use."""
     key = (id(spark._jsparkSession), root)
     if key not in _STARS:
-        _STARS[key] = Star.load(spark, root)
+        _STARS[key] = Star.load(spark, root).prepare()
     return _STARS[key]
 
 

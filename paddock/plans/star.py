@@ -8,6 +8,7 @@ the Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,14 @@ class Star:
     def load(cls, spark: SparkSession, root: str, street_names=None) -> "Star":
         return cls(_LazyFeeds(spark, root), street_names)
 
+    def prepare(self, parallelism: int = 5) -> "Star":
+        """Materialise the dimensions as concurrent Spark jobs, then the bridge that reads two of them."""
+        names = ("dim_session", "dim_meeting", "dim_circuit", "dim_driver", "dim_team")
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(self.table, names))
+        self.table("entry_bridge")
+        return self
+
     @property
     def spark(self) -> SparkSession:
         return self.raw["sessions"].sparkSession
