@@ -39,11 +39,13 @@ def model_features(pace: DataFrame, telemetry: DataFrame, year: int | None = Non
     team_earlier = Window.partitionBy("year", "team").orderBy("round").rangeBetween(Window.unboundedPreceding, -1)
     per = per.select("year", "team", "round", F.avg("_round_pace").over(team_earlier).alias("team_pace_prev"),
                      F.avg("_round_dnf").over(team_earlier).alias("team_dnf_prev"))
-    tel = telemetry.select("year", "round", "driver_code", "corner_deficit", "straight_deficit",
+    # Telemetry rows carry the driver code, never the name; codes can be shared by two people, so the
+    # team is matched as well to keep one feature row per race entry.
+    tel = telemetry.select("year", "round", "driver_code", "team", "corner_deficit", "straight_deficit",
                            "straight_top_speed")
     j = (r.filter(F.col("quali_position").isNotNull())
           .join(per, ["year", "team", "round"], "left")
-          .join(tel, ["year", "round", "driver_code"], "left"))
+          .join(tel, ["year", "round", "driver_code", "team"], "left"))
     street = F.when(F.col("is_street"), F.lit("True")).when(~F.col("is_street"), F.lit("False"))
     return j.select("year", "round", "driver", "driver_code", "team", street.alias("is_street"),
                     *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],

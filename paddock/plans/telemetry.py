@@ -207,13 +207,16 @@ class TelemetryPlan:
                    .agg(F.bround(F.avg("deficit"), 2).alias("corner_deficit"),
                         F.max("deficit").cast("int").alias("corner_deficit_max"),
                         F.count(F.lit(1)).alias("corners_measured")))
+        # Codes can be shared by two people of different teams, so rows are matched on code and team.
         straight_def = d.filter(F.col("kind") == "straight").select(
-            "session_key", "driver_code", F.bround(F.col("deficit").cast("double"), 2).alias("straight_deficit"))
-        top = self.straight_metrics.select("session_key", "driver_code",
+            "session_key", "driver_code", "team",
+            F.bround(F.col("deficit").cast("double"), 2).alias("straight_deficit"))
+        top = self.straight_metrics.select("session_key", "driver_code", "team",
                                            F.col("max_speed").alias("straight_top_speed"))
+        keys = ["session_key", "driver_code", "team"]
         out = (corner.join(sessions, "session_key")
-                     .join(straight_def, ["session_key", "driver_code"], "left")
-                     .join(top, ["session_key", "driver_code"], "left"))
+                     .join(straight_def, keys, "left")
+                     .join(top, keys, "left"))
         return out.select("year", "round", "meeting_name", "session_key", "driver_code", "team", "corner_deficit",
                           "corner_deficit_max", "corners_measured", "straight_deficit", "straight_top_speed")
 
