@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.marts import MARTS_CTE_SQL
 from paddock.operators.season import for_season
 from paddock.sources.jsonl import path_driver_number, path_session_key
 
@@ -207,3 +208,112 @@ def coverage_windows(sessions: DataFrame, pad_min: int = 45, open_end_h: int = 2
     return w.select("session_key", F.col("index").cast("int").alias("index"),
                     F.timestamp_micros(ws).alias("window_start"),
                     F.timestamp_micros(F.least(ws + width, F.col("_e"))).alias("window_end"))
+
+
+# Reference SQL (DuckDB) of the audits, over the raw feeds and the star expressions.
+_RACE_SEASON = """(SELECT max(s.year) FROM dim_session s WHERE s.session_name = 'Race'
+                   AND s.session_key IN (SELECT session_key FROM fact_result))"""
+_LATEST_LAP = "(SELECT max(date_start) FROM laps)"
+
+LANDING_INVENTORY_SQL = r"""
+WITH per_feed AS (
+  SELECT 'meetings' AS feed, CAST(count(DISTINCT src_file) AS BIGINT) AS files, count(*) AS rows FROM meetings
+  UNION ALL SELECT 'sessions', count(DISTINCT src_file), count(*) FROM sessions
+  UNION ALL SELECT 'rosters', count(DISTINCT src_file), count(*) FROM rosters
+  UNION ALL SELECT 'session_results', count(DISTINCT src_file), count(*) FROM session_results
+  UNION ALL SELECT 'laps', count(DISTINCT src_file), count(*) FROM laps
+  UNION ALL SELECT 'stints', CAST(NULL AS BIGINT), count(*) FROM stints
+  UNION ALL SELECT 'pit_stops', NULL, count(*) FROM pit_stops
+  UNION ALL SELECT 'race_control', NULL, count(*) FROM race_control
+  UNION ALL SELECT 'weather_samples', NULL, count(*) FROM weather_samples
+  UNION ALL SELECT 'overtakes', NULL, count(*) FROM overtakes
+  UNION ALL SELECT 'car_samples', count(DISTINCT src_file), count(*) FROM car_samples
+  UNION ALL SELECT 'location_samples', count(DISTINCT src_file), count(*) FROM location_samples)
+SELECT * FROM per_feed
+UNION ALL SELECT 'TOTAL', CAST(sum(files) AS BIGINT), CAST(sum(rows) AS BIGINT) FROM per_feed
+"""
+
+TELEMETRY_INTEGRITY_SQL = r"""
+SELECT src_file, count(*) AS rows, min(date) AS first_ts, max(date) AS last_ts, min(speed) AS min_speed,
+       max(speed) AS max_speed, count(DISTINCT session_key) AS payload_sessions,
+       count(*) - count(DISTINCT (date, driver_number)) AS duplicate_stamps
+FROM car_samples GROUP BY src_file
+"""
+
+SEASON_COVERAGE_SQL = "WITH " + MARTS_CTE_SQL + r"""
+SELECT year, count(*) AS sessions,
+       count(*) FILTER (WHERE session_key IN (SELECT session_key FROM laps)) AS with_laps,
+       count(*) FILTER (WHERE session_key IN (SELECT session_key FROM laps)) / count(*) AS share
+FROM dim_session WHERE NOT is_cancelled GROUP BY year
+"""
+
+NUMBER_REUSE_SQL = "WITH " + MARTS_CTE_SQL + r"""
+SELECT s.year, d.full_name AS driver, t.team_name AS team, count(*) AS sessions
+FROM entry_bridge b JOIN dim_session s USING (session_key) JOIN dim_driver d USING (driver_id)
+JOIN dim_team t USING (team_id)
+WHERE b.driver_number = 1 GROUP BY ALL
+"""
+
+CANCELLED_AUDIT_SQL = "WITH " + MARTS_CTE_SQL + r"""
+SELECT s.session_key, m.round, m.meeting_name, s.is_cancelled,
+       (SELECT count(*) FROM fact_result r WHERE r.session_key = s.session_key) AS results
+FROM dim_session s LEFT JOIN dim_meeting m USING (meeting_key)
+WHERE s.session_name = 'Race' AND s.year = """ + _RACE_SEASON
+
+FIELD_POPULATION_SQL = "WITH " + MARTS_CTE_SQL + r"""
+SELECT s.session_name, count(*) AS rows, count(duration_s) AS with_duration, count(q1_s) AS with_q1,
+       count(gap_to_leader_s) AS with_gap, count(laps_down) AS with_laps_down
+FROM fact_result r JOIN dim_session s USING (session_key)
+WHERE s.year = """ + _RACE_SEASON + " GROUP BY s.session_name"
+
+FEED_COVERAGE_SQL = "WITH " + MARTS_CTE_SQL + r""",
+held AS (SELECT session_key, session_name FROM dim_session
+         WHERE NOT is_cancelled AND date_start < """ + _LATEST_LAP + r"""),
+present AS (
+  SELECT DISTINCT session_key, 'rosters' AS feed FROM rosters
+  UNION ALL SELECT DISTINCT session_key, 'session_results' FROM session_results
+  UNION ALL SELECT DISTINCT session_key, 'laps' FROM laps
+  UNION ALL SELECT DISTINCT session_key, 'stints' FROM stints
+  UNION ALL SELECT DISTINCT session_key, 'race_control' FROM race_control
+  UNION ALL SELECT DISTINCT session_key, 'weather_samples' FROM weather_samples)
+SELECT h.session_key, h.session_name, f.feed, 'missing' AS status
+FROM held h, (VALUES ('rosters'), ('session_results'), ('laps'), ('stints'), ('race_control'),
+                     ('weather_samples')) f(feed)
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.session_key = h.session_key AND p.feed = f.feed)
+"""
+
+RACE_COMPLETENESS_SQL = "WITH " + MARTS_CTE_SQL + r""",
+cars AS (
+  SELECT 'car' AS feed, CAST(regexp_extract(src_file, '(\d+)/(\d+)[^/]*$', 1) AS BIGINT) AS session_key,
+         regexp_extract(src_file, '(\d+)/(\d+)[^/]*$', 2) AS car FROM (SELECT DISTINCT src_file FROM car_samples)
+  UNION ALL
+  SELECT 'location', CAST(regexp_extract(src_file, '(\d+)/(\d+)[^/]*$', 1) AS BIGINT),
+         regexp_extract(src_file, '(\d+)/(\d+)[^/]*$', 2) FROM (SELECT DISTINCT src_file FROM location_samples))
+SELECT session_key, n_laps AS laps, stints, pits, results, car_data_cars, location_cars,
+       n_laps = 0 OR results = 0 OR car_data_cars < 15 AS problem FROM (
+SELECT s.session_key,
+       (SELECT count(*) FROM laps x WHERE x.session_key = s.session_key) AS n_laps,
+       (SELECT count(*) FROM stints x WHERE x.session_key = s.session_key) AS stints,
+       (SELECT count(*) FROM pit_stops x WHERE x.session_key = s.session_key) AS pits,
+       (SELECT count(*) FROM session_results x WHERE x.session_key = s.session_key) AS results,
+       (SELECT count(DISTINCT car) FROM cars c WHERE c.feed = 'car' AND c.session_key = s.session_key)
+         AS car_data_cars,
+       (SELECT count(DISTINCT car) FROM cars c WHERE c.feed = 'location' AND c.session_key = s.session_key)
+         AS location_cars
+FROM dim_session s
+WHERE s.session_name = 'Race' AND NOT s.is_cancelled AND s.date_start <= """ + _LATEST_LAP + """)
+"""
+
+COVERAGE_WINDOWS_SQL = "WITH " + MARTS_CTE_SQL + r""",
+ranges AS (
+  SELECT session_key, date_start - INTERVAL 45 MINUTE AS rs,
+         coalesce(date_end + INTERVAL 45 MINUTE, date_start - INTERVAL 45 MINUTE + INTERVAL 2 HOUR) AS re0
+  FROM dim_session WHERE date_start IS NOT NULL),
+bounded AS (
+  SELECT session_key, rs, CASE WHEN re0 <= rs OR re0 - rs > INTERVAL 10 HOUR THEN rs + INTERVAL 10 HOUR ELSE re0 END
+         AS re FROM ranges)
+SELECT session_key, CAST(i AS INTEGER) AS index, rs + i * INTERVAL 20 MINUTE AS window_start,
+       least(rs + (i + 1) * INTERVAL 20 MINUTE, re) AS window_end
+FROM bounded, range(0, 1000) t(i)
+WHERE rs + i * INTERVAL 20 MINUTE < re
+"""

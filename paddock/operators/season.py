@@ -226,3 +226,66 @@ def feature_consistency(features: DataFrame, pace: DataFrame, year: int | None =
     p = (for_season(pace, year).filter(F.col("pace_gap_pct").isNotNull())
          .groupBy("team").agg(F.bround(median(F.col("pace_gap_pct")), 2).alias("pace_gap_pct")))
     return tel.join(p, "team", "left").select("team", "corner_deficit", "straight_deficit", "pace_gap_pct")
+
+
+
+# Reference SQL (DuckDB) of the season tables; with no year they take the latest season of the race table.
+def _season_sql(body: str) -> str:
+    from paddock.operators.marts import MARTS_CTE_SQL
+    return "WITH " + MARTS_CTE_SQL + """,
+season AS (SELECT max(year) AS year FROM race_analysis),
+pace AS (
+  SELECT *, CAST(median_clean_lap_s AS DOUBLE) - min(CAST(median_clean_lap_s AS DOUBLE)) OVER (PARTITION BY year, round)
+              AS pace_gap,
+         (CAST(median_clean_lap_s AS DOUBLE) - min(CAST(median_clean_lap_s AS DOUBLE)) OVER (PARTITION BY year, round))
+           / min(CAST(median_clean_lap_s AS DOUBLE)) OVER (PARTITION BY year, round) * 100 AS pace_gap_pct,
+         coalesce(clean_laps >= 20, false) AS pace_reliable
+  FROM race_analysis)
+""" + body
+
+
+TEAM_STANDINGS_SQL = _season_sql(r"""
+SELECT CAST(row_number() OVER (ORDER BY sum(points) DESC, team) AS INTEGER) AS rank, team,
+       CAST(sum(points) AS DECIMAL(7,2)) AS points
+FROM race_analysis WHERE year = (SELECT year FROM season) GROUP BY team
+""")
+
+DNF_RATE_SQL = _season_sql(r"""
+SELECT team, count(*) AS starts, count(*) FILTER (WHERE dnf) AS dnfs,
+       CAST(round(CAST(count(*) FILTER (WHERE dnf) * 100.0 / count(*) AS DECIMAL(38,9)), 1) AS DOUBLE) AS dnf_pct
+FROM race_analysis WHERE year = (SELECT year FROM season) GROUP BY team
+""")
+
+PACE_GAP_SQL = _season_sql(r"""
+SELECT year, round, driver, driver_code, team, clean_laps, median_clean_lap_s, pace_gap, pace_gap_pct, pace_reliable
+FROM pace
+""")
+
+QUALIFYING_GAP_SQL = _season_sql(r"""
+SELECT year, round, driver, driver_code, team, least(q1_s, q2_s, q3_s) AS best_q_s,
+       (CAST(least(q1_s, q2_s, q3_s) AS DOUBLE) - min(CAST(least(q1_s, q2_s, q3_s) AS DOUBLE)) OVER (PARTITION BY year, round))
+         / min(CAST(least(q1_s, q2_s, q3_s) AS DOUBLE)) OVER (PARTITION BY year, round) * 100 AS q_gap_pct
+FROM result_star WHERE session_name = 'Qualifying' AND least(q1_s, q2_s, q3_s) IS NOT NULL
+""")
+
+DRIVER_FORM_SQL = _season_sql(r"""
+SELECT round, driver, points,
+       avg(CAST(points AS DOUBLE)) OVER (PARTITION BY year, driver ORDER BY round
+                                         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS driver_form
+FROM race_analysis WHERE year = (SELECT year FROM season)
+""")
+
+DRIVER_STANDINGS_SQL = _season_sql(r"""
+SELECT CAST(row_number() OVER (ORDER BY points DESC, driver, team) AS INTEGER) AS rank, * FROM (
+  SELECT d.full_name AS driver, t.team_name AS team, CAST(sum(r.points) AS DECIMAL(7,2)) AS points,
+         count(*) FILTER (WHERE r.position = 1) AS wins,
+         count(*) FILTER (WHERE r.position = 1 AND s.session_name = 'Race') AS race_wins,
+         count(*) FILTER (WHERE r.dnf) AS dnfs
+  FROM fact_result r JOIN dim_session s USING (session_key)
+  JOIN entry_bridge b ON b.session_key = r.session_key AND b.driver_number = r.driver_number
+  JOIN dim_team t ON t.team_id = b.team_id JOIN dim_driver d ON d.driver_id = r.driver_id
+  WHERE NOT s.is_cancelled AND s.is_points_session
+    AND s.year = (SELECT max(s2.year) FROM dim_session s2 WHERE s2.session_name = 'Race'
+                  AND s2.session_key IN (SELECT session_key FROM fact_result))
+  GROUP BY ALL HAVING sum(r.points) > 0)
+""")
