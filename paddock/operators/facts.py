@@ -263,3 +263,27 @@ SELECT session_key, driver_id, lap_number, CAST(sector AS SMALLINT) AS sector,
        CAST(i - 1 AS SMALLINT) AS segment_index, CAST(codes[i] AS SMALLINT) AS status_code
 FROM (SELECT *, unnest(generate_series(1, len(codes))) AS i FROM seg WHERE len(codes) > 0)
 """
+
+
+# Telemetry facts: session and car come from the landing path folder and file name.
+TELEMETRY_FACTS_CTE_SQL = r""",
+car_keyed AS (
+  SELECT CAST(regexp_extract(src_file, '(\d+)/(\d+)[^/]*$', 1) AS BIGINT) AS session_key,
+         CAST(regexp_extract(src_file, '(\d+)/(\d+)[^/]*$', 2) AS SMALLINT) AS driver_number,
+         date AS ts, speed, rpm, n_gear, throttle, brake, drs FROM car_samples),
+fact_car_data AS (
+  SELECT c.session_key, b.driver_id, c.ts, c.speed, c.rpm, c.n_gear, c.throttle, c.brake, c.drs
+  FROM car_keyed c JOIN entry_bridge b USING (session_key, driver_number)
+  WHERE c.session_key IN (SELECT session_key FROM dim_session)),
+location_keyed AS (
+  SELECT CAST(regexp_extract(src_file, '(\d+)/(\d+)[^/]*$', 1) AS BIGINT) AS session_key,
+         CAST(regexp_extract(src_file, '(\d+)/(\d+)[^/]*$', 2) AS SMALLINT) AS driver_number,
+         date AS ts, x, y, z FROM location_samples),
+fact_location AS (
+  SELECT c.session_key, b.driver_id, c.ts, c.x, c.y, c.z
+  FROM location_keyed c JOIN entry_bridge b USING (session_key, driver_number)
+  WHERE c.session_key IN (SELECT session_key FROM dim_session))
+"""
+
+FACT_CAR_DATA_SQL = "WITH " + FACT_TABLES_SQL + TELEMETRY_FACTS_CTE_SQL + " SELECT * FROM fact_car_data"
+FACT_LOCATION_SQL = "WITH " + FACT_TABLES_SQL + TELEMETRY_FACTS_CTE_SQL + " SELECT * FROM fact_location"

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.facts import TELEMETRY_FACTS_CTE_SQL
 from paddock.operators.marts import MARTS_CTE_SQL
 from paddock.operators.season import for_season
 from paddock.sources.jsonl import path_driver_number, path_session_key
@@ -317,3 +318,25 @@ SELECT session_key, CAST(i AS INTEGER) AS index, rs + i * INTERVAL 20 MINUTE AS
 FROM bounded, range(0, 1000) t(i)
 WHERE rs + i * INTERVAL 20 MINUTE < re
 """
+
+TRUNCATED_SESSIONS_SQL = "WITH " + MARTS_CTE_SQL + TELEMETRY_FACTS_CTE_SQL + r""",
+lap_end AS (
+  SELECT session_key, max(date_start + to_microseconds(CAST(lap_duration * 1000000 AS BIGINT))) AS last_lap_end
+  FROM fact_lap WHERE date_start IS NOT NULL AND lap_duration IS NOT NULL GROUP BY session_key),
+tel AS (SELECT session_key, max(ts) AS tel_end FROM fact_car_data GROUP BY session_key)
+SELECT s.session_key, m.meeting_name, s.session_name, t.tel_end, l.last_lap_end,
+       (epoch_us(l.last_lap_end) - epoch_us(t.tel_end)) / 1e6 AS shortfall_s
+FROM dim_session s JOIN lap_end l USING (session_key) JOIN tel t USING (session_key)
+LEFT JOIN dim_meeting m USING (meeting_key)
+WHERE NOT s.is_cancelled AND (epoch_us(l.last_lap_end) - epoch_us(t.tel_end)) / 1e6 > 60
+"""
+
+TELEMETRY_AUDIT_SQL = "WITH " + MARTS_CTE_SQL + TELEMETRY_FACTS_CTE_SQL + r"""
+SELECT session_key, driver, samples, top_speed, top_rpm, drs_readings FROM (
+  SELECT c.session_key, d.full_name AS driver, count(*) AS samples, max(c.speed) AS top_speed, max(c.rpm) AS top_rpm,
+         count(c.drs) AS drs_readings
+  FROM fact_car_data c JOIN dim_session s ON s.session_key = c.session_key AND s.session_name = 'Race'
+  JOIN dim_driver d ON d.driver_id = c.driver_id
+  GROUP BY c.session_key, c.driver_id, d.full_name)
+QUALIFY row_number() OVER (PARTITION BY session_key ORDER BY top_speed DESC NULLS LAST, driver) <= 5
+"""

@@ -289,3 +289,81 @@ SELECT CAST(row_number() OVER (ORDER BY points DESC, driver, team) AS INTEGER) A
                   AND s2.session_key IN (SELECT session_key FROM fact_result))
   GROUP BY ALL HAVING sum(r.points) > 0)
 """)
+
+
+CUMULATIVE_POINTS_SQL = _season_sql(r"""
+SELECT * FROM (
+  WITH pbr AS (
+    SELECT m.year, m.round, d.full_name AS driver, d.name_acronym AS driver_code, sum(r.points) AS points
+    FROM fact_result r JOIN dim_session s ON s.session_key = r.session_key
+      AND s.session_name IN ('Race', 'Sprint') AND NOT s.is_cancelled
+    JOIN dim_meeting m ON m.meeting_key = s.meeting_key JOIN dim_driver d ON d.driver_id = r.driver_id GROUP BY ALL),
+  ps AS (SELECT * FROM pbr WHERE year = (SELECT max(year) FROM pbr)),
+  grid AS (SELECT DISTINCT d.year, r.round, d.driver, d.driver_code
+           FROM ps d JOIN (SELECT DISTINCT year, round FROM ps) r USING (year))
+  SELECT g.year, g.round, g.driver_code, g.driver, CAST(coalesce(p.points, 0) AS DECIMAL(7,2)) AS points,
+         CAST(sum(coalesce(p.points, 0)) OVER (PARTITION BY g.year, g.driver ORDER BY g.round) AS DECIMAL(9,2))
+           AS cumulative_points
+  FROM grid g LEFT JOIN ps p USING (year, round, driver))
+""")
+
+_PAIRS = r"""
+, v AS (SELECT team, round, driver_code, avg(pace_gap) AS value FROM pace
+        WHERE year = (SELECT year FROM season) AND pace_reliable AND pace_gap IS NOT NULL GROUP BY ALL),
+  duo AS (SELECT team, min(driver_code) AS driver_a, max(driver_code) AS driver_b FROM v GROUP BY team
+          HAVING count(DISTINCT driver_code) = 2),
+  pairs AS (
+  SELECT d.team, a.round, d.driver_a, d.driver_b, a.value AS value_a, b.value AS value_b, a.value - b.value AS diff
+  FROM duo d JOIN v a ON a.team = d.team AND a.driver_code = d.driver_a
+  JOIN v b ON b.team = d.team AND b.driver_code = d.driver_b AND b.round = a.round)
+"""
+
+TEAMMATE_PAIRS_SQL = _season_sql("SELECT * FROM (WITH x AS (SELECT 1)" + _PAIRS + " SELECT * FROM pairs)")
+
+DUEL_SUMMARY_SQL = _season_sql("SELECT * FROM (WITH x AS (SELECT 1)" + _PAIRS + r"""
+SELECT team, driver_a || ' - ' || driver_b AS pair,
+       CAST(round(CAST(avg(diff) AS DECIMAL(38,9)), 3) AS DOUBLE) AS mean_diff,
+       CAST(round(CAST(median(diff) AS DECIMAL(38,9)), 3) AS DOUBLE) AS median_diff,
+       CAST(round(CAST(max(diff) AS DECIMAL(38,9)), 3) AS DOUBLE) AS max_diff,
+       CAST(round(CAST(min(diff) AS DECIMAL(38,9)), 3) AS DOUBLE) AS min_diff,
+       count(*) FILTER (WHERE diff < 0) AS wins_a, count(*) AS comparisons
+FROM pairs GROUP BY team, driver_a, driver_b)
+""")
+
+TEAM_PACE_SQL = _season_sql(r"""
+SELECT year, team, CAST(round(CAST(r.g AS DECIMAL(38,9)), 2) AS DOUBLE) AS race_gap_pct,
+       CAST(round(CAST(q.g AS DECIMAL(38,9)), 2) AS DOUBLE) AS quali_gap_pct
+FROM (SELECT year, team, median(pace_gap_pct) AS g FROM pace WHERE pace_reliable AND pace_gap_pct IS NOT NULL
+      GROUP BY ALL) r
+FULL OUTER JOIN (
+  SELECT year, team, median(q_gap_pct) AS g FROM (
+    SELECT year, team, (CAST(least(q1_s, q2_s, q3_s) AS DOUBLE)
+             - min(CAST(least(q1_s, q2_s, q3_s) AS DOUBLE)) OVER (PARTITION BY year, round))
+           / min(CAST(least(q1_s, q2_s, q3_s) AS DOUBLE)) OVER (PARTITION BY year, round) * 100 AS q_gap_pct
+    FROM result_star WHERE session_name = 'Qualifying' AND least(q1_s, q2_s, q3_s) IS NOT NULL)
+  GROUP BY ALL) q USING (year, team)
+""")
+
+OVERTAKES_PER_RACE_SQL = _season_sql(r"""
+SELECT is_street, count(*) AS races, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(round(CAST(avg(total) AS DECIMAL(38,9)), 1) AS DOUBLE) AS mean_overtakes
+FROM (SELECT is_street, year, round, sum(coalesce(overtakes_made, 0)) AS total, count(*) AS n FROM race_analysis
+      WHERE year = (SELECT year FROM season) AND quali_position IS NOT NULL AND finish_position IS NOT NULL
+      GROUP BY ALL)
+GROUP BY is_street
+""")
+
+PACE_WITHIN_CUTOFF_SQL = _season_sql(r"""
+SELECT driver, count(*) AS laps,
+       CAST(round(CAST(median(CAST(lap_duration * 1000 AS DOUBLE)) AS DECIMAL(18,1)) * 0.001, 3) AS DECIMAL(10,3))
+         AS median_lap_s
+FROM (
+  SELECT d.full_name AS driver, l.lap_duration, min(l.lap_duration) OVER (PARTITION BY l.session_key) AS best
+  FROM fact_lap l JOIN dim_session s ON s.session_key = l.session_key AND s.session_name = 'Race'
+  JOIN dim_driver d ON d.driver_id = l.driver_id
+  WHERE l.lap_duration IS NOT NULL AND NOT l.is_pit_out_lap
+    AND s.year = (SELECT max(s2.year) FROM dim_session s2 WHERE s2.session_name = 'Race'
+                  AND s2.session_key IN (SELECT session_key FROM fact_result)))
+WHERE lap_duration < best * 1.07
+GROUP BY driver
+""")

@@ -475,3 +475,40 @@ def kernel_density(values: DataFrame, value: str = "pace_gap_pct", by: str = "ye
 def union_labelled(frames: dict[str, DataFrame], label: str = "label") -> DataFrame:
     """Stack frames of the same columns with a label column naming their source."""
     return reduce(DataFrame.unionByName, [df.withColumn(label, F.lit(name)) for name, df in frames.items()])
+
+
+
+# Reference SQL (DuckDB) of the correlation, trend and description tables over the latest season.
+def _race_rows_sql(body: str) -> str:
+    from paddock.operators.season import _season_sql
+    return _season_sql(body)
+
+
+CORRELATION_MATRIX_SQL = _race_rows_sql(
+    "SELECT col_a, col_b, n, CASE WHEN n >= 2 THEN r END AS r FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, regr_count(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS n, "
+        f"regr_sxy(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) / nullif(sqrt(regr_sxx(CAST({b} AS DOUBLE), "
+        f"CAST({a} AS DOUBLE)) * regr_syy(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE))), 0) AS r "
+        f"FROM pace WHERE year = (SELECT year FROM season)"
+        for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS)
+    + ")")
+
+LINEAR_TREND_SQL = _race_rows_sql(r"""
+SELECT grp, n, slope, my - slope * mx AS intercept FROM (
+  SELECT grp, count(*) AS n, CASE WHEN count(*) > 1 THEN regr_sxy(f, q) / nullif(regr_sxx(f, q), 0) END AS slope,
+         avg(q) AS mx, avg(f) AS my
+  FROM (SELECT CAST(quali_position AS DOUBLE) AS q, CAST(finish_position AS DOUBLE) AS f, g.grp
+        FROM pace, (VALUES ('all'), ('street'), ('non-street')) g(grp)
+        WHERE year = (SELECT year FROM season) AND quali_position IS NOT NULL AND finish_position IS NOT NULL
+          AND (g.grp = 'all' OR (g.grp = 'street' AND is_street) OR (g.grp = 'non-street' AND NOT is_street)))
+  GROUP BY grp)
+""")
+
+DESCRIBE_COLUMNS_SQL = _race_rows_sql(
+    "SELECT year, column_name, count(v) AS count, avg(v) AS mean, "
+    "CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min, quantile_cont(v, 0.25) AS p25, "
+    "quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max FROM (\n"
+    + "\nUNION ALL\n".join(f"SELECT year, '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM pace"
+                           for c in DESCRIBED_COLUMNS)
+    + ") WHERE v IS NOT NULL GROUP BY year, column_name")
