@@ -33,11 +33,18 @@ class TelemetryPlan:
         self.min_samples = min_samples
         self.min_valid = min_valid
         self.step = step
+        self._folder: str | None = None
 
     def _cut(self, df: DataFrame) -> DataFrame:
         ensure_checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
 
+    def _small(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a small stage once (catalogues and per-driver metrics) so later outputs read it back."""
+        if self._folder is None:
+            self._folder = new_run_dir(f"{shared_dir(df.sparkSession)}/telemetry-stages")
+        return write_small(df, self._folder, name)
+
     @cached_property
     def fastest(self) -> DataFrame:
         """The chosen laps (at most ``limit`` per session), written once so joins see their true size."""
@@ -89,11 +96,11 @@ class TelemetryPlan:
 
     @cached_property
     def corners(self) -> DataFrame:
-        return tr.detect_corners(self.ref_grid)
+        return self._small(tr.detect_corners(self.ref_grid), "corners")
 
     @cached_property
     def straights(self) -> DataFrame:
-        return tr.detect_straights(self.ref_grid)
+        return self._small(tr.detect_straights(self.ref_grid), "straights")
 
     @cached_property
     def longest_straight(self) -> DataFrame:
@@ -118,16 +125,16 @@ class TelemetryPlan:
     @cached_property
     def corner_metrics(self) -> DataFrame:
         m = tr.section_metrics(self._measured_points(True), self.corners, "corner", "corner")
-        return m.join(self._lap_labels(), LAP).select(
+        return self._small(m.join(self._lap_labels(), LAP).select(
             "session_key", "driver_code", "team", "corner", "min_speed", "max_speed", "mean_speed",
-            "mean_throttle", "n_points", "exit_speed", "lap_time")
+            "mean_throttle", "n_points", "exit_speed", "lap_time"), "corner_metrics")
 
     @cached_property
     def straight_metrics(self) -> DataFrame:
         m = tr.section_metrics(self._measured_points(True), self.longest_straight, "straight", "straight")
-        return m.join(self._lap_labels(), LAP).select(
+        return self._small(m.join(self._lap_labels(), LAP).select(
             "session_key", "driver_code", "team", "straight", "min_speed", "max_speed", "mean_speed",
-            "mean_throttle", "n_points", "entry_speed", "end_speed")
+            "mean_throttle", "n_points", "entry_speed", "end_speed"), "straight_metrics")
 
     @cached_property
     def straight_profile(self) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 # Folder and file name of a telemetry landing file: `<session>/<car>.jsonl.gz`,
 # also accepted in `session_key=<s>/driver_number=<c>` partition style.
+# Landing timestamps: ISO-8601 with microseconds and an offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 PATH_KEYS_PATTERN = r"(?:session_key=)?(\d+)/(?:driver_number=)?(\d+)(?:\.jsonl(?:\.gz)?)?/?[^/]*$"
 
 
@@ -25,8 +27,8 @@ def scan_jsonl_gz(spark: SparkSession, root: str, endpoint: str, schema: StructT
     null row.  A missing endpoint folder gives an empty frame.
     """
     path = f"{root.rstrip('/')}/{endpoint}"
-    reader = (spark.read.schema(schema).option("mode", "FAILFAST")
-              .option("pathGlobFilter", "*.jsonl.gz"))
+    reader = (spark.read.schema(schema).option("mode", "FAILFAST").option("timestampFormat", TIMESTAMP_FORMAT)
+              .option("pathGlobFilter", "*.{jsonl,json}.gz"))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     try:
@@ -61,5 +63,5 @@ def sink_jsonl_gz(df: DataFrame, root: str, endpoint: str, keys: list[str], mode
     """Write rows as gzipped JSON lines split into one folder per key value."""
     path = f"{root.rstrip('/')}/{endpoint}"
     (df.repartition(*keys).write.mode(mode).partitionBy(*keys)
-       .option("compression", "gzip").json(path))
+       .option("compression", "gzip").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
     return path
