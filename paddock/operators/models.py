@@ -40,9 +40,12 @@ def model_features(pace: DataFrame, telemetry: DataFrame, year: int | None = Non
     per = per.select("year", "team", "round", F.avg("_round_pace").over(team_earlier).alias("team_pace_prev"),
                      F.avg("_round_dnf").over(team_earlier).alias("team_dnf_prev"))
     # Telemetry rows carry the driver code, never the name; codes can be shared by two people, so the
-    # team is matched as well to keep one feature row per race entry.
-    tel = telemetry.select("year", "round", "driver_code", "team", "corner_deficit", "straight_deficit",
-                           "straight_top_speed")
+    # team is matched as well, and a (code, team) that still names two people in a round is left unmatched
+    # rather than giving a race entry someone else's telemetry.
+    tkeys = ["year", "round", "driver_code", "team"]
+    tel = (telemetry.select(*tkeys, "corner_deficit", "straight_deficit", "straight_top_speed")
+                    .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*tkeys)))
+                    .filter(F.col("_n") == 1).drop("_n"))
     j = (r.filter(F.col("quali_position").isNotNull())
           .join(per, ["year", "team", "round"], "left")
           .join(tel, ["year", "round", "driver_code", "team"], "left"))
@@ -174,6 +177,9 @@ def fit_and_predict(model_kind: str, train: DataFrame, test: DataFrame, design:
     keep = [*KEY, TARGET]
     tr = design.transform(train, keep)
     te = design.transform(test, keep)
+    if tr.isEmpty():
+        # Nothing to learn from (every observed round is held out): no prediction.
+        return test.select(*keep, F.lit(None).cast("double").alias("prediction"))
     if model_kind == "linear":
         beta, b0 = fit_least_squares(tr, len(design.names))
         return predict_linear(te, beta, b0).select(*keep, "prediction")
@@ -225,6 +231,9 @@ def cross_val_r2(folded: DataFrame, folds: int, numeric=NUMERIC_FEATURES, **para
     for k in range(folds):
         fit_rows = folded.filter(F.col("fold") != k)
         held = folded.filter(F.col("fold") == k)
+        if fit_rows.isEmpty() or held.isEmpty():
+            out.append((k, held.count(), None))
+            continue
         design = fit_design(fit_rows, numeric)
         pred = fit_and_predict("forest", fit_rows, held, design, **params)
         out.append((k, held.count(), r2_of(pred)))
@@ -237,6 +246,10 @@ def grid_search(train: DataFrame, test: DataFrame, folds: int = 3, seed: int = 4
     Each fold's preprocessing is fitted once and shared by all settings;
     settings are trained concurrently as independent Spark jobs.
     """
+    settings = [(t, d, m) for t in GRID_TREES for d in GRID_DEPTHS for m in GRID_LEAVES]
+    if train.count() < folds:
+        # Too few training rows to cut folds: every setting is listed without a score.
+        return [(t, d, m, None, False, None) for t, d, m in settings], None, None, None
     folded = ordered_folds(train, folds).cache()
     fold_data = []
     for k in range(folds):
@@ -245,12 +258,13 @@ def grid_search(train: DataFrame, test: DataFrame, folds: int = 3, seed: int = 4
         keep = [*KEY, TARGET]
         fold_data.append((with_vector(design.transform(fit_rows, keep)).cache(),
                           with_vector(design.transform(held, keep)).cache()))
-    settings = [(t, d, m) for t in GRID_TREES for d in GRID_DEPTHS for m in GRID_LEAVES]
 
     def evaluate(setting):
         t, d, m = setting
         r2s = []
         for fit_v, held_v in fold_data:
+            if fit_v.isEmpty() or held_v.isEmpty():
+                continue
             model = forest(t, d, m, seed).fit(fit_v)
             r2s.append(r2_of(model.transform(held_v)))
         vals = [r for r in r2s if r is not None]
@@ -258,6 +272,12 @@ def grid_search(train: DataFrame, test: DataFrame, folds: int = 3, seed: int = 4
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(evaluate, settings))
+    for fit_v, held_v in fold_data:
+        fit_v.unpersist()
+        held_v.unpersist()
+    folded.unpersist()
+    if all(r[3] is None for r in results):
+        return [(t, d, m, None, False, None) for t, d, m, _ in results], None, None, None
     best_i = max(range(len(results)), key=lambda i: (results[i][3] if results[i][3] is not None else -np.inf, -i))
     t, d, m, _ = results[best_i]
     design = fit_design(train)
@@ -266,8 +286,4 @@ def grid_search(train: DataFrame, test: DataFrame, folds: int = 3, seed: int = 4
     test_r2 = r2_of(best_model.transform(with_vector(design.transform(test, keep))))
     rows = [(rt, rd, rm, cv, i == best_i, test_r2 if i == best_i else None)
             for i, (rt, rd, rm, cv) in enumerate(results)]
-    for fit_v, held_v in fold_data:
-        fit_v.unpersist()
-        held_v.unpersist()
-    folded.unpersist()
     return rows, (t, d, m), best_model, design

@@ -74,18 +74,21 @@ class ModelPlan:
             rows, "trees int, max_depth int, min_leaf int, cv_r2 double, is_best boolean, test_r2 double")
 
     def cross_validate(self, folds: int = 5) -> DataFrame:
-        _, (t, d, leaf), *_ = self.tuned
+        _, best, *_ = self.tuned
+        t, d, leaf = best if best is not None else (200, 30, 1)
         folded = m.shuffled_folds(self.train, folds, self.seed).cache()
         res = m.cross_val_r2(folded, folds, trees=t, depth=d, min_leaf=leaf, seed=self.seed)
         folded.unpersist()
         r2 = [r for _, _, r in res if r is not None]
-        out = [(k + 1, int(n), r, None) for k, n, r in res]
+        out = [(k + 1, int(n), float(r) if r is not None else None, None) for k, n, r in res]
         out.append((0, int(sum(n for _, n, _ in res)), float(np.mean(r2)) if r2 else None,
                     float(np.std(r2)) if r2 else None))
         return self.spark.createDataFrame(out, "fold int, n bigint, r2 double, r2_std double")
 
     def importance(self, top: int = 12) -> DataFrame:
         _, _, model, design = self.tuned
+        if model is None:
+            return self.spark.createDataFrame([], "rank int, design_name string, importance double")
         imp = model.featureImportances.toArray()
         rows = sorted(zip(design.names, imp.tolist()), key=lambda x: (-x[1], x[0]))[:top]
         return self.spark.createDataFrame([(i + 1, n, float(v)) for i, (n, v) in enumerate(rows)],

@@ -8,6 +8,7 @@ the Parquet scan.
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -35,9 +36,9 @@ class Star:
         self.street_names = street_names
         self.materialize = materialize
         self._folder: str | None = None
-        self._written: list[int] = []
+        self._lock = threading.Lock()
 
-    def _small(self, df: DataFrame) -> DataFrame:
+    def _small(self, df: DataFrame, name: str) -> DataFrame:
         """Write a small table once to this star's folder and read it back.
 
         A Parquet table, unlike a checkpointed RDD, carries its size, so the
@@ -45,10 +46,10 @@ class Star:
         """
         if not self.materialize:
             return df
-        if self._folder is None:
-            self._folder = new_run_dir(f"{shared_dir(df.sparkSession)}/star")
-        self._written.append(len(self._written))
-        return write_small(df, self._folder, f"table-{len(self._written)}")
+        with self._lock:
+            if self._folder is None:
+                self._folder = new_run_dir(f"{shared_dir(df.sparkSession)}/star")
+        return write_small(df, self._folder, name)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, street_names=None) -> "Star":
@@ -69,27 +70,27 @@ class Star:
     # dimensions
     @cached_property
     def dim_session(self) -> DataFrame:
-        return self._small(dims.dim_session(self.raw["sessions"]))
+        return self._small(dims.dim_session(self.raw["sessions"]), "dim_session")
 
     @cached_property
     def dim_meeting(self) -> DataFrame:
-        return self._small(dims.dim_meeting(self.raw["meetings"]))
+        return self._small(dims.dim_meeting(self.raw["meetings"]), "dim_meeting")
 
     @cached_property
     def dim_circuit(self) -> DataFrame:
-        return self._small(dims.dim_circuit(self.raw["meetings"], self.street_names))
+        return self._small(dims.dim_circuit(self.raw["meetings"], self.street_names), "dim_circuit")
 
     @cached_property
     def dim_driver(self) -> DataFrame:
-        return self._small(dims.dim_driver(self.raw["rosters"]))
+        return self._small(dims.dim_driver(self.raw["rosters"]), "dim_driver")
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return self._small(dims.dim_team(self.raw["rosters"]))
+        return self._small(dims.dim_team(self.raw["rosters"]), "dim_team")
 
     @cached_property
     def entry_bridge(self) -> DataFrame:
-        return self._small(dims.entry_bridge(self.raw["rosters"], self.dim_driver, self.dim_team))
+        return self._small(dims.entry_bridge(self.raw["rosters"], self.dim_driver, self.dim_team), "entry_bridge")
 
     # facts
     @cached_property

@@ -123,19 +123,28 @@ class TelemetryPlan:
         return self.fastest.select(*LAP, "driver_code", "team", F.col("lap_duration").alias("lap_time"))
 
     @cached_property
-    def corner_metrics(self) -> DataFrame:
+    def corner_metrics_by_person(self) -> DataFrame:
+        """Corner metrics with the person's id kept, since driver codes can be shared."""
         m = tr.section_metrics(self._measured_points(True), self.corners, "corner", "corner")
         return self._small(m.join(self._lap_labels(), LAP).select(
-            "session_key", "driver_code", "team", "corner", "min_speed", "max_speed", "mean_speed",
+            "session_key", "driver_id", "driver_code", "team", "corner", "min_speed", "max_speed", "mean_speed",
             "mean_throttle", "n_points", "exit_speed", "lap_time"), "corner_metrics")
 
     @cached_property
-    def straight_metrics(self) -> DataFrame:
+    def corner_metrics(self) -> DataFrame:
+        return self.corner_metrics_by_person.drop("driver_id")
+
+    @cached_property
+    def straight_metrics_by_person(self) -> DataFrame:
         m = tr.section_metrics(self._measured_points(True), self.longest_straight, "straight", "straight")
         return self._small(m.join(self._lap_labels(), LAP).select(
-            "session_key", "driver_code", "team", "straight", "min_speed", "max_speed", "mean_speed",
+            "session_key", "driver_id", "driver_code", "team", "straight", "min_speed", "max_speed", "mean_speed",
             "mean_throttle", "n_points", "entry_speed", "end_speed"), "straight_metrics")
 
+    @cached_property
+    def straight_metrics(self) -> DataFrame:
+        return self.straight_metrics_by_person.drop("driver_id")
+
     @cached_property
     def straight_profile(self) -> DataFrame:
         p = tr.straight_profile(self._measured_points(False), self.longest_straight)
@@ -165,19 +174,25 @@ class TelemetryPlan:
             "tightest_radius_m", F.coalesce(F.col("straights"), F.lit(0)).cast("bigint").alias("straights"))
 
     @cached_property
-    def speed_deficits(self) -> DataFrame:
-        c = self.corner_metrics
+    def speed_deficits_by_person(self) -> DataFrame:
+        c = self.corner_metrics_by_person
         corner = c.select(
-            "session_key", "driver_code", "team", F.lit("corner").alias("kind"), F.col("corner").alias("section"),
+            "session_key", "driver_id", "driver_code", "team", F.lit("corner").alias("kind"),
+            F.col("corner").alias("section"),
             (F.max("min_speed").over(Window.partitionBy("session_key", "corner")) - F.col("min_speed"))
             .cast("int").alias("deficit"))
-        s = self.straight_metrics
+        s = self.straight_metrics_by_person
         straight = s.select(
-            "session_key", "driver_code", "team", F.lit("straight").alias("kind"), F.col("straight").alias("section"),
+            "session_key", "driver_id", "driver_code", "team", F.lit("straight").alias("kind"),
+            F.col("straight").alias("section"),
             (F.max("max_speed").over(Window.partitionBy("session_key")) - F.col("max_speed"))
             .cast("int").alias("deficit"))
         return corner.unionByName(straight)
 
+    @cached_property
+    def speed_deficits(self) -> DataFrame:
+        return self.speed_deficits_by_person.drop("driver_id")
+
     @cached_property
     def team_loss_profile(self) -> DataFrame:
         corner = (self.speed_deficits.filter(F.col("kind") == "corner")
@@ -208,19 +223,18 @@ class TelemetryPlan:
         sessions = (self.star.dim_session.filter((F.col("session_name") == self.session_name))
                         .select("session_key", "meeting_key")
                         .join(meets.select("meeting_key", "year", "round", "meeting_name"), "meeting_key"))
-        d = self.speed_deficits
+        d = self.speed_deficits_by_person
         corner = (d.filter(F.col("kind") == "corner")
-                   .groupBy("session_key", "driver_code", "team")
+                   .groupBy("session_key", "driver_id", "driver_code", "team")
                    .agg(F.bround(F.avg("deficit"), 2).alias("corner_deficit"),
                         F.max("deficit").cast("int").alias("corner_deficit_max"),
                         F.count(F.lit(1)).alias("corners_measured")))
-        # Codes can be shared by two people of different teams, so rows are matched on code and team.
+        # Codes can be shared by two people, so rows are matched on the person.
         straight_def = d.filter(F.col("kind") == "straight").select(
-            "session_key", "driver_code", "team",
-            F.bround(F.col("deficit").cast("double"), 2).alias("straight_deficit"))
-        top = self.straight_metrics.select("session_key", "driver_code", "team",
-                                           F.col("max_speed").alias("straight_top_speed"))
-        keys = ["session_key", "driver_code", "team"]
+            "session_key", "driver_id", F.bround(F.col("deficit").cast("double"), 2).alias("straight_deficit"))
+        top = self.straight_metrics_by_person.select("session_key", "driver_id",
+                                                     F.col("max_speed").alias("straight_top_speed"))
+        keys = ["session_key", "driver_id"]
         out = (corner.join(sessions, "session_key")
                      .join(straight_def, keys, "left")
                      .join(top, keys, "left"))
@@ -243,8 +257,8 @@ def write_telemetry_run(spark, plan: TelemetryPlan, year: int | None = None, out
         "matched_grid": plan._grid_stage,
         "corner_catalogue": plan.corners,
         "straight_catalogue": plan.straights,
-        "corner_metrics": plan.corner_metrics,
-        "straight_metrics": plan.straight_metrics,
+        "corner_metrics": plan.corner_metrics_by_person,
+        "straight_metrics": plan.straight_metrics_by_person,
         "features": plan.features(year),
     }
     for name, df in outputs.items():
