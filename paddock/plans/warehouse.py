@@ -15,19 +15,22 @@ from paddock.plans.storage import mark_complete, new_run_dir, shared_dir
 # prunes all the others; within a session rows are sorted by person and time.
 PARTITIONED_BY_SESSION = {"fact_car_data", "fact_location"}
 SORT_KEYS = {"fact_car_data": ["driver_id", "ts"], "fact_location": ["driver_id", "ts"]}
+# Telemetry is spread over tasks in blocks of this many seconds of one car.
+TIME_BLOCK_S = 600
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
     """Write one warehouse table; telemetry is laid out by session and sorted by person and time.
 
-    Telemetry is range-partitioned on (session, person, time): partition
-    bounds come from a sample of the keys, so a session or car holding a
-    large share of all rows is split across tasks by time instead of
-    landing in one task, and each task writes a contiguous, sorted key range.
+    Telemetry is hash-partitioned on (session, person, ten-minute block of
+    time), so a session or car holding a large share of all rows is split
+    across tasks by time instead of landing in one task; each task sorts its
+    rows by session, person and time before writing.
     """
     if name in PARTITIONED_BY_SESSION:
         keys = ["session_key", *SORT_KEYS[name]]
-        (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        block = F.floor(F.unix_seconds("ts") / F.lit(TIME_BLOCK_S))
+        (df.repartition("session_key", "driver_id", block).sortWithinPartitions(*keys)
            .write.mode("errorifexists").partitionBy("session_key").parquet(path))
     else:
         df.write.mode("errorifexists").parquet(path)
