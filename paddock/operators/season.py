@@ -367,3 +367,29 @@ FROM (
 WHERE lap_duration < best * 1.07
 GROUP BY driver
 """)
+
+VARIANCE_COMPONENTS_SQL = _season_sql(r"""
+, p AS (SELECT * FROM pace WHERE year = (SELECT year FROM season) AND pace_reliable AND pace_gap IS NOT NULL),
+base AS (SELECT team, median(pace_gap) AS base FROM p GROUP BY team),
+tr AS (SELECT team, round, median(pace_gap) AS tr FROM p GROUP BY team, round),
+parts AS (
+  SELECT (SELECT stddev_samp(tr - base) FROM tr JOIN base USING (team)) AS sigma_team,
+         (SELECT stddev_samp(p.pace_gap - tr.tr) FROM p JOIN tr USING (team, round)) AS sigma_driver,
+         (SELECT count(*) FROM tr JOIN base USING (team)) AS team_rounds,
+         (SELECT count(*) FROM p JOIN tr USING (team, round)) AS rows)
+SELECT sigma_team, sigma_driver,
+       sigma_team * sigma_team / nullif(sigma_team * sigma_team + sigma_driver * sigma_driver, 0) AS car_share,
+       team_rounds, rows
+FROM parts
+""")
+
+TEAM_FORM_SQL = _season_sql(r"""
+SELECT team, round, round_pace, round_dnf,
+       avg(round_pace) OVER (PARTITION BY year, team ORDER BY round
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS team_pace_prev,
+       avg(round_dnf) OVER (PARTITION BY year, team ORDER BY round
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS team_dnf_prev
+FROM (SELECT year, team, round, median(pace_gap_pct) AS round_pace, avg(CAST(CAST(dnf AS INTEGER) AS DOUBLE))
+        AS round_dnf
+      FROM pace WHERE year = (SELECT year FROM season) GROUP BY ALL)
+""")
