@@ -340,3 +340,27 @@ SELECT session_key, driver, samples, top_speed, top_rpm, drs_readings FROM (
   GROUP BY c.session_key, c.driver_id, d.full_name)
 QUALIFY row_number() OVER (PARTITION BY session_key ORDER BY top_speed DESC NULLS LAST, driver) <= 5
 """
+
+TABLE_PROFILE_SQL = "WITH " + MARTS_CTE_SQL + r""",
+figures AS (
+  SELECT count(*) AS raw_rows, count(DISTINCT (year, round, driver)) AS clean_rows,
+         count(DISTINCT (year, round)) AS rounds, count(DISTINCT driver) AS drivers FROM race_analysis),
+nulls AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM race_analysis"
+    for c in ("year", "round", "meeting_name", "circuit", "is_street", "driver", "driver_code", "team",
+              "driver_number", "quali_position", "finish_position", "points", "dnf", "dsq", "number_of_laps",
+              "total_laps", "clean_laps", "median_clean_lap_s", "best_lap_s", "gap_to_leader_s", "laps_down",
+              "pit_stops", "compounds_used", "overtakes_made", "track_temp_avg", "track_temp_max", "air_temp_avg",
+              "humidity_avg", "rainfall_max")) + r""")
+SELECT n.column_name, n.null_count, f.raw_rows, f.raw_rows - f.clean_rows AS duplicate_keys, f.clean_rows, f.rounds,
+       f.drivers
+FROM nulls n, figures f
+"""
+
+REMAINING_EVENTS_SQL = "WITH " + MARTS_CTE_SQL + r"""
+SELECT k.kind, count(s.session_key) AS events
+FROM (VALUES ('Race'), ('Sprint')) k(kind)
+LEFT JOIN dim_session s ON s.session_name = k.kind AND NOT s.is_cancelled
+  AND s.year = (SELECT max(year) FROM race_analysis) AND s.date_start > """ + _LATEST_LAP + r"""
+GROUP BY k.kind
+"""
