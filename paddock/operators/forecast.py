@@ -165,3 +165,30 @@ def forecast_backtest(standings_early: DataFrame, standings_now: DataFrame, plac
     pick_rank = standings_now.select("kind", F.col("name").alias("pick"), F.col("rank").alias("pick_actual_rank"))
     return (early.join(now, ["kind", "place"], "left").join(pick_rank, ["kind", "pick"], "left")
                  .select("kind", "place", "pick", "actual", "pick_actual_rank"))
+
+
+
+def _driver_ratings_sql() -> str:
+    from paddock.operators.season import _season_sql
+    return _season_sql(r"""
+, r AS (SELECT * FROM pace WHERE year = (SELECT year FROM season)),
+strength AS (SELECT driver_code, median(pace_gap) AS strength FROM r WHERE pace_reliable AND pace_gap IS NOT NULL
+             GROUP BY driver_code),
+risk AS (
+  SELECT driver_code, arg_min(team, (round, driver)) AS team, count(*) AS starts, count(*) FILTER (WHERE dnf) AS dnfs,
+         (count(*) FILTER (WHERE dnf) + 5 * (SELECT count(*) FILTER (WHERE dnf) / count(*) FROM r))
+           / (count(*) + 5) AS risk
+  FROM r GROUP BY driver_code),
+pts AS (
+  SELECT d.name_acronym AS driver_code, CAST(sum(x.points) AS DOUBLE) AS points
+  FROM fact_result x JOIN dim_session s ON s.session_key = x.session_key
+    AND s.session_name IN ('Race', 'Sprint') AND NOT s.is_cancelled
+  JOIN dim_meeting m ON m.meeting_key = s.meeting_key JOIN dim_driver d ON d.driver_id = x.driver_id
+  WHERE m.year = (SELECT year FROM season) GROUP BY d.name_acronym)
+SELECT driver_code, team, strength, starts, dnfs, risk, points
+FROM strength JOIN risk USING (driver_code) JOIN pts USING (driver_code)
+""")
+
+
+# Reference SQL (DuckDB) of the drivers' ratings for the latest season.
+DRIVER_RATINGS_SQL = _driver_ratings_sql()
