@@ -512,3 +512,31 @@ DESCRIBE_COLUMNS_SQL = _race_rows_sql(
     + "\nUNION ALL\n".join(f"SELECT year, '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM pace"
                            for c in DESCRIBED_COLUMNS)
     + ") WHERE v IS NOT NULL GROUP BY year, column_name")
+
+
+_RELIABLE_GAPS = """
+, v AS (SELECT team, CAST(pace_gap_pct AS DOUBLE) AS v FROM pace
+        WHERE year = (SELECT year FROM season) AND pace_reliable AND pace_gap_pct IS NOT NULL)"""
+
+BOX_STATS_SQL = _race_rows_sql(_RELIABLE_GAPS + r""",
+q AS (SELECT team, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY team),
+w AS (SELECT q.team, min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+             max(v.v) FILTER (WHERE v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+      FROM q JOIN v USING (team) GROUP BY q.team)
+SELECT q.team, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr, w.whisker_low, w.whisker_high,
+       (SELECT count(*) FROM v WHERE v.team = q.team AND (v.v < w.whisker_low OR v.v > w.whisker_high)) AS outliers,
+       CAST(row_number() OVER (ORDER BY q.median, q.team) AS INTEGER) AS rank
+FROM q JOIN w USING (team)
+""")
+
+HISTOGRAM_DENSITY_SQL = _race_rows_sql(_RELIABLE_GAPS + r""",
+s AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS n FROM v),
+g AS (SELECT CASE WHEN hi = lo THEN 1 ELSE 40 END AS bins, CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS lo0,
+             CASE WHEN hi = lo THEN 1.0 ELSE (hi - lo) / 40 END AS width, n FROM s WHERE n > 0),
+c AS (SELECT least(CAST(floor((v.v - g.lo0) / g.width) AS INTEGER), g.bins - 1) AS bin, count(*) AS cnt
+      FROM v, g GROUP BY 1)
+SELECT CAST(b.bin AS INTEGER) AS bin, g.lo0 + b.bin * g.width AS bin_start, g.lo0 + b.bin * g.width + g.width AS bin_end,
+       coalesce(c.cnt, 0) AS count, coalesce(c.cnt, 0) / (g.n * g.width) AS density
+FROM g, range(0, g.bins) b(bin) LEFT JOIN c ON c.bin = b.bin
+""")
