@@ -458,7 +458,7 @@ def kernel_density(values: DataFrame, value: str = "pace_gap_pct", by: str = "ye
     v = values.select(by, F.col(value).cast("double").alias("_v"))
     g = v.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"), F.min("_v").alias("_lo"),
                           F.max("_v").alias("_hi"))
-    g = g.withColumn("_N", v.agg(F.count(F.lit(1))).scalar())
+    g = g.withColumn("_total", v.agg(F.count(F.lit(1))).scalar())
     g = g.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))
     g = g.withColumn("_x0", F.col("_lo") - 3 * F.col("_h")).withColumn("_x1", F.col("_hi") + 3 * F.col("_h"))
     j = v.join(g, by).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
@@ -468,7 +468,7 @@ def kernel_density(values: DataFrame, value: str = "pace_gap_pct", by: str = "ye
     j = j.withColumn("x", x).withColumn("_phi", phi)
     d = j.groupBy(by, "point").agg(
         F.first("x").alias("x"),
-        (F.sum("_phi") / (F.first("_N") * F.first("_h"))).alias("density"))
+        (F.sum("_phi") / (F.first("_total") * F.first("_h"))).alias("density"))
     return d.select(by, F.col("point").cast("int").alias("point"), "x", "density")
 
 
@@ -540,3 +540,17 @@ SELECT CAST(b.bin AS INTEGER) AS bin, g.lo0 + b.bin * g.width AS bin_start, g.lo
        coalesce(c.cnt, 0) AS count, coalesce(c.cnt, 0) / (g.n * g.width) AS density
 FROM g, range(0, g.bins) b(bin) LEFT JOIN c ON c.bin = b.bin
 """)
+
+KERNEL_DENSITY_SQL = _race_rows_sql(r"""
+, v AS (SELECT year, CAST(pace_gap_pct AS DOUBLE) AS v FROM pace WHERE pace_reliable AND pace_gap_pct IS NOT NULL),
+g AS (SELECT year, count(*) AS n, stddev_samp(v) AS s, min(v) AS lo, max(v) AS hi FROM v GROUP BY year),
+h AS (SELECT year, s * pow(n, -0.2) AS h, lo - 3 * s * pow(n, -0.2) AS x0, hi + 3 * s * pow(n, -0.2) AS x1,
+             (SELECT count(*) FROM v) AS big_n
+      FROM g WHERE n >= 2 AND s > 0),
+grid AS (SELECT h.*, p.point, x0 + (x1 - x0) * p.point / 199 AS x FROM h, range(0, 200) p(point))
+SELECT grid.year, CAST(grid.point AS INTEGER) AS point, grid.x,
+       sum(exp(-0.5 * ((grid.x - v.v) / grid.h) * ((grid.x - v.v) / grid.h)) / sqrt(2 * pi()))
+         / (any_value(grid.big_n) * any_value(grid.h)) AS density
+FROM grid JOIN v USING (year)
+GROUP BY grid.year, grid.point, grid.x
+""")
