@@ -22,7 +22,7 @@ MARK = "▁"
 NEVER = float("inf")
 CHUNK_CHARS = 4 << 20
 #: Words that a worker remembers, about 200 bytes each.
-MOST_WORDS = 600_000
+MOST_WORDS = 150_000
 
 
 class PieceModel:
@@ -91,7 +91,7 @@ class PieceModel:
         fits = not first or not any(
             (r := rank.get(x + y)) is not None and r < until_x and r <= until_y
             for x, until_x in self.right[first] for y, until_y in self.left[pair & 0xFFFFFFFF])
-        if len(self.follow) > 1_000_000:
+        if len(self.follow) > 250_000:
             self.follow.clear()
         self.follow[pair] = fits
         return fits
