@@ -157,9 +157,9 @@ def scenario_odds(ratings: DataFrame, events: DataFrame, sigma_team: Column, sig
     return title_odds(totals, ratings, trials, by=("scenario",)).select("scenario", "driver_code", "title_pct")
 
 
-def forecast_backtest(standings_early: DataFrame, standings_now: DataFrame, places: int = 3) -> DataFrame:
-    """Early picks for each place beside the current holders, and where each pick stands now."""
-    early = standings_early.filter(F.col("rank") <= places).select(
+def forecast_backtest(standings_early: DataFrame, standings_now: DataFrame, places: int | None = None) -> DataFrame:
+    """Early picks for each place (the first ``places``, if given) beside the current holders, and where each pick stands now."""
+    early = (standings_early if places is None else standings_early.filter(F.col("rank") <= places)).select(
         "kind", F.col("rank").alias("place"), F.col("name").alias("pick"))
     now = standings_now.select("kind", F.col("rank").alias("place"), F.col("name").alias("actual"))
     pick_rank = standings_now.select("kind", F.col("name").alias("pick"), F.col("rank").alias("pick_actual_rank"))

@@ -130,7 +130,8 @@ def mann_whitney(races: DataFrame) -> DataFrame:
     use_normal = (F.col("_max_tie") > 1) | (F.col("n_dnf") > 8) | (F.col("n_other") > 8)
     s = s.withColumn("u", u).withColumn("_z", z)
     p = F.when(use_normal, dist.normal_sf_col(F.col("_z"))).otherwise(
-        dist.rank_sum_sf_col(F.col("u"), F.col("n_dnf"), F.col("n_other")))
+        # both branches run for every row, so the exact count gets nothing where it doesn't apply
+        dist.rank_sum_sf_col(F.when(~use_normal, F.col("u")), F.col("n_dnf"), F.col("n_other")))
     return s.select("n_dnf", "n_other", "u", p.alias("p_value"))
 
 
@@ -145,7 +146,9 @@ def permutation_rate(races: DataFrame, replicates: int = 10_000, seed: int = 42)
     Shuffling the retirement labels over the rows with the hot flag fixed
     leaves the number of retirements landing on hot rows hypergeometric, so
     each replicate draws that count from the table's margins; the data
-    reduce to four counts before any replicate is made.
+    reduce to four counts before any replicate is made.  If all races are on
+    one side of the median there is no difference: it, its p-value and its
+    interval are null.
     """
     cells = _cells(heat_split(races)).select("hot_dnf", "hot_ok", "cold_dnf", "cold_ok")
 
@@ -158,19 +161,21 @@ def permutation_rate(races: DataFrame, replicates: int = 10_000, seed: int = 42)
                 rng = _replicate_seed(seed, "permutation_rate")
                 x = rng.hypergeometric(k, n_hot + n_cold - k, n_hot, size=replicates) if n_hot and n_cold \
                     else np.zeros(replicates, dtype=int)
-                diffs = (x / n_hot if n_hot else 0.0) - ((k - x) / n_cold if n_cold else 0.0)
+                diffs = x / n_hot - (k - x) / n_cold if n_hot and n_cold else np.full(replicates, np.nan)
                 rows.append(pd.DataFrame({"replicate": np.arange(replicates), "hot_dnf_draw": x, "diff": diffs}))
             yield pd.concat(rows) if rows else pd.DataFrame({"replicate": [], "hot_dnf_draw": [], "diff": []})
 
     reps = cells.mapInPandas(draw, "replicate long, hot_dnf_draw long, diff double")
     observed = cells.select(
-        (F.col("hot_dnf") / (F.col("hot_dnf") + F.col("hot_ok"))
-         - F.col("cold_dnf") / (F.col("cold_dnf") + F.col("cold_ok"))).alias("observed"),
+        (F.try_divide(F.col("hot_dnf"), F.col("hot_dnf") + F.col("hot_ok"))
+         - F.try_divide(F.col("cold_dnf"), F.col("cold_dnf") + F.col("cold_ok"))).alias("observed"),
         F.col("hot_dnf").alias("_a"))
+    reps = reps.withColumn("diff", F.nanvl("diff", F.lit(None)))
     # Differences are compared through integer counts: the rate difference rises with the hot count.
     return reps.agg(observed.select("observed").scalar().alias("observed"),
                     F.count(F.lit(1)).alias("replicates"),
-                    F.avg((F.col("hot_dnf_draw") >= observed.select("_a").scalar()).cast("double")).alias("p_value"),
+                    F.avg(F.when(F.col("diff").isNotNull(), F.col("hot_dnf_draw") >= observed.select("_a").scalar())
+                          .cast("double")).alias("p_value"),
                     F.percentile("diff", 0.025).alias("ci_low"), F.percentile("diff", 0.975).alias("ci_high"))
 
 
@@ -208,8 +213,9 @@ def signed_rank(pairs: DataFrame, alternative: str = "less") -> DataFrame:
     var = n * (n + 1) * (2 * n + 1) / 24 - F.col("_ties") / 48
     z = F.try_divide(F.col("w_plus") - mean, F.sqrt(var))
     exact = (F.col("n") <= 50) & (F.col("_max_tie") <= 1)
-    lower_exact = dist.signed_rank_cdf_col(F.col("w_plus"), F.col("n"))
-    upper_exact = 1 - dist.signed_rank_cdf_col(F.col("w_plus") - 1, F.col("n"))
+    w_exact = F.when(exact, F.col("w_plus"))  # both branches run for every row
+    lower_exact = dist.signed_rank_cdf_col(w_exact, F.col("n"))
+    upper_exact = 1 - dist.signed_rank_cdf_col(w_exact - 1, F.col("n"))
     lower_norm = dist.normal_cdf_col(F.col("_z"))
     s = s.withColumn("_z", z)
     lower = F.when(exact, lower_exact).otherwise(lower_norm)
@@ -324,7 +330,7 @@ def permutation_correlation(races: DataFrame, replicates: int = 10_000, seed: in
     cells = r.groupBy(F.col("quali_position").cast("double").alias("q"),
                       F.col("finish_position").cast("double").alias("f")).agg(
         F.count(F.lit(1)).alias("c"), F.count_if(F.col("is_street")).alias("s"))
-    packed = cells.groupBy(F.lit(1).alias("_g")).agg(F.collect_list(F.struct("q", "f", "c", "s")).alias("cells"))
+    packed = cells.groupBy(F.lit(1).alias("_g")).agg(F.sort_array(F.collect_list(F.struct("q", "f", "c", "s"))).alias("cells"))
 
     def draw(key, pdf):
         cl = pdf["cells"].iloc[0]
@@ -351,7 +357,7 @@ def permutation_correlation(races: DataFrame, replicates: int = 10_000, seed: in
     else:
         hit = F.col("diff") <= F.col("observed") + 1e-12
     return j.agg(F.first("observed").alias("observed"), F.count(F.lit(1)).alias("replicates"),
-                 F.avg(F.coalesce(hit, F.lit(False)).cast("double")).alias("p_value"))
+                 F.avg(F.when(F.col("observed").isNotNull(), F.coalesce(hit, F.lit(False))).cast("double")).alias("p_value"))
 
 
 def linear_trend(races: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from paddock.operators import cautions, forecast, laps, marts, quality, season,
 from paddock.plans import warehouse
 from paddock.plans.models import ModelPlan
 from paddock.plans.star import Star
-from paddock.plans.storage import ensure_checkpoint_dir
+from paddock.plans.storage import ensure_checkpoint_dir, mark_complete, new_run_dir, shared_dir
 from paddock.plans.telemetry import TelemetryPlan, write_telemetry_run
 from paddock.sources.feeds import RAW_FEEDS
 
@@ -31,6 +31,14 @@ def _star(spark: SparkSession, root: str) -> Star:
     return _STARS[key]
 
 
+def _written(spark, df: DataFrame, name: str) -> DataFrame:
+    """Writes a table as a fresh run in the shared folder and reads it back."""
+    run = new_run_dir(f"{shared_dir(spark)}/tables")
+    warehouse.write_table(df, f"{run}/{name}", name)
+    mark_complete(spark, run)
+    return spark.read.parquet(f"{run}/{name}").select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema))
+
+
 # star schema
 def build_dim_session(spark, root) -> DataFrame:
     return _star(spark, root).dim_session
@@ -61,43 +69,43 @@ def build_entry_bridge(spark, root) -> DataFrame:
 
 
 def build_fact_result(spark, root) -> DataFrame:
-    return _star(spark, root).fact_result
+    return _written(spark, _star(spark, root).fact_result, "fact_result")
 
 
 def build_fact_lap(spark, root) -> DataFrame:
-    return _star(spark, root).fact_lap
+    return _written(spark, _star(spark, root).fact_lap, "fact_lap")
 
 
 def build_fact_lap_segment(spark, root) -> DataFrame:
-    return _star(spark, root).fact_lap_segment
+    return _written(spark, _star(spark, root).fact_lap_segment, "fact_lap_segment")
 
 
 def build_fact_stint(spark, root) -> DataFrame:
-    return _star(spark, root).fact_stint
+    return _written(spark, _star(spark, root).fact_stint, "fact_stint")
 
 
 def build_fact_pit(spark, root) -> DataFrame:
-    return _star(spark, root).fact_pit
+    return _written(spark, _star(spark, root).fact_pit, "fact_pit")
 
 
 def build_fact_race_control(spark, root) -> DataFrame:
-    return _star(spark, root).fact_race_control
+    return _written(spark, _star(spark, root).fact_race_control, "fact_race_control")
 
 
 def build_fact_weather(spark, root) -> DataFrame:
-    return _star(spark, root).fact_weather
+    return _written(spark, _star(spark, root).fact_weather, "fact_weather")
 
 
 def build_fact_overtake(spark, root) -> DataFrame:
-    return _star(spark, root).fact_overtake
+    return _written(spark, _star(spark, root).fact_overtake, "fact_overtake")
 
 
 def build_fact_car_data(spark, root) -> DataFrame:
-    return _star(spark, root).fact_car_data
+    return _written(spark, _star(spark, root).fact_car_data, "fact_car_data")
 
 
 def build_fact_location(spark, root) -> DataFrame:
-    return _star(spark, root).fact_location
+    return _written(spark, _star(spark, root).fact_location, "fact_location")
 
 
 def load_warehouse(spark, root, out_dir=None) -> DataFrame:
@@ -172,8 +180,8 @@ def qualifying_position(spark, root) -> DataFrame:
 
 
 def race_analysis(spark, root) -> DataFrame:
-    """The driver-by-race table, persisted in the shared folder for the jobs that read it."""
-    return _race(spark, root).orderBy("year", "round", F.col("finish_position").asc_nulls_last(), "driver")
+    """The driver-by-race table, written to the shared folder."""
+    return _written(spark, _race(spark, root), "race_analysis").orderBy("year", "round", F.col("finish_position").asc_nulls_last(), "driver")
 
 
 def starter_weather(spark, root, year=None) -> DataFrame:
@@ -325,7 +333,7 @@ def coverage_windows(spark, root) -> DataFrame:
 _TELEMETRY: dict[tuple, TelemetryPlan] = {}
 
 
-def _telemetry(spark, root, session_name="Qualifying", limit=30) -> TelemetryPlan:
+def _telemetry(spark, root, session_name="Qualifying", limit=None) -> TelemetryPlan:
     """The telemetry stages of an archive; their checkpointed stages are reused by later jobs of the session."""
     key = (id(spark._jsparkSession), root, session_name, limit)
     if key not in _TELEMETRY:
@@ -333,7 +341,7 @@ def _telemetry(spark, root, session_name="Qualifying", limit=30) -> TelemetryPla
     return _TELEMETRY[key]
 
 
-def fastest_laps(spark, root, session_name="Qualifying", limit=30) -> DataFrame:
+def fastest_laps(spark, root, session_name="Qualifying", limit=None) -> DataFrame:
     return _telemetry(spark, root, session_name, limit).fastest
 
 
@@ -554,7 +562,7 @@ def scenario_odds(spark, root, year=None, as_of=None, trials=10_000, seed=7) ->
     return forecast.scenario_odds(ratings, events, sig_t, sig_d, trials, seed)
 
 
-def forecast_backtest(spark, root, year=None, pick_round=None, places=3) -> DataFrame:
+def forecast_backtest(spark, root, year=None, pick_round=None, places=None) -> DataFrame:
     """Standings after an early round (default: the season's first) as picks, beside today's standings."""
     star = _star(spark, root)
     pts = season.for_season(season.points_by_round(star), year)

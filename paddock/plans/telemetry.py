@@ -25,7 +25,7 @@ LAP = tr.LAP
 class TelemetryPlan:
     """All telemetry stages of the drivers' fastest laps in sessions of one name."""
 
-    def __init__(self, star, session_name: str = "Qualifying", limit: int = 30, min_samples: int = 50,
+    def __init__(self, star, session_name: str = "Qualifying", limit: int | None = None, min_samples: int = 50,
                  min_valid: float = tr.MIN_VALID_FRACTION, step: float = tr.GRID_STEP_M):
         self.star = star
         self.session_name = session_name
@@ -47,7 +47,7 @@ class TelemetryPlan:
 
     @cached_property
     def fastest(self) -> DataFrame:
-        """The chosen laps (at most ``limit`` per session), written once so joins see their true size."""
+        """The chosen laps (at most ``limit`` per session, if given), written once so joins see their true size."""
         laps = tr.fastest_laps(self.star, self.session_name, self.limit)
         spark = laps.sparkSession
         return write_small(laps, new_run_dir(f"{shared_dir(spark)}/telemetry-laps"), "fastest_laps")

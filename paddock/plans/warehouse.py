@@ -108,7 +108,7 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str, order: list[str], compression: str | None = None) -> None:
     """One ordered, headered CSV file: the sort runs in parallel, its ordered partitions are written by one task."""
     w = _csv_ready(df).orderBy(*[F.col(c).asc_nulls_last() for c in order]).coalesce(1).write.mode("errorifexists") \
-        .option("header", True).option("nullValue", "").option("emptyValue", "\"\"")
+        .option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("nullValue", "").option("emptyValue", "\"\"")
     if compression:
         w = w.option("compression", compression)
     w.csv(path)

@@ -97,3 +97,22 @@ def test_histogram_densities_sum_to_one(spark):
     h = stats.histogram_density(df, bins=40).toPandas()
     assert len(h) == 40 and h["count"].sum() == 100
     assert (h["density"] * (h["bin_end"] - h["bin_start"])).sum() == pytest.approx(1.0)
+
+
+def _entries(spark, rows):
+    return spark.createDataFrame(rows, "track_temp_avg double, dnf boolean, quali_position int, finish_position int, is_street boolean")
+
+
+def test_permutation_rate_without_cold_races(spark):
+    out = stats.permutation_rate(_entries(spark, [(30.0, k % 3 == 0, k, k, True) for k in range(12)])).first()
+    assert out["observed"] is None and out["p_value"] is None and out["ci_low"] is None
+
+
+def test_permutation_correlation_ignores_partitions(spark):
+    rows = _entries(spark, [(30.0, False, k % 17, k * 7 % 19, k % 3 == 0) for k in range(300)])
+    assert len({stats.permutation_correlation(rows.repartition(n), replicates=500).first()["p_value"] for n in (1, 4, 13)}) == 1
+
+
+def test_mann_whitney_on_many_rows(spark):
+    out = stats.mann_whitney(_entries(spark, [(k + 0.5, k % 5 == 0, 1, 1, True) for k in range(5000)])).first()
+    assert 0 < out["p_value"] < 1

@@ -53,12 +53,12 @@ def _brute_match(xs, ys, rx, ry):
     return out
 
 
-def test_forward_match_equals_brute_force():
+def test_nearest_ahead_equals_brute_force():
     rng = np.random.default_rng(3)
     t = np.linspace(0, 2 * np.pi, 300, endpoint=False)
     rx, ry = 500 * np.cos(t), 300 * np.sin(2 * t)
     xs, ys = rx[::2] + rng.normal(0, 3, 150), ry[::2] + rng.normal(0, 3, 150)
-    assert tr._forward_match(xs, ys, rx, ry) == _brute_match(xs, ys, rx, ry)
+    assert tr.nearest_ahead([xs], [ys], [rx], [ry])[0].tolist() == list(_brute_match(xs, ys, rx, ry))
 
 
 @pytest.fixture(scope="module")
