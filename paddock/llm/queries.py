@@ -11,6 +11,7 @@ from paddock.llm.html_extraction import extract_main_text
 from paddock.llm.license_scan import with_licenses
 from paddock.llm.pieces import decode_pieces, encode_pieces
 from paddock.llm.quality_rules import base_failed, learn_rules, with_text_counts
+from paddock.llm.repeated_passages import without_repeats
 from paddock.llm.secret_scan import BASE_RULES, find_secrets
 from paddock.llm.simhash import near_duplicates
 from paddock.llm.site_quality import classify
@@ -74,6 +75,14 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document also stands elsewhere, and a digest of what is left without it."""
+    return without_repeats(_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", F.length("text").cast("bigint").alias("n_bytes"),
+        (F.length("text") - F.length("kept")).cast("bigint").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licenses whose notices each document holds."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
