@@ -15,7 +15,9 @@ order and with pointers to the previous smaller suffix; the groups then give the
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.plans.storage import ensure_checkpoint_dir
+from paddock.plans.storage import ensure_checkpoint_dir, shared_dir, write_small
 
 ANCHOR = 64
 PLACE_BITS = 22
@@ -31,7 +33,7 @@ BLOCK = 1 << 20  # bytes looked at together
 MANY_UNITS = 1000  # distinct units around one anchor, beyond which their windows are counted by Spark
 SORT_BYTES = 1 << 18  # units sorted together, so that small groups share one call
 MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB]
-UNIT = "k1 bigint, k2 bigint, start bigint, n int, anchor bigint, rest bigint"
+UNIT = "k1 bigint, k2 bigint, start bigint, n int, lead int, anchor bigint, rest bigint"
 
 
 def suffix_order(data: bytes) -> list[int]:
@@ -87,28 +89,53 @@ def suffix_order(data: bytes) -> list[int]:
     return order[1:]
 
 
-def repeated_starts(units: list[bytes], length: int) -> list[list[int]]:
-    """For each of the distinct units, where windows start that another unit or another place has too."""
+def repeated_starts(units: list[bytes], length: int, copies: list[bool] | None = None) -> list[list[int]]:
+    """For each unit, where windows start that also start elsewhere in the units; all do in a unit with copies."""
     data = b"\xff".join(units) + b"\xff"  # a byte that UTF-8 never has
+    copies = copies or [False] * len(units)
     owner = np.repeat(np.arange(len(units)), [len(u) + 1 for u in units]).tolist()
     begins = np.cumsum([0] + [len(u) + 1 for u in units]).tolist()
     out: list[list[int]] = [[] for _ in units]
-    last, window, told = -1, b"", True
+    window, same = b"", []
+
+    def tell() -> None:
+        if len(same) > 1 or same and copies[owner[same[0]]]:
+            for s in same:
+                out[owner[s]].append(s - begins[owner[s]])
+
     for s in suffix_order(data):
-        k = owner[s]
-        if s + length >= begins[k + 1]:
-            continue
-        here = data[s:s + length]
-        if here == window:
-            if not told:
-                out[owner[last]].append(last - begins[owner[last]])
-            out[k].append(s - begins[k])
-            told = True
-        else:
-            last, window, told = s, here, False
+        if s + length < begins[owner[s] + 1]:
+            here = data[s:s + length]
+            if here != window:
+                tell()
+                window, same = here, []
+            same.append(s)
+    tell()
+    return out
+
+
+def _shared(parts: list[bytes]) -> list[int]:
+    """How many first bytes each part has in common with the other part most like it."""
+    order, out = sorted(range(len(parts)), key=parts.__getitem__), [0] * len(parts)
+    for i, j in pairwise(order):
+        n = min(len(parts[i]), len(parts[j]))
+        differing = int.from_bytes(parts[i][:n]) ^ int.from_bytes(parts[j][:n])
+        n -= (differing.bit_length() + 7) // 8
+        out[i], out[j] = max(out[i], n), n
     return out
 
 
+def _comparable(units: list[tuple[bytes, int]], length: int) -> Iterator[tuple[int, int, bytes]]:
+    """Of units (bytes, place of their common anchor), what can hold repeats: number, place and the stretch itself.
+
+    A repeated window reaches no further to either side of the anchor than some other unit agrees."""
+    after = _shared([u[lead:] for u, lead in units])
+    before = _shared([u[:lead][::-1] for u, lead in units])
+    for k, (u, lead) in enumerate(units):
+        if before[k] + after[k] >= length:
+            yield k, lead - before[k], u[lead - before[k]:lead + after[k]]
+
+
 def _anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each stretch of 64 bytes, and for each window of ``length`` bytes where its anchor starts."""
     h = data.astype(np.uint64) + np.uint64(1)
@@ -143,8 +170,9 @@ def _units(blocks: list[tuple[int, int, int, bytes]], length: int) -> pa.RecordB
     k1, k2, offset = (np.array([x[c] for x in blocks], np.int64)[k] for c in range(3))
     return pa.RecordBatch.from_arrays(
         [pa.array(k1), pa.array(k2), pa.array(a - begins[k] + offset), pa.array((b - a + 1).astype(np.int32)),
+         pa.array((at[np.append(0, cuts)] - a).astype(np.int32)),
          pa.array(hashes[at[np.append(0, cuts)]].view(np.int64)), pa.array(rest.view(np.int64))],
-        ["k1", "k2", "start", "n", "anchor", "rest"])
+        ["k1", "k2", "start", "n", "lead", "anchor", "rest"])
 
 
 def text_units(texts: DataFrame, length: int) -> DataFrame:
@@ -167,20 +195,29 @@ def text_units(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("k1", "k2", "text").where(F.length("text") >= length).mapInArrow(cut, UNIT)
 
 
+def compare_units(rows: list[tuple[int, int, bool, int, bytes]], length: int) -> Iterator[tuple[int, int, int, int]]:
+    """Runs of repeated windows (anchor, rest, at, n) in units (anchor, rest, single, lead, unit), sorted by anchor."""
+    stretches: dict[bytes, list[tuple[int, int]]] = {}
+    for _, group in groupby(range(len(rows)), lambda k: rows[k][0]):
+        numbers = list(group)
+        for k, at, stretch in _comparable([(rows[k][4], rows[k][3]) for k in numbers], length):
+            stretches.setdefault(stretch, []).append((numbers[k], at))
+    found = repeated_starts(list(stretches), length, [len(places) > 1 for places in stretches.values()]) if stretches else []
+    for starts, places in zip(found, stretches.values()):
+        starts.sort()
+        firsts = [i for i, s in enumerate(starts) if not i or s != starts[i - 1] + 1]
+        for i, j in pairwise([*firsts, len(starts)]):
+            yield from ((*rows[k][:2], at + starts[i], j - i) for k, at in places if rows[k][2])
+
+
 def _repeats_in_units(units: DataFrame, length: int) -> DataFrame:
-    """Runs of repeated windows (anchor, rest, at, n) in distinct units (anchor, rest, unit)."""
+    """Runs of repeated windows (anchor, rest, runs) of those distinct units (anchor, rest, single, lead, unit) that are single."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def found() -> pa.RecordBatch:
-            rows = []
-            for (anchor, rest, _), places in zip(held, repeated_starts([h[2] for h in held], length)):
-                for at in sorted(places):
-                    if rows and rows[-1][:2] == [anchor, rest] and sum(rows[-1][2:]) == at:
-                        rows[-1][3] += 1
-                    else:
-                        rows.append([anchor, rest, at, 1])
-            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(4)], ["anchor", "rest", "at", "n"])
+            runs = list(compare_units(held, length))
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in runs], pa.int64()) for k in range(4)], ["anchor", "rest", "at", "n"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -188,19 +225,20 @@ def _repeats_in_units(units: DataFrame, length: int) -> DataFrame:
                     yield found()
                     held, size = [], 0
                 held.append(row)
-                size += len(row[2])
+                size += len(row[4])
         if held:
             yield found()
 
     many = units.groupBy("anchor").count().where(F.col("count") > MANY_UNITS).select("anchor")
-    few = (units.join(many, "anchor", "left_anti").select("anchor", "rest", "unit").repartition("anchor")
+    few = (units.join(many, "anchor", "left_anti").select("anchor", "rest", "single", "lead", "unit").repartition("anchor")
            .sortWithinPartitions("anchor").mapInArrow(compare, "anchor bigint, rest bigint, at bigint, n bigint"))
     windows = (units.join(many, "anchor", "left_semi")
-               .select("anchor", "rest", "unit", F.explode(F.sequence(F.lit(0), F.length("unit") - length)).alias("at"))
-               .select("anchor", "rest", F.col("at").cast("bigint").alias("at"),
+               .select("anchor", "rest", "single", "unit", F.explode(F.sequence(F.lit(0), F.length("unit") - length)).alias("at"))
+               .select("anchor", "rest", "single", F.col("at").cast("bigint").alias("at"),
                        F.unhex(F.md5(F.substring("unit", F.col("at") + 1, F.lit(length)))).alias("window")))
     twice = windows.groupBy("window").count().where("count > 1").select("window")
-    return few.unionByName(windows.join(twice, "window", "left_semi").select("anchor", "rest", "at", F.lit(1).cast("bigint").alias("n")))
+    counted = windows.where("single").join(twice, "window", "left_semi").select("anchor", "rest", "at", F.lit(1).cast("bigint").alias("n"))
+    return few.unionByName(counted).groupBy("anchor", "rest").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
@@ -238,20 +276,21 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     units = text_units(rows, length)
     anchors = (units.groupBy("anchor").agg(F.count("*").alias("times"), F.min("rest").alias("a"), F.max("rest").alias("b"))
                .where("times > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")))
+    # Written and read again, so that the join can split an anchor that very many units have.
+    anchors = write_small(anchors, f"{shared_dir(docs.sparkSession)}/repeats-{uuid.uuid4().hex}", "anchors")
     marks = units.join(anchors, "anchor").checkpoint()
 
     mixed = marks.where("mixed")
-    distinct = mixed.groupBy("anchor", "rest").agg(F.count("*").alias("times"), F.min(F.struct("k1", "k2", "start", "n")).alias("s")).checkpoint()
-    samples = (distinct.select("s.*", "anchor", "rest").groupBy("k1", "k2")
-               .agg(F.collect_list(F.struct("start", "n", "anchor", "rest")).alias("units")))
+    distinct = mixed.groupBy("anchor", "rest").agg(F.count("*").alias("times"), F.min(F.struct("k1", "k2", "start", "n", "lead")).alias("s")).checkpoint()
+    samples = (distinct.select("s.*", "anchor", "rest", (F.col("times") == 1).alias("single")).groupBy("k1", "k2")
+               .agg(F.collect_list(F.struct("start", "n", "lead", "anchor", "rest", "single")).alias("units")))
     contents = (rows.select("k1", "k2", "text").dropDuplicates(["k1", "k2"]).join(samples, ["k1", "k2"])
                 .select("text", F.explode("units").alias("u"))
-                .select("u.anchor", "u.rest", F.substring("text", (F.col("u.start") + 1).cast("int"), F.col("u.n") + (length - 1)).alias("unit"))
+                .select("u.anchor", "u.rest", "u.single", "u.lead", F.substring("text", (F.col("u.start") + 1).cast("int"), F.col("u.n") + (length - 1)).alias("unit"))
                 .checkpoint())
-    single = distinct.where("times = 1").select("anchor", "rest")
-    runs = (_repeats_in_units(contents, length).join(single, ["anchor", "rest"], "left_semi")
-            .unionByName(distinct.where("times > 1").select("anchor", "rest", F.lit(0).cast("bigint").alias("at"), F.col("s.n").cast("bigint").alias("n")))
-            .groupBy("anchor", "rest").agg(F.collect_list(F.struct("at", "n")).alias("runs")))
+    copied = distinct.where("times > 1").select("anchor", "rest", F.array(F.struct(
+        F.lit(0).cast("bigint").alias("at"), F.col("s.n").cast("bigint").alias("n"))).alias("runs"))
+    runs = _repeats_in_units(contents, length).unionByName(copied)
 
     def covered(start: Column, n: Column) -> Column:
         return F.struct(start.alias("start"), (start + n + (length - 1)).alias("end"))
