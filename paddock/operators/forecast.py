@@ -157,15 +157,18 @@ def scenario_odds(ratings: DataFrame, events: DataFrame, sigma_team: Column, sig
     return title_odds(totals, ratings, trials, by=("scenario",)).select("scenario", "driver_code", "title_pct")
 
 
-def forecast_backtest(standings_early: DataFrame, standings_now: DataFrame, places: int | None = None) -> DataFrame:
-    """Early picks for each place (the first ``places``, if given) beside the current holders, and where each pick stands now."""
-    early = (standings_early if places is None else standings_early.filter(F.col("rank") <= places)).select(
-        "kind", F.col("rank").alias("place"), F.col("name").alias("pick"))
-    now = standings_now.select("kind", F.col("rank").alias("place"), F.col("name").alias("actual"))
-    pick_rank = standings_now.select("kind", F.col("name").alias("pick"), F.col("rank").alias("pick_actual_rank"))
-    return (early.join(now, ["kind", "place"], "left").join(pick_rank, ["kind", "pick"], "left")
-                 .select("kind", "place", "pick", "actual", "pick_actual_rank"))
-
+def forecast_backtest(picks: DataFrame, standings: DataFrame) -> DataFrame:
+    """Published championship picks beside who holds each place now, and where each pick stands.
+
+    ``standings`` has the seasons' standings after every round; the last round counts.  A pick without a place (a
+    surprise team) has no holder, and one that never started has no rank."""
+    last = standings.groupBy("year", "standing").agg(F.max("round").alias("round"))
+    now = standings.join(last, ["year", "standing", "round"])
+    holders = now.select("year", "standing", F.col("rank").alias("place"), F.col("name").alias("actual"))
+    ranks = now.select("year", "standing", F.col("name").alias("pick"), F.col("rank").alias("pick_actual_rank"))
+    return (picks.withColumn("standing", F.when(F.col("title") == "driver", "driver").otherwise("team"))
+            .join(holders, ["year", "standing", "place"], "left").join(ranks, ["year", "standing", "pick"], "left")
+            .select("pick_id", "year", "made_at", "source", "title", "place", "pick", "chance_pct", "actual", "pick_actual_rank"))
 
 
 def _driver_ratings_sql() -> str:

@@ -31,10 +31,22 @@ def landing_inventory(raw: dict[str, DataFrame], names) -> DataFrame:
     return per_feed.unionByName(total)
 
 
+def frozen_channel_runs(samples: DataFrame) -> DataFrame:
+    """Longest stretches of a car's sample times at which throttle or brake show the filler of a frozen channel."""
+    car = Window.partitionBy("session_key", "driver_id")
+    times = samples.groupBy("session_key", "driver_id", "ts").agg(
+        F.max(F.coalesce(F.greatest("throttle", "brake") > 100, F.lit(False))).alias("frozen"))
+    return (times.withColumn("times", F.count("*").over(car))
+            .withColumn("run", F.count_if(~F.col("frozen")).over(car.orderBy("ts")))
+            .where("frozen").groupBy("session_key", "driver_id", "run")
+            .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("frozen_times"),
+                 (F.count("*") / F.first("times")).alias("share")).drop("run"))
+
+
 def log_error_counts(lines: DataFrame) -> DataFrame:
-    """Counts of harvester log lines (a ``value`` text column) per error marker."""
+    """Counts of harvester log lines (a ``line`` text column) per error marker."""
     return lines.agg(F.count(F.lit(1)).alias("lines"),
-                     *[F.count_if(F.col("value").contains(m)).alias(k) for k, m in LOG_ERROR_MARKERS.items()])
+                     *[F.count_if(F.col("line").contains(m)).alias(k) for k, m in LOG_ERROR_MARKERS.items()])
 
 
 def latest_lap_start(laps: DataFrame):

@@ -230,6 +230,26 @@ def feature_consistency(features: DataFrame, pace: DataFrame, year: int | None =
 
 
 # Reference SQL (DuckDB) of the season tables; with no year they take the latest season of the race table.
+def standings_history(driver_points: DataFrame, results: DataFrame) -> DataFrame:
+    """Drivers' and teams' standings of every season after each of its rounds.
+
+    Takes drivers' points by round and the results with their attributes; teams score in Grand Prix races only.
+    Everyone of a season has a row for each of its rounds.
+    """
+    teams = results.where("session_name = 'Race' and not is_testing").groupBy("year", "round", F.col("team").alias("name")).agg(F.sum("points").alias("points"))
+    drivers = driver_points.groupBy("year", "round", F.col("driver").alias("name")).agg(F.sum("points").alias("points"))
+    scored = (drivers.withColumn("standing", F.lit("driver")).unionByName(teams.withColumn("standing", F.lit("team")))
+              .where("round is not null"))
+    rounds = scored.groupBy("year", "standing").agg(F.collect_set("round").alias("rounds"))
+    everyone = scored.select("year", "standing", "name").distinct().join(rounds, ["year", "standing"])
+    grid = everyone.select("year", "standing", "name", F.explode("rounds").alias("round"))
+    so_far = Window.partitionBy("year", "standing", "name").orderBy("round")
+    ranked = Window.partitionBy("year", "standing", "round").orderBy(F.col("points").desc(), "name")
+    return (grid.join(scored, ["year", "standing", "name", "round"], "left")
+            .withColumn("points", F.coalesce(F.sum("points").over(so_far), F.lit(0)).cast("decimal(9,2)"))
+            .select("year", "round", "standing", "name", "points", F.row_number().over(ranked).cast("int").alias("rank")))
+
+
 def _season_sql(body: str) -> str:
     from paddock.operators.marts import MARTS_CTE_SQL
     return "WITH " + MARTS_CTE_SQL + """,
@@ -393,3 +413,22 @@ FROM (SELECT year, team, round, median(pace_gap_pct) AS round_pace, avg(CAST(CAS
         AS round_dnf
       FROM pace WHERE year = (SELECT year FROM season) GROUP BY ALL)
 """)
+
+# Reference SQL (DuckDB) of the standings after every round.
+STANDINGS_HISTORY_SQL = _season_sql(r"""
+, scored AS (
+  SELECT m.year, m.round, 'driver' AS standing, d.full_name AS name, r.points
+  FROM fact_result r JOIN dim_session s USING (session_key) JOIN dim_meeting m ON m.meeting_key = s.meeting_key
+  JOIN dim_driver d ON d.driver_id = r.driver_id
+  WHERE s.session_name IN ('Race', 'Sprint') AND NOT s.is_cancelled AND m.round IS NOT NULL
+  UNION ALL
+  SELECT year, round, 'team', team, points FROM result_star
+  WHERE session_name = 'Race' AND NOT is_testing AND round IS NOT NULL),
+summed AS (
+  SELECT a.year, a.round, a.standing, b.name,
+         CAST(coalesce((SELECT sum(c.points) FROM scored c WHERE c.year = a.year AND c.standing = a.standing
+                        AND c.name = b.name AND c.round <= a.round), 0) AS DECIMAL(9,2)) AS points
+  FROM (SELECT DISTINCT year, round, standing FROM scored) a
+  JOIN (SELECT DISTINCT year, standing, name FROM scored) b ON a.year = b.year AND a.standing = b.standing)
+SELECT *, CAST(row_number() OVER (PARTITION BY year, round, standing ORDER BY points DESC, name) AS INTEGER) AS rank FROM summed
+""")

@@ -281,8 +281,22 @@ def landing_inventory(spark, root) -> DataFrame:
     return quality.landing_inventory(_star(spark, root).raw, RAW_FEEDS)
 
 
-def log_error_counts(spark, log_path) -> DataFrame:
-    return quality.log_error_counts(spark.read.text(log_path))
+def log_error_counts(spark, root) -> DataFrame:
+    return quality.log_error_counts(spark.read.parquet(f"{root}/harvest_log.parquet"))
+
+
+def frozen_channel_runs(spark, root) -> DataFrame:
+    return quality.frozen_channel_runs(_star(spark, root).fact_car_data)
+
+
+def race_lap_chart(spark, root) -> DataFrame:
+    star = _star(spark, root)
+    return laps.race_lap_chart(star.fact_lap, star.dim_session, star.dim_driver)
+
+
+def season_standings_history(spark, root) -> DataFrame:
+    star = _star(spark, root)
+    return season.standings_history(season.points_by_round(star), marts.result_star(star))
 
 
 def feed_coverage(spark, root, as_of=None) -> DataFrame:
@@ -562,22 +576,8 @@ def scenario_odds(spark, root, year=None, as_of=None, trials=10_000, seed=7) ->
     return forecast.scenario_odds(ratings, events, sig_t, sig_d, trials, seed)
 
 
-def forecast_backtest(spark, root, year=None, pick_round=None, places=None) -> DataFrame:
-    """Standings after an early round (default: the season's first) as picks, beside today's standings."""
-    star = _star(spark, root)
-    pts = season.for_season(season.points_by_round(star), year)
-    first = pts.agg(F.min("round")).scalar() if pick_round is None else F.lit(pick_round)
-    races = season.for_season(_race(spark, root), year)
-
-    def ranked(df, name, kind):
-        w = Window.orderBy(F.col("points").desc(), F.col("name"))
-        agg = df.groupBy(F.col(name).alias("name")).agg(F.sum("points").alias("points"))
-        return agg.select(F.lit(kind).alias("kind"), F.row_number().over(w).cast("int").alias("rank"), "name")
-
-    early = ranked(pts.filter(F.col("round") <= first), "driver_code", "driver").unionByName(
-        ranked(races.filter(F.col("round") <= first), "team", "team"))
-    now = ranked(pts, "driver_code", "driver").unionByName(ranked(races, "team", "team"))
-    return forecast.forecast_backtest(early, now, places)
+def forecast_backtest(spark, root) -> DataFrame:
+    return forecast.forecast_backtest(spark.read.parquet(f"{root}/title_picks.parquet"), season_standings_history(spark, root))
 
 
 # race-points models
