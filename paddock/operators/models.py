@@ -29,7 +29,9 @@ TARGET = "points"
 
 
 def model_features(pace: DataFrame, telemetry: DataFrame, year: int | None = None) -> DataFrame:
-    """Model rows: race entries with a qualifying slot, form features, race temperature and telemetry deficits."""
+    """Model rows: race entries with a qualifying slot, form features, race temperature and telemetry deficits.
+
+    Telemetry is matched by the driver's full name, as people can share codes and teams."""
     r = pace if year is None else pace.filter(F.col("year") == year)
     earlier = Window.partitionBy("year", "driver").orderBy("round").rangeBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("driver_form", F.avg(F.col("points").cast("double")).over(earlier))
@@ -39,16 +41,10 @@ def model_features(pace: DataFrame, telemetry: DataFrame, year: int | None = Non
     team_earlier = Window.partitionBy("year", "team").orderBy("round").rangeBetween(Window.unboundedPreceding, -1)
     per = per.select("year", "team", "round", F.avg("_round_pace").over(team_earlier).alias("team_pace_prev"),
                      F.avg("_round_dnf").over(team_earlier).alias("team_dnf_prev"))
-    # Telemetry rows carry the driver code, never the name; codes can be shared by two people, so the
-    # team is matched as well, and a (code, team) that still names two people in a round is left unmatched
-    # rather than giving a race entry someone else's telemetry.
-    tkeys = ["year", "round", "driver_code", "team"]
-    tel = (telemetry.select(*tkeys, "corner_deficit", "straight_deficit", "straight_top_speed")
-                    .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*tkeys)))
-                    .filter(F.col("_n") == 1).drop("_n"))
+    tel = telemetry.select("year", "round", "driver", *TELEMETRY_FEATURES)
     j = (r.filter(F.col("quali_position").isNotNull())
           .join(per, ["year", "team", "round"], "left")
-          .join(tel, ["year", "round", "driver_code", "team"], "left"))
+          .join(tel, ["year", "round", "driver"], "left"))
     street = F.when(F.col("is_street"), F.lit("True")).when(~F.col("is_street"), F.lit("False"))
     return j.select("year", "round", "driver", "driver_code", "team", street.alias("is_street"),
                     *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],

@@ -588,7 +588,8 @@ def _models(spark, root, year=None, holdout=3) -> ModelPlan:
     """The modelling plan of an archive; its table, tuning and best model are shared by the model jobs."""
     key = (id(spark._jsparkSession), root, year, holdout)
     if key not in _MODELS:
-        tel = _persisted(spark, ("telemetry_features", root), lambda: _telemetry(spark, root).features())
+        tel = _persisted(spark, ("telemetry_features", root), lambda: _telemetry(spark, root).features().join(
+            _star(spark, root).dim_driver.select("driver_id", F.col("full_name").alias("driver")), "driver_id"))
         _MODELS[key] = ModelPlan(spark, _pace(spark, root), tel, year, holdout)
     return _MODELS[key]
 

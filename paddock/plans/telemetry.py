@@ -123,33 +123,25 @@ class TelemetryPlan:
         return self.fastest.select(*LAP, "driver_code", "team", F.col("lap_duration").alias("lap_time"))
 
     @cached_property
-    def corner_metrics_by_person(self) -> DataFrame:
-        """Corner metrics with the person's id kept, since driver codes can be shared."""
+    def corner_metrics(self) -> DataFrame:
+        """Speeds of each person in each corner; the id tells people with the same driver code apart."""
         m = tr.section_metrics(self._measured_points(True), self.corners, "corner", "corner")
         return self._small(m.join(self._lap_labels(), LAP).select(
             "session_key", "driver_id", "driver_code", "team", "corner", "min_speed", "max_speed", "mean_speed",
             "mean_throttle", "n_points", "exit_speed", "lap_time"), "corner_metrics")
 
     @cached_property
-    def corner_metrics(self) -> DataFrame:
-        return self.corner_metrics_by_person.drop("driver_id")
-
-    @cached_property
-    def straight_metrics_by_person(self) -> DataFrame:
+    def straight_metrics(self) -> DataFrame:
         m = tr.section_metrics(self._measured_points(True), self.longest_straight, "straight", "straight")
         return self._small(m.join(self._lap_labels(), LAP).select(
             "session_key", "driver_id", "driver_code", "team", "straight", "min_speed", "max_speed", "mean_speed",
             "mean_throttle", "n_points", "entry_speed", "end_speed"), "straight_metrics")
 
-    @cached_property
-    def straight_metrics(self) -> DataFrame:
-        return self.straight_metrics_by_person.drop("driver_id")
-
     @cached_property
     def straight_profile(self) -> DataFrame:
         p = tr.straight_profile(self._measured_points(False), self.longest_straight)
         return p.join(self._lap_labels(), LAP).select(
-            "session_key", "driver_code", "team", "entry_speed", "max_speed", "last_on_power_speed", "gain",
+            "session_key", "driver_id", "driver_code", "team", "entry_speed", "max_speed", "last_on_power_speed", "gain",
             "max_at_pct")
 
     @cached_property
@@ -174,14 +166,14 @@ class TelemetryPlan:
             "tightest_radius_m", F.coalesce(F.col("straights"), F.lit(0)).cast("bigint").alias("straights"))
 
     @cached_property
-    def speed_deficits_by_person(self) -> DataFrame:
-        c = self.corner_metrics_by_person
+    def speed_deficits(self) -> DataFrame:
+        c = self.corner_metrics
         corner = c.select(
             "session_key", "driver_id", "driver_code", "team", F.lit("corner").alias("kind"),
             F.col("corner").alias("section"),
             (F.max("min_speed").over(Window.partitionBy("session_key", "corner")) - F.col("min_speed"))
             .cast("int").alias("deficit"))
-        s = self.straight_metrics_by_person
+        s = self.straight_metrics
         straight = s.select(
             "session_key", "driver_id", "driver_code", "team", F.lit("straight").alias("kind"),
             F.col("straight").alias("section"),
@@ -189,10 +181,6 @@ class TelemetryPlan:
             .cast("int").alias("deficit"))
         return corner.unionByName(straight)
 
-    @cached_property
-    def speed_deficits(self) -> DataFrame:
-        return self.speed_deficits_by_person.drop("driver_id")
-
     @cached_property
     def team_loss_profile(self) -> DataFrame:
         corner = (self.speed_deficits.filter(F.col("kind") == "corner")
@@ -223,7 +211,7 @@ class TelemetryPlan:
         sessions = (self.star.dim_session.filter((F.col("session_name") == self.session_name))
                         .select("session_key", "meeting_key")
                         .join(meets.select("meeting_key", "year", "round", "meeting_name"), "meeting_key"))
-        d = self.speed_deficits_by_person
+        d = self.speed_deficits
         corner = (d.filter(F.col("kind") == "corner")
                    .groupBy("session_key", "driver_id", "driver_code", "team")
                    .agg(F.bround(F.avg("deficit"), 2).alias("corner_deficit"),
@@ -232,13 +220,13 @@ class TelemetryPlan:
         # Codes can be shared by two people, so rows are matched on the person.
         straight_def = d.filter(F.col("kind") == "straight").select(
             "session_key", "driver_id", F.bround(F.col("deficit").cast("double"), 2).alias("straight_deficit"))
-        top = self.straight_metrics_by_person.select("session_key", "driver_id",
+        top = self.straight_metrics.select("session_key", "driver_id",
                                                      F.col("max_speed").alias("straight_top_speed"))
         keys = ["session_key", "driver_id"]
         out = (corner.join(sessions, "session_key")
                      .join(straight_def, keys, "left")
                      .join(top, keys, "left"))
-        return out.select("year", "round", "meeting_name", "session_key", "driver_code", "team", "corner_deficit",
+        return out.select("year", "round", "meeting_name", "session_key", "driver_id", "driver_code", "team", "corner_deficit",
                           "corner_deficit_max", "corners_measured", "straight_deficit", "straight_top_speed")
 
 
@@ -257,8 +245,8 @@ def write_telemetry_run(spark, plan: TelemetryPlan, year: int | None = None, out
         "matched_grid": plan._grid_stage,
         "corner_catalogue": plan.corners,
         "straight_catalogue": plan.straights,
-        "corner_metrics": plan.corner_metrics_by_person,
-        "straight_metrics": plan.straight_metrics_by_person,
+        "corner_metrics": plan.corner_metrics,
+        "straight_metrics": plan.straight_metrics,
         "features": plan.features(year),
     }
     for name, df in outputs.items():
