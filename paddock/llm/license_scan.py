@@ -5,12 +5,16 @@ MinHash.  A text's windows overlap by half; a notice's begin at every word, so t
 text wherever the notice stands.  Windows of 8 are hashed in four bands of one row: at a similarity of 0.8 all four
 miss once in 600 times (0.2 to the power 4), and a longer notice has several such windows.  Shorter notices have to be
 whole, for which one band is certain.  Shingles of the notices retrieved this way are then counted exactly.
+
+Licenses of one family share most of their words.  A notice's marks, such as the license's name and version, are the
+words that tell it from its relatives; they have to be there whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,30 +27,63 @@ BANDS = 4
 WINDOWS = ((1, 1, 0), (2, 1, 0), (4, 2, 0), *((8, 4, band) for band in range(BANDS)))
 MOST_NOTICES = 500
 
-#: What notices say, by SPDX identifier.
-NOTICES: dict[str, tuple[str, ...]] = {
+
+class Notice(NamedTuple):
+    """What a notice says, and the parts of it, in their order, that no other license's notice has."""
+
+    text: str
+    marks: tuple[str, ...] = ()
+
+
+def _gnu(name: str, version: str) -> tuple[str | Notice, ...]:
+    return (
+        f"licensed under the {name}, version {version}",
+        Notice(f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+               f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+               "later version.", (f"of the {name} as published", f"version {version} of the License")),
+    )
+
+
+_BINARY_FORM = ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                "following disclaimer in the documentation and/or other materials provided with the distribution.")
+_NO_ENDORSEMENT = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                   "products derived from this software without specific prior written permission.")
+
+#: Notices by SPDX identifier.
+NOTICES: dict[str, tuple[str | Notice, ...]] = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
+        Notice("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to deal in the Software without restriction",
+               ("to deal in the Software",)),
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "Released under the Apache License, Version 2.0",
     ),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2",),
-    "GPL-3.0": (
-        "licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+    "GPL-2.0": _gnu("GNU General Public License", "2"),
+    "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "BSD-2-Clause": (
+        Notice(f"{_BINARY_FORM} THIS SOFTWARE IS PROVIDED BY THE", ("provided with the distribution. THIS SOFTWARE IS PROVIDED",)),
     ),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+        Notice(f"{_BINARY_FORM} {_NO_ENDORSEMENT} THIS SOFTWARE IS PROVIDED BY THE",
+               ("materials provided with the distribution", "endorse or promote products derived from this software")),
+    ),
+    "BSD-4-Clause": (
+        Notice(f"{_BINARY_FORM} All advertising materials mentioning features or use of this software must display the following "
+               f"acknowledgement: This product includes software developed by the {_NO_ENDORSEMENT} THIS SOFTWARE IS PROVIDED BY THE",
+               ("mentioning features or use of this software", "endorse or promote products derived from this software")),
+    ),
+    "MPL-2.0": (
+        Notice("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+               ("Mozilla Public License, v. 2.0",)),
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
         "licensed under a Creative Commons Attribution 4.0 International License",
@@ -89,20 +126,37 @@ def _min_hashes(shingles: Column, size: int, step: int, band: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(shingles), F.lit(step)), lambda i: F.least(*hashes(i)))
 
 
-def _templates(df: DataFrame, notices: Mapping[str, Sequence[str]]) -> list[tuple[str, list[int], list[list[int]]]]:
-    """License, shingles and MinHashes by kind of window of each notice."""
-    rows = [(name, text) for name, texts in notices.items() for text in texts]
-    if len(rows) > MOST_NOTICES:
-        raise ValueError(f"{len(rows)} notices; they are part of the query, which takes {MOST_NOTICES} at most")
+class _Template(NamedTuple):
+    license: str
+    own: list[int]  # shingles
+    keys: list[list[int]]  # MinHashes by kind of window
+    marks: list[int]  # shingles of the marks
+    span: int  # shingles from the first mark's begin to the last one's end
+
+
+def _templates(df: DataFrame, notices: Mapping[str, Sequence[str | Notice]]) -> list[_Template]:
+    known = [(name, n if isinstance(n, Notice) else Notice(n)) for name, some in notices.items() for n in some]
+    if len(known) > MOST_NOTICES:
+        raise ValueError(f"{len(known)} notices; they are part of the query, which takes {MOST_NOTICES} at most")
+    rows = [(k, part, text) for k, (_, n) in enumerate(known) for part, text in enumerate((n.text, *n.marks))]
+    shingles = {(r["k"], r["part"]): r["s"] for r in _shingles(
+        df.sparkSession.createDataFrame(rows, "k int, part int, text string"), "text", "s").collect()}
     out = []
-    for r in _shingles(df.sparkSession.createDataFrame(rows, "license string, text string"), "text", "s").collect():
-        own = r["s"]
+    for k, (name, notice) in enumerate(known):
+        own, marks, begins = shingles[k, 0], [], []
         if not own:
-            raise ValueError(f"a notice needs {SHINGLE} words: {r['text']!r}")
+            raise ValueError(f"a notice needs {SHINGLE} words: {notice.text!r}")
+        for part, text in enumerate(notice.marks, 1):
+            mark = shingles[k, part]
+            at = [i for i in range(len(own)) if mark and own[i:i + len(mark)] == mark]
+            if not at:
+                raise ValueError(f"a mark needs {SHINGLE} words of its notice: {text!r}")
+            begins.append(at[0])
+            marks += mark
         size = max(size for size, step, _ in WINDOWS if size + step - 1 <= len(own))
-        out.append((r["license"], own, [
-            sorted({min(h ^ _mask(band) for h in own[k:k + size]) for k in range(len(own) - size + 1)}) if z == size else []
-            for z, _, band in WINDOWS]))
+        out.append(_Template(name, own, [
+            sorted({min(h ^ _mask(band) for h in own[i:i + size]) for i in range(len(own) - size + 1)}) if z == size else []
+            for z, _, band in WINDOWS], list(dict.fromkeys(marks)), begins[-1] + len(mark) - begins[0] if begins else 0))
     return out
 
 
@@ -110,35 +164,45 @@ def _longs(values: Sequence[int]) -> Column:
     return F.array(*(F.lit(v).cast("bigint") for v in values)).cast("array<bigint>")
 
 
-def with_licenses(docs: DataFrame, into: str, text: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES,
+def with_licenses(docs: DataFrame, into: str, text: str = "text", notices: Mapping[str, Sequence[str | Notice]] = NOTICES,
                   containment: float = 0.8) -> DataFrame:
     """``docs`` with an array column of the licenses whose notice a text holds, sorted, each once.
 
     A notice is there if a stretch of the text as long as the notice, and a fifth more, holds at least
-    ``containment`` of its shingles, or all of them if it has fewer than 11.  Null, empty and short texts have none.  Rows are judged one by one.
+    ``containment`` of its shingles, or all of them if it has fewer than 11, and all of its marks, which may lie a fifth
+    further apart.  Null, empty and short texts have none.  Rows are judged one by one.
     """
     templates = _templates(docs, notices)
     base, s, m = docs.columns, unused_name(docs, "_shingles"), unused_name(docs, "_min")
     rows, kinds = _shingles(docs, text, s), [f"{m}{k}" for k in range(len(WINDOWS))]
     rows = rows.withColumns({name: _min_hashes(F.col(s), *window) for name, window in zip(kinds, WINDOWS)})
-    wanted = [sorted({h for t in templates for h in t[2][k]}) for k in range(len(WINDOWS))]
+    wanted = [sorted({h for t in templates for h in t.keys[k]}) for k in range(len(WINDOWS))]
     some = F.lit(False)
     for name, keys in zip(kinds, wanted):
         if keys:
             some |= F.arrays_overlap(F.col(name), _longs(keys))
 
     known = F.array(*(F.struct(
-        F.lit(name).alias("license"), _longs(sorted(set(own))).alias("own"), F.lit(ceil(1.2 * len(own))).alias("stretch"),
-        F.lit(ceil(containment * len(set(own))) if len(own) >= 11 else len(set(own))).alias("least"),
-        *(_longs(k).alias(f"k{n}") for n, k in enumerate(keys))) for name, own, keys in templates))
+        F.lit(t.license).alias("license"), _longs(sorted(set(t.own))).alias("own"), F.lit(ceil(1.2 * len(t.own))).alias("stretch"),
+        F.lit(ceil(containment * len(set(t.own))) if len(t.own) >= 11 else len(set(t.own))).alias("least"),
+        _longs(t.marks).alias("marks"), F.lit(ceil(1.2 * t.span)).alias("span"),
+        *(_longs(k).alias(f"k{n}") for n, k in enumerate(t.keys))) for t in templates))
+
+    def marked(stretch: Column, notice: Column) -> Column:
+        begin = F.greatest(F.array_position(stretch, F.get(notice["marks"], F.lit(0))), F.lit(1)).cast("int")
+        return F.size(F.array_intersect(F.slice(stretch, begin, notice["span"]), notice["marks"])) == F.size(notice["marks"])
 
     def holds(notice: Column) -> Column:
         retrieved = F.lit(False)
         for n, name in enumerate(kinds):
             retrieved |= F.arrays_overlap(F.col(name), notice[f"k{n}"])
         begins = F.filter(F.transform(s, lambda h, i: F.when(F.array_contains(notice["own"], h), i + 1)), lambda i: i.isNotNull())
-        return retrieved & F.exists(begins, lambda i: F.size(
-            F.array_intersect(F.slice(s, i, notice["stretch"]), notice["own"])) >= notice["least"])
+
+        def stands(i: Column) -> Column:
+            stretch = F.slice(s, i, notice["stretch"])
+            return (F.size(F.array_intersect(stretch, notice["own"])) >= notice["least"]) & marked(stretch, notice)
+
+        return retrieved & F.exists(begins, stands)
 
     found = F.transform(F.filter(known, holds), lambda notice: notice["license"])
     return rows.select(*base, F.when(some, F.array_sort(F.array_distinct(found))).otherwise(

@@ -157,6 +157,31 @@ def test_licenses(spark):
     assert [r["l"] for r in got] == [["MIT"], ["GPL-3.0"], [], [], []]
 
 
+def test_licenses_of_one_family(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version. ").format
+    binary = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+              "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+              "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+              "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    name = ("Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from this "
+            "software without specific prior written permission. ").format
+    advert = ("3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+              "This product includes software developed by the University. ")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"
+    gpl2, gpl3, agpl3 = gnu("General Public License", 2), gnu("General Public License", 3), gnu("Affero General Public License", 3)
+    cases = [
+        (gpl2, ["GPL-2.0"]), (gpl3, ["GPL-3.0"]), (agpl3, ["AGPL-3.0"]), (gnu("Lesser General Public License", 3), ["LGPL-3.0"]),
+        (gnu("Lesser General Public License", 2.1).replace("program", "library"), ["LGPL-2.1"]),
+        (agpl3 + gpl2, ["AGPL-3.0", "GPL-2.0"]), (gpl2 + gpl3, ["GPL-2.0", "GPL-3.0"]),
+        (binary + end, ["BSD-2-Clause"]), (binary + "3. " + name("the copyright holder") + end, ["BSD-3-Clause"]),
+        (binary + "* " + name("Example Inc.") + end, ["BSD-3-Clause"]), (binary + "3. " + name("the University") + end, ["BSD-3-Clause"]),
+        (binary + advert + "4. " + name("the University") + end, ["BSD-4-Clause"]),
+    ]
+    texts = spark.createDataFrame([(k, f"Some words before. {text} And after.") for k, (text, _) in enumerate(cases)], "k int, text string")
+    assert [r["l"] for r in with_licenses(texts, "l").orderBy("k").collect()] == [want for _, want in cases]
+
+
 def test_classifier_on_held_out_documents(spark):
     draw = random.Random(5)
     rows = []
