@@ -2,8 +2,8 @@
 
 A page is cut into text blocks, each named by its root-to-leaf path of tags.  Text length and punctuation are
 averaged per path, smoothed over neighbouring blocks in page order, multiplied, and compared with a share of the
-page's best value.  Paths above it are content; the smallest element that holds them is the article, whose
-headings, captions and short lines belong to it too.
+page's best value.  Paths above it are content; the smallest element that holds them all is the article, whose
+headings, captions and short lines belong to it too, as do those right before and after it.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ BOILERPLATE_WORDS = frozenset(
     "sharing sidebar widget widgets menu navbar nav navigation breadcrumb breadcrumbs pagination pager comment comments "
     "disqus respond replies reply related recommended footer masthead toolbar search".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？…]")
 
 Block = tuple[str, tuple[str, ...], tuple[int, ...], int, float]
@@ -159,11 +160,12 @@ def path_scores(blocks: list[Block], spread: tuple[float, ...] = (0.25, 0.5, 0.2
     return fused
 
 
-def main_text(page: str | None, threshold: float = 0.1, share: float = 0.9) -> str:
+def main_text(page: str | None, threshold: float = 0.1) -> str:
     """The article's blocks in page order, two newlines between them; an empty string if there is none.
 
     The article is each article or main element with a content path; on pages that mark none, it is the smallest
-    element with at least ``share`` of the content.  Link lists on paths under the threshold are left out.
+    element with all content, and the text around it up to the next link that is no heading above it.  Link lists on
+    paths under the threshold are left out.
     """
     blocks = text_blocks(page or "")
     if any(b[3] for b in blocks):
@@ -172,18 +174,20 @@ def main_text(page: str | None, threshold: float = 0.1, share: float = 0.9) -> s
         return ""
     scores = path_scores(blocks)
     least = threshold * max(scores.values())
-    held: dict[int, int] = defaultdict(int)
-    for text, path, around, article, _ in blocks:
-        if scores[path] >= least:
-            for element in (article,) if article else {0, *around[:-1]}:
-                held[element] += len(text)
+    content = [b for b in blocks if scores[b[1]] >= least]
     if blocks[0][3]:
-        chosen = set(held)
+        chosen = {b[3] for b in content}
+        blocks = [b for b in blocks if b[3] in chosen]
     else:
-        total = held[0]
-        chosen = {max(e for e, n in held.items() if n >= share * total)}
-    return "\n\n".join(b[0] for b in blocks
-                       if (0 in chosen or chosen & {b[3], *b[2]}) and (scores[b[1]] >= least or b[4] < 0.8))
+        element = max(set.intersection(*({0, *b[2][:-1]} for b in content)))
+        held = [k for k, b in enumerate(blocks) if element in (0, *b[2])]
+        first, last = held[0], held[-1]
+        while first and (blocks[first - 1][4] < 0.8 or HEADINGS & {*blocks[first - 1][1]}):
+            first -= 1
+        while last + 1 < len(blocks) and blocks[last + 1][4] < 0.8:
+            last += 1
+        blocks = blocks[first:last + 1]
+    return "\n\n".join(b[0] for b in blocks if scores[b[1]] >= least or b[4] < 0.8)
 
 
 def extract_main_text(page: Column, threshold: float = 0.1) -> Column:

@@ -151,6 +151,16 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<nav>only</nav>") == ""
 
 
+def test_main_text_of_pages_without_article_element():
+    body = [f"Paragraph {k} is long, has commas, and ends with a stop. " * 6 for k in range(12)]
+    inner = "".join(f"<p>{p}</p>" for p in body)
+    links = "<div><a href=/a>Home</a></div><div><a href=/b>World</a></div>"
+    want = "\n\n".join(["Title", "Lead", *(p.strip() for p in body), "The end"])
+    for title in ("Title",):
+        page = f"<body>{links}<div><h1>{title}</h1><p>Lead</p><div>{inner}</div><p>The end</p></div>{links}</body>"
+        assert main_text(page) == want
+
+
 def test_licenses(spark):
     texts = ["Intro words here.\nReleased under the MIT License.", "licensed under the GNU General Public License, version 3.", None, "", "under the license"]
     got = with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "l").orderBy("doc_id").collect()
