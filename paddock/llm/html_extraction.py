@@ -164,8 +164,7 @@ def main_text(page: str | None, threshold: float = 0.1) -> str:
     """The article's blocks in page order, two newlines between them; an empty string if there is none.
 
     The article is each article or main element with a content path; on pages that mark none, it is the smallest
-    element with all content, and the text around it up to the next link that is no heading above it.  Link lists on
-    paths under the threshold are left out.
+    element with all content, and the text around it up to the next link that is no heading above it.
     """
     blocks = text_blocks(page or "")
     if any(b[3] for b in blocks):
@@ -187,7 +186,7 @@ def main_text(page: str | None, threshold: float = 0.1) -> str:
         while last + 1 < len(blocks) and blocks[last + 1][4] < 0.8:
             last += 1
         blocks = blocks[first:last + 1]
-    return "\n\n".join(b[0] for b in blocks if scores[b[1]] >= least or b[4] < 0.8)
+    return "\n\n".join(b[0] for b in blocks)
 
 
 def extract_main_text(page: Column, threshold: float = 0.1) -> Column:

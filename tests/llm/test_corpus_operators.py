@@ -156,11 +156,19 @@ def test_main_text_of_pages_without_article_element():
     inner = "".join(f"<p>{p}</p>" for p in body)
     links = "<div><a href=/a>Home</a></div><div><a href=/b>World</a></div>"
     want = "\n\n".join(["Title", "Lead", *(p.strip() for p in body), "The end"])
-    for title in ("Title",):
+    for title in ("Title", "<a href=/t>Title</a>"):
         page = f"<body>{links}<div><h1>{title}</h1><p>Lead</p><div>{inner}</div><p>The end</p></div>{links}</body>"
         assert main_text(page) == want
 
 
+def test_main_text_keeps_links_of_the_article():
+    body = "This paragraph is long, has commas, and ends with a stop. " * 9
+    page = (f"<article><h2><a href=/h>Linked headline</a></h2><div>By A. Writer</div><p>{body}</p><p>{body}</p><p>{body}</p><h3>Sources</h3>"
+            "<ul><li><a href=/1>First source</a><li><a href=/2>Second source</a><li><a href=/3>Third source</a></ul></article>")
+    assert main_text(page).split("\n\n") == [
+        "Linked headline", "By A. Writer", *[body.strip()] * 3, "Sources", "First source", "Second source", "Third source"]
+
+
 def test_licenses(spark):
     texts = ["Intro words here.\nReleased under the MIT License.", "licensed under the GNU General Public License, version 3.", None, "", "under the license"]
     got = with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "l").orderBy("doc_id").collect()
