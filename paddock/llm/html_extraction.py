@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)\b(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+(?<=/)>"  # empty elements
     r"|<(script|style|noscript|template|title|textarea|iframe|svg|math|object|canvas)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>"
     r"|<[/!?a-z][^>]*+(?:>|\Z)", re.S | re.I)

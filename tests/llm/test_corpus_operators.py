@@ -169,6 +169,11 @@ def test_main_text_keeps_links_of_the_article():
         "Linked headline", "By A. Writer", *[body.strip()] * 3, "Sources", "First source", "Second source", "Third source"]
 
 
+def test_main_text_goes_on_after_empty_drawings():
+    page = "<article><p>One, <svg class='a>b' viewBox=\"0 0 1 1\" />two.</p><math/><p>Three.</p><svg><text>no</text></svg><p>Four.</p></article>"
+    assert main_text(page) == "One, two.\n\nThree.\n\nFour."
+
+
 def test_licenses(spark):
     texts = ["Intro words here.\nReleased under the MIT License.", "licensed under the GNU General Public License, version 3.", None, "", "under the license"]
     got = with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "l").orderBy("doc_id").collect()
