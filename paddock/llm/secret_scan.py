@@ -115,6 +115,12 @@ class Rule:
         return re.compile(self.pattern, re.ASCII)
 
 
+#: Up to the END line, unless another BEGIN line comes first.  Without an END line: PEM headers and base64, in which line
+#: ends may be escaped, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]|-(?!----BEGIN |----END [A-Z ]*PRIVATE KEY-----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[nr])*+[A-Za-z]{1,20}-[A-Za-z-]{1,20}:[^\\\r\n]*+)*+(?:[A-Za-z0-9+/=\s]|\\+[nrtu/])*+)")
 BASE_RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 12, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
@@ -127,7 +133,7 @@ RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", PRIVATE_KEY),
 )
 
 

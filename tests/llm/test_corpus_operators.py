@@ -117,6 +117,20 @@ def test_secrets(spark):
     assert set(trigram_query("abcd?")[0]) == {frozenset(["abc"]), frozenset(["abc", "bcd"])}
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # made-up keys
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIEabcd+/" * 6, "Zz09" * 9 + "=="]
+    head = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C", ""]
+    cases = [
+        ("\n".join([begin, *body, end]), ""), ("\\n".join([begin, *body, end]), "\\n\"}"), ("\n".join([begin, *head, *body, end]), ", more"),
+        ("\" +\n\"".join([begin, *body, end]), "\";"), ("\\n".join([begin, *body]), "\"}"), ("\\r\\n".join([begin, *head, *body]), "\"}"),
+        ("\n".join([begin, *head, *body]), ", more"), (begin + "\n" + body[0], ". Not a key. -----BEGIN CERTIFICATE-----"),
+    ]
+    texts = spark.createDataFrame([(k, f"key: {key}{rest}") for k, (key, rest) in enumerate(cases)], "k int, text string")
+    out = texts.select("k", redact(F.col("text"), find_secrets(F.col("text"))).alias("clean")).orderBy("k").collect()
+    assert [r["clean"] for r in out] == [f"key: [private_key]{rest}" for _, rest in cases]
+
+
 def test_pieces_equal_the_library():
     sentencepiece = pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:
