@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from paddock.llm.chat_windows import chat_windows, conversation_digests
 from paddock.llm.decontamination import is_contaminated, n_hit, with_contamination
 from paddock.llm.html_extraction import extract_main_text
+from paddock.llm.lexical_search import rank_documents
 from paddock.llm.license_scan import with_licenses
+from paddock.llm.phrases import mine_phrases
 from paddock.llm.pieces import decode_pieces, encode_pieces
 from paddock.llm.quality_rules import base_failed, learn_rules, with_text_counts
 from paddock.llm.repeated_passages import without_repeats
 from paddock.llm.secret_scan import BASE_RULES, find_secrets
 from paddock.llm.simhash import near_duplicates
 from paddock.llm.site_quality import classify
+from paddock.llm.toxicity import with_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,3 +107,18 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", *map(count, base),
                        F.sha2(_spans(F.filter(found, lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
                        _spans(found).alias("spans"))
+
+
+def search_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that answer best to the words of each benchmark item."""
+    return rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def mine_corpus_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, root, "documents"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    return with_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))

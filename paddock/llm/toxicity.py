@@ -28,9 +28,9 @@ STEM = 4
 SECOND, SKIPPED, STEMMED = (np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 #: Words whose hashes a worker keeps.
 MOST_WORDS = 200_000
-#: Learning rate, its smoothing, and the L1 and L2 penalties.  L1 exceeds the number of passes, so a feature of one text
-#: never gets a weight.
-ALPHA, BETA, L1, L2 = 2.0, 1.0, 3.0, 0.0
+#: Learning rate, its smoothing, and the L1 and L2 penalties.  A text adds at most one to a feature in each pass, so with
+#: this L1 no feature of fewer than four texts gets a weight.
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 6.0, 0.0
 PASSES = 2
 
 
@@ -89,8 +89,8 @@ def train(texts: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(places, w[places].astype(np.float32), base)
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", order: str = "doc_id") -> ToxicityModel:
-    """A model of labelled texts (toxic: 1 or 0; null isn't a label), read in the order of a hash of ``order``.
+def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+    """A model of labelled texts (toxic: 1 or 0; null isn't a label), read in the order of a hash of the text.
 
     One task learns from all rows, so their number must be bounded.  Without rows every text gets a tenth."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +102,8 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
         yield pa.RecordBatch.from_arrays([pa.array([found.places.astype(np.int32).tobytes()]), pa.array([found.weights.tobytes()]),
                                           pa.array([found.base])], ["places", "weights", "base"])
 
-    rows = (labelled.where(F.col(toxic).isNotNull()).select(F.col(text).cast("string"), F.col(toxic) == 1, F.xxhash64(order, text).alias("order"))
-            .repartition(1).sortWithinPartitions("order").drop("order"))
+    rows = (labelled.where(F.col(toxic).isNotNull()).select(F.col(text).cast("string"), (F.col(toxic) == 1).alias("toxic"), F.xxhash64(text).alias("order"))
+            .repartition(1).sortWithinPartitions("order", "toxic").drop("order"))
     row = rows.mapInArrow(fit, "places binary, weights binary, base double").first()
     if not row:
         return train([], np.zeros(0, bool))
@@ -133,6 +133,6 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     known = labels.where(~held_out & F.col("toxic").isNotNull()).select(F.col(key), F.col("toxic"))
     part = min(1.0, fit_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(part * 1_000_000))
-    model = learn_toxicity(docs.select(key, text).join(F.broadcast(chosen), key), text, order=key)
+    model = learn_toxicity(docs.select(key, text).join(F.broadcast(chosen), key), text)
     scored = docs.select(F.col(key), held_out.alias("held_out"), toxicity(F.col(text), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
