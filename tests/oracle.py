@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 import decimal
+import glob
 import math
 import os
 
 import duckdb
 
-RAW_TABLES = ("meetings", "sessions", "rosters", "session_results", "laps", "stints", "pit_stops",
-              "race_control", "weather_samples", "overtakes", "car_samples", "location_samples")
-
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
-        p = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for p in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        con.execute(f"CREATE VIEW {os.path.basename(p).removesuffix('.parquet')} AS SELECT * FROM read_parquet('{p}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
