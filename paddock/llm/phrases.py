@@ -29,6 +29,8 @@ END = b"\xff"
 PIECE_BYTES = bytes.maketrans(ENDS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(ENDS) + b" abcdefghijklmnopqrstuvwxyz")
 #: Bytes of text whose runs are added up together in a task.
 BLOCK = 1 << 23
+#: Texts in which busy nodes are looked for.
+SAMPLE = 5000
 #: Number of words of a language, counted beside its runs under this name.
 ALL = ""
 
@@ -140,17 +142,35 @@ def _after(run: Column, words: Column) -> Column:
     return F.substring(run, F.length(_first(run, words)) + 2, F.length(run))
 
 
+def _busy_nodes(docs: DataFrame, longest: int) -> list[str]:
+    """Nodes (after their language) that over a thousandth of the runs leave, in some SAMPLE texts; so at most a thousand."""
+    part = min(1.0, SAMPLE / max(1, docs.count()))
+    leaving = (_runs(docs.sample(part, seed=1), longest).where(_n_words(F.col("run")) == longest)
+               .groupBy(F.concat("lang", F.lit(" "), _first(F.col("run"), longest - 1)).alias("node")).agg(F.sum("n").alias("n")).checkpoint())
+    total = leaving.agg(F.sum("n")).first()[0] or 0
+    return [r["node"] for r in leaving.where(F.col("n") * 1000 > total).select("node").collect()]
+
+
 def run_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, run, size, n): how often each run of up to ``longest`` words stands in texts (lang, text), if ``least`` times.
 
-    The row with size 0 has the number of all words."""
-    runs = _runs(docs, longest).repartition("lang", "run").groupBy("lang", "run").agg(F.sum("n").alias("n")).withColumn("size", _n_words(F.col("run")))
+    The row with size 0 has the number of all words.  All edges that leave a node go to one task, which adds up the edges
+    and the node, so that rare ones are never shuffled again.  The edges of busy nodes are spread over all tasks."""
+    busy = F.concat("lang", F.lit(" "), _first(F.col("run"), longest - 1)).isin(_busy_nodes(docs, longest))
+    home = F.when(busy, F.xxhash64("lang", "run")).otherwise(F.xxhash64("lang", _first(F.col("run"), longest - 1)))
+    runs = (_runs(docs, longest).withColumn("home", home).repartition("home").groupBy("home", "lang", "run").agg(F.sum("n").alias("n"))
+            .withColumn("size", _n_words(F.col("run"))))
+    keys = ["lang", "run", "size"]
     for size in range(longest, 1, -1):
-        # What flows out of a node makes up its count; a run that is often enough stays beside it.
+        # What flows out of a node makes up its count; a run that is often enough, or is counted in parts, stays beside it.
         node = F.struct(_first(F.col("run"), size - 1).alias("run"), F.lit(size - 1).alias("size"))
         own = F.struct("run", "size")
-        to = F.when(F.col("size") != size, F.array(own)).when(F.col("n") >= least, F.array(own, node)).otherwise(F.array(node))
-        runs = runs.select("lang", F.inline(to), "n").groupBy("lang", "run", "size").agg(F.sum("n").alias("n"))
+        stays = (F.col("n") >= least) if size == longest else (F.col("n") >= least) | busy
+        to = F.when(F.col("size") != size, F.array(own)).when(stays, F.array(own, node)).otherwise(F.array(node))
+        home = ["home"] if size == longest else []
+        runs = runs.select(*home, "lang", F.inline(to), "n").groupBy(*home, *keys).agg(F.sum("n").alias("n"))
+    if longest == 2:
+        runs = runs.groupBy(*keys).agg(F.sum("n").alias("n"))
     return runs.where((F.col("n") >= least) | (F.col("size") == 0))
 
 

@@ -56,6 +56,9 @@ def test_phrases(spark, monkeypatch, block):
     found = mine_phrases(spark.createDataFrame(docs, DOCS).repartition(5))
     assert expected and sorted(map(tuple, found.select(columns).collect())) == expected
     assert mine_phrases(spark.createDataFrame(docs[:0], DOCS)).count() == 0
+    pairs = mine_phrases(spark.createDataFrame(docs, DOCS), longest=2).select("lang", "phrase", "a", "l", "r", "n", "score").collect()
+    counts = {(r[0], r[2]): (r[2], *r[3:]) for r in expected if r[2].count(" ") == 1}
+    assert all(counts.get((r[0], r[1]), tuple(r[1:])) == tuple(r[1:]) for r in pairs) and len(pairs) > len(counts)
 
 
 def test_paths_tell_repeated_text_from_phrases(spark):
