@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 NEVER = float("inf")
-CHUNK_CHARS = 4 << 20
-#: Words that a worker remembers, about 200 bytes each.
-MOST_WORDS = 150_000
+CHUNK_CHARS = 1 << 20
+#: Memory in bytes for the words that a worker remembers, each of which takes WORD_BYTES besides its letters and ids.
+KNOWN_BYTES = 24 << 20
+WORD_BYTES = 200
 
 
 class PieceModel:
@@ -64,6 +65,7 @@ class PieceModel:
         self.tails = {p[k:]: 0 for p in whole for k in range(len(p))} | whole
         self.code = [np.int32(k).tobytes() for k in range(len(proto.pieces))]
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.follow: dict[int, bool] = {}
 
     def _edges(self, piece: str) -> None:
@@ -99,17 +101,17 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Piece ids of each of the sorted marked words, as bytes of int32.
 
-        ``best[k]`` is the last piece of the first k letters (0: a letter without one) and ``codes[k]`` all their
-        ids; both are kept while the next words begin alike."""
-        best, codes, before = [0], [b""], ""
-        tails, follow, may_follow, code = self.tails, self.follow, self.may_follow, self.code
+        ``best[k]`` is the last piece of the first k letters (0: a letter without one) and ``back[k]`` where it starts;
+        both are kept while the next words begin alike."""
+        best, back, before = [0], [0], ""
+        tails, follow, may_follow = self.tails, self.follow, self.may_follow
         for word in words:
             same = 0
             for x, y in zip(before, word):
                 if x != y:
                     break
                 same += 1
-            del best[same + 1:], codes[same + 1:]
+            del best[same + 1:], back[same + 1:]
             for end in range(same + 1, len(word) + 1):
                 start = end - 1
                 pieces, starts, tail = [], [], word[start]
@@ -127,36 +129,51 @@ class PieceModel:
                     fits = follow.get(pair)
                     if may_follow(pair) if fits is None else fits:
                         best.append(piece)
-                        codes.append(codes[start] + code[piece])
+                        back.append(start)
                         break
                 else:
                     best.append(0)
-                    codes.append(codes[-1] + self._letter(word[end - 1]))
-            yield codes[-1]
+                    back.append(end - 1)
+            yield self._read_back(word, best, back)
             before = word
 
+    def _read_back(self, word: str, best: list[int], back: list[int]) -> bytes:
+        """The ids on the way from the end of a word to its start, in order."""
+        end, found = len(word), []
+        while end:
+            start = back[end]
+            found.append(self.code[best[end]] if best[end] else self._letter(word[start]))
+            end = start
+        return b"".join(reversed(found))
+
     def _letter(self, letter: str) -> bytes:
         """A letter without a piece, in bytes."""
         return np.array([self.bytes[b] for b in letter.encode()], np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text.  The mark itself, which decoding would turn into a space, is written in bytes.
-        Words stay known for the next call, up to MOST_WORDS."""
+        Words stay known for the next call, as far as KNOWN_BYTES go."""
         split = [t.split(" ") if t else [] for t in texts]
         known = self.known
-        if len(known) > MOST_WORDS:
-            known.clear()
+        if self.known_bytes > KNOWN_BYTES:
+            self.forget()
         new = sorted({w for words in split for w in words if w not in known})
         known.update(zip(new, self.encode_words([MARK + w for w in new])))
         for w in new:
             if MARK in w:
                 known[w] = self._with_marks(w)
+            self.known_bytes += WORD_BYTES + len(w) + len(known[w])
         out = []
         for words in split:
             ids = np.frombuffer(b"".join([known[w] for w in words]), np.int32)
             out.append(self._join_spaces(ids) if len(ids) > 1 else ids)
         return out
 
+    def forget(self) -> None:
+        """Frees all words and pairs remembered."""
+        self.known, self.known_bytes = {}, 0
+        self.follow.clear()
+
     def _with_marks(self, word: str) -> bytes:
         """A word that holds the mark as a letter: its parts between marks, which no piece crosses."""
         first, *more = word.split(MARK)
@@ -222,6 +239,7 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
             ids = [i for block in _blocks(texts) for i in own.encode([t or "" for t in block])]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
+        own.forget()
 
     return encode(text.cast("string"))
 
