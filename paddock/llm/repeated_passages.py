@@ -8,6 +8,8 @@ windows with one anchor form a unit of text.
 * An anchor that occurs once has no repeats.  One whose units are all equal has nothing but repeats.
 * Where the units around an anchor differ, as at the edges of a shared passage, the distinct ones are brought
   together and their suffixes sorted: equal windows are then neighbours.
+* A group too large for that is halved by where the anchor lies in a window, and parted by the bytes that all windows
+  of a half have.  Equal windows stay together.
 
 The sorting is the linear construction by groups: suffixes are grouped by their longest Lyndon prefix, in descending
 order and with pointers to the previous smaller suffix; the groups then give the order in one ascending pass.
@@ -17,7 +19,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from functools import reduce
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ from paddock.plans.storage import ensure_checkpoint_dir, shared_dir, write_small
 ANCHOR = 64
 PLACE_BITS = 22
 BLOCK = 1 << 20  # bytes looked at together
-MANY_UNITS = 1000  # distinct units around one anchor, beyond which their windows are counted by Spark
+MANY_UNITS = 1000  # distinct units sorted together; larger groups are parted first
 SORT_BYTES = 1 << 18  # units sorted together, so that small groups share one call
 MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB]
 UNIT = "k1 bigint, k2 bigint, start bigint, n int, lead int, anchor bigint, rest bigint"
@@ -195,23 +198,23 @@ def text_units(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("k1", "k2", "text").where(F.length("text") >= length).mapInArrow(cut, UNIT)
 
 
-def compare_units(rows: list[tuple[int, int, bool, int, bytes]], length: int) -> Iterator[tuple[int, int, int, int]]:
-    """Runs of repeated windows (anchor, rest, at, n) in units (anchor, rest, single, lead, unit), sorted by anchor."""
+def compare_units(rows: list[tuple[int, int, int, int, bool, int, bytes]], length: int) -> Iterator[tuple[int, int, int, int]]:
+    """Runs of repeated windows (anchor, rest, at, n) in units (group, anchor, rest, first, single, lead, unit), sorted by group."""
     stretches: dict[bytes, list[tuple[int, int]]] = {}
     for _, group in groupby(range(len(rows)), lambda k: rows[k][0]):
         numbers = list(group)
-        for k, at, stretch in _comparable([(rows[k][4], rows[k][3]) for k in numbers], length):
+        for k, at, stretch in _comparable([(rows[k][6], rows[k][5]) for k in numbers], length):
             stretches.setdefault(stretch, []).append((numbers[k], at))
     found = repeated_starts(list(stretches), length, [len(places) > 1 for places in stretches.values()]) if stretches else []
     for starts, places in zip(found, stretches.values()):
         starts.sort()
         firsts = [i for i, s in enumerate(starts) if not i or s != starts[i - 1] + 1]
         for i, j in pairwise([*firsts, len(starts)]):
-            yield from ((*rows[k][:2], at + starts[i], j - i) for k, at in places if rows[k][2])
+            yield from ((*rows[k][1:3], rows[k][3] + at + starts[i], j - i) for k, at in places if rows[k][4])
 
 
-def _repeats_in_units(units: DataFrame, length: int) -> DataFrame:
-    """Runs of repeated windows (anchor, rest, runs) of those distinct units (anchor, rest, single, lead, unit) that are single."""
+def _compared(units: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated windows (anchor, rest, at, n) in the units of each group."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -225,20 +228,49 @@ def _repeats_in_units(units: DataFrame, length: int) -> DataFrame:
                     yield found()
                     held, size = [], 0
                 held.append(row)
-                size += len(row[4])
+                size += len(row[6])
         if held:
             yield found()
 
-    many = units.groupBy("anchor").count().where(F.col("count") > MANY_UNITS).select("anchor")
-    few = (units.join(many, "anchor", "left_anti").select("anchor", "rest", "single", "lead", "unit").repartition("anchor")
-           .sortWithinPartitions("anchor").mapInArrow(compare, "anchor bigint, rest bigint, at bigint, n bigint"))
-    windows = (units.join(many, "anchor", "left_semi")
-               .select("anchor", "rest", "single", "unit", F.explode(F.sequence(F.lit(0), F.length("unit") - length)).alias("at"))
-               .select("anchor", "rest", "single", F.col("at").cast("bigint").alias("at"),
-                       F.unhex(F.md5(F.substring("unit", F.col("at") + 1, F.lit(length)))).alias("window")))
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
-    counted = windows.where("single").join(twice, "window", "left_semi").select("anchor", "rest", "at", F.lit(1).cast("bigint").alias("n"))
-    return few.unionByName(counted).groupBy("anchor", "rest").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    return (units.select("group", "anchor", "rest", "first", "single", "lead", "unit").repartition("group")
+            .sortWithinPartitions("group").mapInArrow(compare, "anchor bigint, rest bigint, at bigint, n bigint"))
+
+
+def _halved(units: DataFrame, length: int) -> DataFrame:
+    """Units cut in two between the windows that have ``mid`` or more bytes before the anchor and the others.
+
+    Both parts are grouped by the bytes that all their windows have, and numbered by their contents."""
+    mid, windows = F.floor((F.col("low") + F.col("high")) / 2).cast("int"), F.length("unit") - (length - 1)
+    many = F.least(F.greatest(F.col("lead") - mid + 1, F.lit(0)), windows)
+    part = [F.struct(mid.alias("l"), F.col("high").alias("h"), F.lit(0).alias("skip"), many.alias("n")),
+            F.struct(F.col("low").alias("l"), mid.alias("h"), many.alias("skip"), (windows - many).alias("n"))]
+    cut = (units.select("group", "anchor", "rest", "first", "single", "lead", "unit", F.inline(F.array(*part))).where("n > 0")
+           .select("group", "anchor", "rest", (F.col("first") + F.col("skip")).alias("first"), "single", F.col("l").alias("low"), F.col("h").alias("high"),
+                   (F.col("lead") - F.col("skip")).alias("lead"), F.substring("unit", F.col("skip") + 1, F.col("n") + (length - 1)).alias("unit"), "n"))
+    common = F.substring("unit", F.col("lead") - F.col("low") + 1, F.col("low") - F.col("high") + (length + 1))
+    return cut.withColumn("group", F.xxhash64("group", "low", "high", common)).withColumn("content", F.xxhash64("unit"))
+
+
+def _repeats_in_units(units: DataFrame, length: int, folder: str) -> DataFrame:
+    """Runs of repeated windows (anchor, rest, runs) of those distinct units (anchor, rest, single, lead, unit) that are single."""
+    units = units.select(F.col("anchor").alias("group"), "anchor", "rest", F.lit(0).alias("first"), "single", "lead", "unit",
+                         F.lit(0).alias("low"), F.lit(length - ANCHOR + 1).alias("high"))
+    found = []
+    for level in count():
+        many = write_small(units.groupBy("group").count().where(F.col("count") > MANY_UNITS).select("group"), folder, f"many{level}")
+        if many.isEmpty():
+            break
+        found.append(_compared(units.join(many, "group", "left_anti"), length))
+        parts = _halved(units.join(many, "group", "left_semi"), length).checkpoint()
+        # Equal parts hold nothing but repeats; one of them goes on, for others to be compared with.
+        alike = parts.groupBy("group", "content").agg(
+            F.count("*").alias("times"), F.min(F.struct("single", "anchor", "rest", "first", "low", "high", "lead", "unit")).alias("s"))
+        copied = write_small(alike.where("times > 1").select("group", "content"), folder, f"copied{level}")
+        found.append(parts.where("single").join(copied, ["group", "content"]).select(
+            "anchor", "rest", F.col("first").cast("bigint").alias("at"), F.col("n").cast("bigint").alias("n")))
+        units = alike.select("group", "s.*", "times").withColumn("single", F.expr("single and times = 1")).drop("times").checkpoint()
+    found.append(_compared(units, length))
+    return reduce(DataFrame.unionByName, found).groupBy("anchor", "rest").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
@@ -277,7 +309,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     anchors = (units.groupBy("anchor").agg(F.count("*").alias("times"), F.min("rest").alias("a"), F.max("rest").alias("b"))
                .where("times > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")))
     # Written and read again, so that the join can split an anchor that very many units have.
-    anchors = write_small(anchors, f"{shared_dir(docs.sparkSession)}/repeats-{uuid.uuid4().hex}", "anchors")
+    folder = f"{shared_dir(docs.sparkSession)}/repeats-{uuid.uuid4().hex}"
+    anchors = write_small(anchors, folder, "anchors")
     marks = units.join(anchors, "anchor").checkpoint()
 
     mixed = marks.where("mixed")
@@ -290,7 +323,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                 .checkpoint())
     copied = distinct.where("times > 1").select("anchor", "rest", F.array(F.struct(
         F.lit(0).cast("bigint").alias("at"), F.col("s.n").cast("bigint").alias("n"))).alias("runs"))
-    runs = _repeats_in_units(contents, length).unionByName(copied)
+    runs = _repeats_in_units(contents, length, folder).unionByName(copied)
 
     def covered(start: Column, n: Column) -> Column:
         return F.struct(start.alias("start"), (start + n + (length - 1)).alias("end"))

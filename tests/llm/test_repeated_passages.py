@@ -59,5 +59,13 @@ def test_anchors_with_many_units_and_cut_texts(spark, monkeypatch):
     check(spark, made_up_texts())
 
 
+def test_one_passage_among_thousands_of_texts(spark):
+    """A made-up notice with something else around and inside it in each text."""
+    pick = random.Random(8)
+    passage = "".join(pick.choices("abcdefgh ", k=330))
+    texts = [f"{k * 7919 % 3001:04}" * pick.randint(0, 9) + passage[:300 - k % 3 * 40] + f"<{k % 1500}>" + passage[300 - k % 5:] for k in range(3000)]
+    check(spark, texts)
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
