@@ -141,6 +141,8 @@ def test_pieces_equal_the_library():
     coded = own.encode(texts)
     assert [list(c) for c in coded] == library.encode(texts)
     assert [own.decode(c) for c in coded] == texts
+    long = "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(200_000)) + "thein" * 9  # one word, without spaces
+    assert own.decode(own.encode([long])[0]) == long and own.encode([long[-50:]])[0].tolist() == library.encode(long[-50:])
     mark = "a▁b ▁ c"  # the library turns the mark into a space; here it comes back
     assert own.decode(own.encode([mark])[0]) == mark
 
@@ -188,6 +190,27 @@ def test_main_text_goes_on_after_empty_drawings():
     assert main_text(page) == "One, two.\n\nThree.\n\nFour."
 
 
+BODY = "".join(f"<p>Paragraph {k} is long, has commas, and ends with a stop. It says a little more.</p>" for k in range(9))
+STORY = ["Title", *(f"Paragraph {k} is long, has commas, and ends with a stop. It says a little more." for k in range(9))]
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><svg-icon name=x></svg-icon><title-bar></title-bar>{}</article>",
+    "<article class='post category-social tag-search'><h1>Title</h1>{}</article>",
+    "<div class='layout sidebar-right'><article><h1>Title</h1>{}</article><div class=sidebar>Most read, today.</div></div>",
+    "<div class='layout sidebar'><div><h1>Title</h1>{}</div><div class='sidebar-right'>Most read, today.</div></div>",
+    "<article><h1>Title</h1><section class=share-price>{}</section></article>",
+    "<article class=share><h1>Title</h1>{}</article>",
+    "<form id=aspnetForm><input type=hidden><label>Find</label><nav>Home</nav><article><h1>Title</h1>{}</article><button>Go</button></form>",
+    "<main><article><h1>Title</h1>{}</article><article class=card><h3><a href=/2>Another story</a></h3><p>It is short, but real.</p></article></main>",
+    "<article><h1>Title</h1>{}</article><div><article><h3><a href=/2>Another story</a></h3><p>It is short, but real.</p></article></div>",
+    "<article><h1>Title</h1>{}</article><div class=comments-area><article class=comment-body><h1>Me</h1><p>" + "Long comment, really. " * 99 + "</article></div>",
+    "<div class=cookie-notice>We, too, use cookies.</div><main><h1>Title</h1>{}</main><div id=ad-slot-3>Buy now, really.</div>",
+])
+def test_main_text_of_common_layouts(page):
+    assert main_text(f"<html><body>{page.format(BODY)}<footer>(c)</footer></body></html>").split("\n\n") == STORY
+
+
 def test_licenses(spark):
     texts = ["Intro words here.\nReleased under the MIT License.", "licensed under the GNU General Public License, version 3.", None, "", "under the license"]
     got = with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "l").orderBy("doc_id").collect()
