@@ -22,7 +22,7 @@ MARK = "▁"
 NEVER = float("inf")
 CHUNK_CHARS = 1 << 20
 #: Memory in bytes for the words that a worker remembers, each of which takes WORD_BYTES besides its letters and ids.
-KNOWN_BYTES = 24 << 20
+KNOWN_BYTES = 40 << 20
 WORD_BYTES = 200
 
 
@@ -102,9 +102,9 @@ class PieceModel:
         """Piece ids of each of the sorted marked words, as bytes of int32.
 
         ``best[k]`` is the last piece of the first k letters (0: a letter without one) and ``back[k]`` where it starts;
-        both are kept while the next words begin alike."""
+        both are kept while the next words begin alike.  The ids are read from the end of each word back to its start."""
         best, back, before = [0], [0], ""
-        tails, follow, may_follow = self.tails, self.follow, self.may_follow
+        tails, follow, may_follow, code, letter = self.tails, self.follow, self.may_follow, self.code, self._letter
         for word in words:
             same = 0
             for x, y in zip(before, word):
@@ -134,18 +134,15 @@ class PieceModel:
                 else:
                     best.append(0)
                     back.append(end - 1)
-            yield self._read_back(word, best, back)
+            end, found = len(word), []
+            while end:
+                start = back[end]
+                found.append(code[best[end]] if best[end] else letter(word[start]))
+                end = start
+            found.reverse()
+            yield b"".join(found)
             before = word
 
-    def _read_back(self, word: str, best: list[int], back: list[int]) -> bytes:
-        """The ids on the way from the end of a word to its start, in order."""
-        end, found = len(word), []
-        while end:
-            start = back[end]
-            found.append(self.code[best[end]] if best[end] else self._letter(word[start]))
-            end = start
-        return b"".join(reversed(found))
-
     def _letter(self, letter: str) -> bytes:
         """A letter without a piece, in bytes."""
         return np.array([self.bytes[b] for b in letter.encode()], np.int32).tobytes()
@@ -170,9 +167,8 @@ class PieceModel:
         return out
 
     def forget(self) -> None:
-        """Frees all words and pairs remembered."""
+        """Frees the words remembered."""
         self.known, self.known_bytes = {}, 0
-        self.follow.clear()
 
     def _with_marks(self, word: str) -> bytes:
         """A word that holds the mark as a letter: its parts between marks, which no piece crosses."""
