@@ -84,11 +84,9 @@ def dim_circuit(meetings: DataFrame, street_names: Iterable[str] | None = None)
                      "circuit_type", F.coalesce(F.col("_street"), F.lit(False)).alias("is_street")))
 
 
-def unmatched_street_names(meetings: DataFrame, street_names: Iterable[str] | None = None) -> DataFrame:
-    """Street-list entries that match no circuit short name (a side report of ``dim_circuit``)."""
-    names = _street_frame(meetings, street_names)
-    known = meetings.select("circuit_short_name").distinct()
-    return names.join(known, "circuit_short_name", "left_anti")
+def unmatched_street_names(circuits: DataFrame, meetings: DataFrame, street_names: Iterable[str] | None = None) -> DataFrame:
+    """Street-list entries that match no circuit of ``dim_circuit``."""
+    return _street_frame(meetings, street_names).join(circuits, "circuit_short_name", "left_anti")
 
 
 def _numbered(df: DataFrame, id_col: str) -> DataFrame:

@@ -9,7 +9,7 @@ under its threshold and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paddock.functions.parsing import duration_columns, gap_columns
@@ -27,15 +27,18 @@ def resolve_person(df: DataFrame, bridge: DataFrame, how: str = "inner") -> Data
     return df.join(b, ["session_key", "driver_number"], how)
 
 
-def first_line(df: DataFrame, keys: list[str], order: str = "line_no") -> DataFrame:
+def first_line(df: DataFrame, keys: list[str], order: str = "line_no", dropped: Observation | None = None) -> DataFrame:
     """Keep the row with the smallest ``order`` value per key.
 
     A grouped ``min_by`` rather than a ranking window, so the reduction is
-    partially done map-side before the shuffle.
+    partially done map-side before the shuffle.  ``dropped`` learns the number
+    of rows left out (repeated_dropped) while the result is written.
     """
     rest = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order)).alias("_r"))
-              .select(*keys, "_r.*"))
+    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order)).alias("_r"), F.count(F.lit(1)).alias("_n"))
+    if dropped is not None:
+        kept = kept.observe(dropped, F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_dropped"))
+    return kept.select(*keys, "_r.*")
 
 
 def repeated_lines(before: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,9 +56,9 @@ def resolved_results(results: DataFrame, sessions: DataFrame, bridge: DataFrame)
     return resolve_person(known_sessions(results, sessions), bridge)
 
 
-def fact_result(results: DataFrame, sessions: DataFrame, bridge: DataFrame) -> DataFrame:
+def fact_result(results: DataFrame, sessions: DataFrame, bridge: DataFrame, dropped: Observation | None = None) -> DataFrame:
     """Typed results: first line per session and person, polymorphic fields split."""
-    r = first_line(resolved_results(results, sessions, bridge), ["session_key", "driver_id"])
+    r = first_line(resolved_results(results, sessions, bridge), ["session_key", "driver_id"], dropped=dropped)
     dur = duration_columns(F.col("duration"))
     gap = gap_columns(F.col("gap_to_leader"))
     return r.select(
@@ -155,7 +158,9 @@ def fact_overtake(overtakes: DataFrame, sessions: DataFrame, bridge: DataFrame)
 
 
 def path_keyed(samples: DataFrame) -> DataFrame:
-    """Replace payload session and car with those of the landing path."""
+    """Replace payload session and car with those of the landing path, unless the reader has done so (then there is no src_file)."""
+    if "src_file" not in samples.columns:
+        return samples
     return (samples.drop("session_key", "driver_number")
                    .withColumn("session_key", path_session_key(F.col("src_file")))
                    .withColumn("driver_number", path_driver_number(F.col("src_file"))))

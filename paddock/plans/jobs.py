@@ -7,11 +7,11 @@ do so under the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import dimensions as dims
-from paddock.operators import cautions, forecast, laps, marts, quality, season, stats
+from paddock.operators import cautions, facts, forecast, laps, marts, quality, season, stats
 from paddock.plans import warehouse
 from paddock.plans.models import ModelPlan
 from paddock.plans.star import Star
@@ -31,10 +31,14 @@ def _star(spark: SparkSession, root: str) -> Star:
     return _STARS[key]
 
 
-def _written(spark, df: DataFrame, name: str) -> DataFrame:
-    """Writes a table as a fresh run in the shared folder and reads it back."""
+def _written(spark, df: DataFrame, name: str, report=None) -> DataFrame:
+    """Writes a table as a fresh run in the shared folder and reads it back.
+
+    ``report`` makes a small table from the written one, which is kept beside it as ``_report``."""
     run = new_run_dir(f"{shared_dir(spark)}/tables")
     warehouse.write_table(df, f"{run}/{name}", name)
+    if report:
+        report(spark.read.parquet(f"{run}/{name}")).write.parquet(f"{run}/_report")
     mark_complete(spark, run)
     return spark.read.parquet(f"{run}/{name}").select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema))
 
@@ -49,11 +53,9 @@ def build_dim_meeting(spark, root) -> DataFrame:
 
 
 def build_dim_circuit(spark, root, street_names=None) -> DataFrame:
-    return Star.load(spark, root, street_names).dim_circuit
-
-
-def unmatched_street_names(spark, root, street_names=None) -> DataFrame:
-    return dims.unmatched_street_names(_star(spark, root).raw["meetings"], street_names)
+    """The circuit table; its report lists the street names that match no circuit."""
+    star = Star.load(spark, root, street_names)
+    return _written(spark, star.dim_circuit, "dim_circuit", lambda circuits: dims.unmatched_street_names(circuits, star.raw["meetings"], street_names))
 
 
 def build_dim_driver(spark, root) -> DataFrame:
@@ -69,7 +71,10 @@ def build_entry_bridge(spark, root) -> DataFrame:
 
 
 def build_fact_result(spark, root) -> DataFrame:
-    return _written(spark, _star(spark, root).fact_result, "fact_result")
+    """The result table; its report counts the repeated lines dropped."""
+    star, dropped = _star(spark, root), Observation()
+    results = facts.fact_result(star.raw["session_results"], star.dim_session, star.entry_bridge, dropped)
+    return _written(spark, results, "fact_result", lambda _: spark.createDataFrame([(dropped.get["repeated_dropped"],)], "repeated_dropped bigint"))
 
 
 def build_fact_lap(spark, root) -> DataFrame:
@@ -112,6 +117,14 @@ def load_warehouse(spark, root, out_dir=None) -> DataFrame:
     return warehouse.load_warehouse(spark, root, out_dir)
 
 
+def load_landed_files(spark, root, out_dir=None) -> DataFrame:
+    return warehouse.load_landed_files(spark, root, out_dir)
+
+
+def load_race_export(spark, root, out_dir=None) -> DataFrame:
+    return warehouse.load_race_export(spark, _race(spark, root), out_dir)
+
+
 def export_csv_bundle(spark, root, out_dir=None) -> DataFrame:
     return warehouse.export_csv_bundle(spark, root, out_dir)
 

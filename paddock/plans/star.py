@@ -18,6 +18,8 @@ from paddock.operators import dimensions as dims
 from paddock.operators import facts
 from paddock.plans.storage import new_run_dir, shared_dir, write_small
 from paddock.sources.feeds import read_feed
+from paddock.sources.jsonl import scan_jsonl_gz
+from paddock.sources.schemas import SCHEMAS
 
 
 class Star:
@@ -55,6 +57,11 @@ class Star:
     def load(cls, spark: SparkSession, root: str, street_names=None) -> "Star":
         return cls(_LazyFeeds(spark, root), street_names)
 
+    @classmethod
+    def load_landed(cls, spark: SparkSession, folder: str, street_names=None) -> "Star":
+        """A star over feeds landed as gzipped JSON lines."""
+        return cls({feed: scan_jsonl_gz(spark, folder, feed, schema) for feed, schema in SCHEMAS.items()}, street_names)
+
     def prepare(self, parallelism: int = 5) -> "Star":
         """Materialise the dimensions as concurrent Spark jobs, then the bridge that reads two of them."""
         names = ("dim_session", "dim_meeting", "dim_circuit", "dim_driver", "dim_team")

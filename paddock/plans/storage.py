@@ -44,6 +44,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    fs, p, _ = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def mark_complete(spark: SparkSession, run_dir: str) -> None:
     fs, p, jvm = _fs(spark, run_dir)
     fs.create(jvm.org.apache.hadoop.fs.Path(p, COMPLETE_MARKER), False).close()

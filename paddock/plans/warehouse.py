@@ -1,15 +1,18 @@
-"""Whole-archive jobs that write tables: the warehouse load and the CSV export bundle."""
+"""Whole-archive jobs that write tables: the warehouse loads and the CSV exports."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import facts
+from paddock.operators import facts, season
 from paddock.plans.star import Star
-from paddock.plans.storage import mark_complete, new_run_dir, shared_dir
+from paddock.plans.storage import folder_bytes, mark_complete, new_run_dir, shared_dir
+from paddock.sources.csv import scan_csv, write_csv
+from paddock.sources.feeds import RAW_FEEDS, read_feed
+from paddock.sources.jsonl import land_feed
 
 # Telemetry tables are laid out by session so that a job reading one session
 # prunes all the others; within a session rows are sorted by person and time.
@@ -58,14 +61,42 @@ def load_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -
     tables.  Rerunning writes an identical new run that replaces the old one
     for readers.
     """
-    base = out_dir or f"{shared_dir(spark)}/warehouse"
-    run = new_run_dir(base)
-    star = Star.load(spark, root)
+    run = new_run_dir(out_dir or f"{shared_dir(spark)}/warehouse")
+    write_star(Star.load(spark, root), run)
+    return warehouse_manifest(spark, run)
+
+
+def write_star(star: Star, run: str) -> None:
     for name in Star.TABLES:
         write_table(star.table(name), f"{run}/{name}", name)
     repeated_line_report(star).write.mode("errorifexists").parquet(f"{run}/_load_report")
-    mark_complete(spark, run)
-    return warehouse_manifest(spark, run)
+    mark_complete(star.spark, run)
+
+
+def land_feeds(spark: SparkSession, root: str, folder: str) -> None:
+    """Lands all raw feeds as gzipped JSON lines."""
+    for feed in RAW_FEEDS:
+        land_feed(read_feed(spark, root, feed), folder, feed)
+
+
+def load_landed_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Land the raw feeds as gzipped JSON lines, then load the sixteen star tables from these files alone.
+
+    Returns (table_name, row_count, null_values), the nulls counted over all columns; fact_weather has none given, as
+    repeated samples of one instant may differ.  A malformed line fails the load before it counts as complete, and each
+    load is a fresh run that replaces the one before for readers.
+    """
+    run = new_run_dir(out_dir or f"{shared_dir(spark)}/landed")
+    land_feeds(spark, root, f"{run}/landing")
+    write_star(Star.load_landed(spark, f"{run}/landing"), run)
+
+    def counted(name: str) -> DataFrame:
+        table = spark.read.parquet(f"{run}/{name}")
+        nulls = sum((F.col(c).isNull().cast("bigint") for c in table.columns), F.lit(0))
+        total = F.lit(None) if name == "fact_weather" else F.coalesce(F.sum(nulls), F.lit(0))
+        return table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), total.cast("bigint").alias("null_values"))
+
+    return reduce(DataFrame.unionByName, map(counted, Star.TABLES))
 
 
 def warehouse_manifest(spark: SparkSession, run: str) -> DataFrame:
@@ -94,40 +125,16 @@ EXPORT_KEYS = {
 }
 
 
-def _csv_ready(df: DataFrame) -> DataFrame:
-    """Booleans as t/f, everything else as its text form."""
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if f.dataType.typeName() == "boolean":
-            c = F.when(c, F.lit("t")).when(~c, F.lit("f"))
-        out.append(c.alias(f.name))
-    return df.select(*out)
-
-
-def export_csv(df: DataFrame, path: str, order: list[str], compression: str | None = None) -> None:
-    """One ordered, headered CSV file: the sort runs in parallel, its ordered partitions are written by one task."""
-    w = _csv_ready(df).orderBy(*[F.col(c).asc_nulls_last() for c in order]).coalesce(1).write.mode("errorifexists") \
-        .option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("nullValue", "").option("emptyValue", "\"\"")
-    if compression:
-        w = w.option("compression", compression)
-    w.csv(path)
-
-
-def _size_and_rows(spark: SparkSession, path: str) -> DataFrame:
-    files = (spark.read.text(path).select(F.col("_metadata.file_path").alias("f"),
-                                          F.col("_metadata.file_size").alias("s")))
-    per_file = files.groupBy("f").agg(F.count(F.lit(1)).alias("lines"), F.first("s").alias("s"))
-    # The file carries one header line.
-    return per_file.agg(F.sum(F.col("lines") - 1).cast("bigint").alias("row_count"),
-                        F.sum("s").cast("bigint").alias("size_bytes"))
+def _digest(df: DataFrame) -> tuple:
+    """Number of rows and a sum over their contents that doesn't depend on their order."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first())
 
 
 def export_csv_bundle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write ordered CSV exports of the star tables, the enriched laps and the flat tables.
 
     Returns (export_name, row_count, size_bytes, gzipped) with a TOTAL row.
-    Each export is read back and its row count checked against its source.
+    Each export is read back and its contents are checked against its source.
     """
     from paddock.operators import laps as lap_ops
     from paddock.operators import marts
@@ -143,17 +150,35 @@ def export_csv_bundle(spark: SparkSession, root: str, out_dir: str | None = None
     rows = []
     for name, df in exports.items():
         path = f"{run}/{name}"
-        export_csv(df, path, keys[name])
-        stats = _size_and_rows(spark, path).first()
-        expected = df.count()
-        if stats["row_count"] != expected:
-            raise RuntimeError(f"export {name}: wrote {stats['row_count']} rows, source has {expected}")
-        gz = stats["size_bytes"] > GZIP_OVER_BYTES
-        if gz:
-            export_csv(df, f"{path}.gz", keys[name], compression="gzip")
-        rows.append((name, int(stats["row_count"]), int(stats["size_bytes"]), gz))
+        order = [F.col(c).asc_nulls_last() for c in keys[name]]
+        write_csv(df, path, order)
+        written = _digest(scan_csv(spark, path, df.schema))
+        if written != _digest(df):
+            raise RuntimeError(f"export {name} does not read back as its source")
+        size = folder_bytes(spark, path)
+        if size > GZIP_OVER_BYTES:
+            write_csv(df, f"{path}.gz", order, compression="gzip")
+        rows.append((name, written[0], size, size > GZIP_OVER_BYTES))
     mark_complete(spark, run)
     man = spark.createDataFrame(rows, "export_name string, row_count bigint, size_bytes bigint, gzipped boolean")
     total = man.agg(F.lit("TOTAL").alias("export_name"), F.sum("row_count").cast("bigint").alias("row_count"),
                     F.sum("size_bytes").cast("bigint").alias("size_bytes"), F.lit(False).alias("gzipped"))
     return man.unionByName(total)
+
+
+def load_race_export(spark: SparkSession, races: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the driver-by-race table to a CSV file and start an analysis from that file alone.
+
+    Types and booleans come back; empty text is null.  Of repeated (year, round, driver) the first line stays, and the
+    number dropped is written beside the result (``_load_report``).  Adds the pace gap to each race's fastest median lap.
+    """
+    run = new_run_dir(out_dir or f"{shared_dir(spark)}/race_export")
+    write_csv(races, f"{run}/race_analysis", [F.col(c).asc_nulls_last() for c in EXPORT_KEYS["race_analysis"]])
+    # One file with records over several lines is read by one task, so these ids follow the file's order.
+    lines = scan_csv(spark, f"{run}/race_analysis", races.schema, empty_text=False).withColumn("line_no", F.monotonically_increasing_id())
+    dropped = Observation()
+    kept = facts.first_line(lines, ["year", "round", "driver"], dropped=dropped).select(*races.columns)
+    season.with_pace_gap(kept).write.parquet(f"{run}/races")
+    spark.createDataFrame([("race_analysis", dropped.get["repeated_dropped"])], "table_name string, repeated_dropped bigint").write.parquet(f"{run}/_load_report")
+    mark_complete(spark, run)
+    return spark.read.parquet(f"{run}/races")

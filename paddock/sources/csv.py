@@ -1,10 +1,7 @@
-"""Headered CSV exports: reading them back with a schema and repairing text booleans.
+"""Headered CSV files that give back what was written to them.
 
-Exports write booleans as ``t`` and ``f``.  Read with ``BooleanType`` the
-CSV reader turns those into nulls, so boolean columns are read as text and
-repaired: a text column becomes boolean when its non-null values are a
-non-empty subset of ``t`` and ``f``.  The test is one aggregate over all
-columns, not one pass per column.
+Booleans are written as ``t`` and ``f`` and a null as an empty field.  Text with commas, quotes or line breaks, and
+empty text, stands in quotes, with quotes inside doubled; spaces around text stay.
 """
 
 from __future__ import annotations
@@ -14,21 +11,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 TRUE_FALSE = ("t", "f")
+FORMAT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+          "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# What the reader calls a field with nothing in it, not even quotes; must differ from all text, the empty one included.
+NOTHING = "\x00\x01"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Rows of a headered UTF-8 CSV export; an empty field is missing.
+def write_csv(df: DataFrame, path: str, order: list, compression: str = "none") -> None:
+    """Rows in the given order as one CSV file in the folder ``path``."""
+    text = [F.when(F.col(f.name), F.lit("t")).when(~F.col(f.name), F.lit("f")).alias(f.name) if isinstance(f.dataType, BooleanType) else F.col(f.name)
+            for f in df.schema.fields]
+    (df.orderBy(*order).select(*text).coalesce(1).write.mode("errorifexists").options(**FORMAT)
+     .option("nullValue", "").option("emptyValue", '""').option("compression", compression).csv(path))
 
-    With a schema, its boolean columns are read as text and repaired.
-    """
-    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("mode", "FAILFAST")
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, empty_text: bool = True) -> DataFrame:
+    """Rows of a headered UTF-8 CSV file; an empty field is null.
+
+    With a schema every column gets its type back, and a field that doesn't fit fails the job.  Without one, columns are
+    text, but for those that hold only t and f.  ``empty_text=False`` reads quoted empty text as null too."""
+    reader = spark.read.options(**FORMAT).option("multiLine", True).option("mode", "FAILFAST").option("nullValue", NOTHING)
     if schema is None:
-        return repair_booleans(reader.csv(path))
-    as_text = StructType([StructField(f.name, StringType() if isinstance(f.dataType, BooleanType) else f.dataType,
-                                      f.nullable) for f in schema.fields])
-    df = reader.schema(as_text).csv(path)
-    bools = [f.name for f in schema.fields if isinstance(f.dataType, BooleanType)]
-    return df.select(*[(F.col(c).cast("boolean") if c in bools else F.col(c)).alias(c) for c in df.columns])
+        df = repair_booleans(reader.csv(path))
+    else:
+        as_text = StructType([StructField(f.name, StringType() if isinstance(f.dataType, BooleanType) else f.dataType) for f in schema.fields])
+        df = reader.schema(as_text).csv(path)
+        df = df.select(*(F.col(f.name).cast("boolean").alias(f.name) if isinstance(f.dataType, BooleanType) else F.col(f.name) for f in schema.fields))
+    if empty_text:
+        return df
+    return df.select(*(F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields))
 
 
 def repair_booleans(df: DataFrame) -> DataFrame:

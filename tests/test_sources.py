@@ -1,26 +1,76 @@
-"""Sources and sinks: gzipped JSON-lines and CSV round trips."""
+"""Landed JSON lines and CSV files give back what was written; all odd texts here are made up for the tests."""
 
+import datetime as dt
+import glob
+import gzip
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from paddock.sources.csv import repair_booleans, scan_csv
-from paddock.sources.jsonl import scan_path_keyed, sink_jsonl_gz
-from paddock.sources.schemas import CAR_SAMPLES
+from paddock.sources.csv import repair_booleans, scan_csv, write_csv
+from paddock.sources.feeds import read_feed
+from paddock.sources.jsonl import land_feed, scan_jsonl_gz
+from paddock.sources.schemas import LAPS, SCHEMAS
 from tests.conftest import data_dir
 
+TEXTS = ["plain", " both ends ", "", None, "a,b", 'say "so"', '"', "\\", '\\"', "two\nlines", "win\r\ndows", "NA", "t", "é 中", "\ttab", "#no comment", "'", '""', "end\\"]
 
-def test_jsonl_round_trip_keys_from_the_path(spark):
-    raw = spark.read.parquet(f"{data_dir('sf0.001')}/car_samples.parquet").drop("src_file")
-    keyed = raw.filter(F.col("session_key").isNotNull() & F.col("driver_number").isNotNull())
-    root = tempfile.mkdtemp(prefix="jsonl-", dir="/tmp")
-    sink_jsonl_gz(keyed, root, "car_data", ["session_key", "driver_number"])
-    schema = CAR_SAMPLES
-    back = scan_path_keyed(spark, root, "car_data", schema)
-    got = back.select(F.col("path_session_key").alias("session_key"),
-                      F.col("path_driver_number").alias("driver_number"), "date", "speed", "rpm")
-    want = keyed.select("session_key", "driver_number", "date", "speed", "rpm")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+def folder():
+    return tempfile.mkdtemp(prefix="sources-", dir="/tmp")
+
+
+def rows(df):
+    return Counter(map(repr, df.collect()))
+
+
+@pytest.mark.parametrize("feed", ["laps", "rosters", "stints", "race_control"])
+def test_landed_feeds_come_back(spark, feed):
+    for name in ("sf0.001", "odd"):
+        root, raw = folder(), read_feed(spark, data_dir(name), feed)
+        land_feed(raw.repartition(7), root, feed)
+        assert rows(scan_jsonl_gz(spark, root, feed, SCHEMAS[feed])) == rows(raw)
+
+
+def test_landed_records_keep_nulls_texts_and_microseconds(spark):
+    root, instant = folder(), dt.datetime(2026, 3, 1, 12, 0, 0, 123456)
+    lap = (1, 4, 2, instant, 90.123, None, None, None, None, None, None, None, [2048, None, 2051], [], None)
+    raw = spark.createDataFrame([(*lap, text, k) for k, text in enumerate(TEXTS)], LAPS)
+    land_feed(raw, root, "laps")
+    assert rows(scan_jsonl_gz(spark, root, "laps", LAPS)) == rows(raw)
+
+
+def test_telemetry_takes_session_and_car_from_its_folder(spark):
+    root, raw = folder(), read_feed(spark, data_dir("sf0.001"), "car_samples")
+    land_feed(raw, root, "car_samples")
+    landed = scan_jsonl_gz(spark, root, "car_samples", SCHEMAS["car_samples"])
+    keys = F.split("src_file", "[/.]")
+    want = raw.withColumn("session_key", keys[1].cast("bigint")).withColumn("driver_number", keys[2].cast("smallint")).drop("src_file")
+    assert rows(landed) == rows(want.select(landed.columns))
+    session = landed.first()["session_key"]
+    plan = landed.where(F.col("session_key") == session)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(landed_session" in plan
+
+
+def test_malformed_lines_fail(spark):
+    root = folder()
+    land_feed(read_feed(spark, data_dir("sf0.001"), "stints"), root, "stints")
+    with gzip.open(glob.glob(f"{root}/stints/*/")[0] + "extra.json.gz", "wt") as file:
+        file.write('{"session_key": 1, "driver_num\n')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_jsonl_gz(spark, root, "stints", SCHEMAS["stints"]).collect()
+
+
+def test_csv_gives_back_all_texts(spark):
+    df = spark.createDataFrame([(k, k % 3 == 0 if k % 4 else None, text, dt.datetime(2026, 3, 1, 0, 0, 0, k)) for k, text in enumerate(TEXTS)],
+                               "k int, ok boolean, s string, at timestamp").repartition(4)
+    path = f"{folder()}/t"
+    write_csv(df, path, ["k"])
+    assert len(glob.glob(f"{path}/*.csv")) == 1
+    assert scan_csv(spark, path, df.schema).collect() == df.orderBy("k").collect()
+    assert [r["s"] for r in scan_csv(spark, path, df.schema, empty_text=False).collect()] == [t or None for t in TEXTS]
 
 
 def test_csv_booleans_are_repaired(spark):
@@ -29,12 +79,3 @@ def test_csv_booleans_are_repaired(spark):
     fixed = repair_booleans(df)
     assert dict(fixed.dtypes) == {"name": "string", "flag": "boolean", "other": "string"}
     assert [r["flag"] for r in fixed.orderBy("name").collect()] == [True, False, None]
-
-
-def test_csv_round_trip(spark):
-    df = spark.createDataFrame([(1, True, "x"), (2, False, None), (3, None, "z")], "k int, ok boolean, s string")
-    path = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/t"
-    (df.select("k", F.when(F.col("ok"), "t").when(~F.col("ok"), "f").alias("ok"), "s")
-       .coalesce(1).write.option("header", True).csv(path))
-    back = scan_csv(spark, path, df.schema)
-    assert sorted(back.collect()) == sorted(df.collect())
