@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.numeric import median
+from paddock.plans.storage import ensure_checkpoint_dir
 
 KEY = ["year", "round", "driver"]
 BASE_FEATURES = ("quali_position", "driver_form", "team_pace_prev", "team_dnf_prev", "track_temp_avg")
@@ -185,13 +186,13 @@ def fit_and_predict(model_kind: str, train: DataFrame, test: DataFrame, design:
 
 
 def scores(predictions: DataFrame) -> DataFrame:
-    """R-squared, RMSE and MAE per model; R-squared against the mean of the scored rows."""
+    """R-squared, RMSE and MAE per model; R-squared against the mean of the scored rows.
+
+    All are sums and a variance, which combine before the shuffle."""
     y, p = F.col(TARGET), F.col("prediction")
-    mean_y = F.avg(y).over(Window.partitionBy("model"))
-    d = predictions.withColumn("_my", mean_y)
-    s = d.groupBy("model").agg(
+    s = predictions.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"), F.sum((y - p) * (y - p)).alias("_sse"),
-        F.sum((y - F.col("_my")) * (y - F.col("_my"))).alias("_sst"), F.avg(F.abs(y - p)).alias("mae"))
+        (F.var_pop(y) * F.count(y)).alias("_sst"), F.avg(F.abs(y - p)).alias("mae"))
     return s.select("model", "n", (1 - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"),
                     F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"), "mae")
 
@@ -206,19 +207,34 @@ GRID_DEPTHS = (3, 5, 8, 30)
 GRID_LEAVES = (1, 2, 4)
 
 
+def with_position(rows: DataFrame, *order) -> DataFrame:
+    """``rows`` with their place (``position``, from 0) in the given order.
+
+    Rows are sorted in ranges by many tasks; the number of rows in the ranges before gives each range its first place."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    own = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_range", F.spark_partition_id()).withColumn("position", own).checkpoint())
+    sizes = sorted(placed.groupBy("_range").count().collect())
+    first, starts = 0, []
+    for number, size in sizes:
+        starts += [F.lit(number), F.lit(first).cast("bigint")]
+        first += size
+    if not starts:
+        return placed.drop("_range")
+    return placed.withColumn("position", F.col("position") + F.create_map(*starts)[F.col("_range")]).drop("_range")
+
+
 def ordered_folds(train: DataFrame, folds: int = 3) -> DataFrame:
     """Consecutive, unshuffled folds over the rows sorted by driver, year and round."""
-    w = Window.orderBy("driver", "year", "round")
     n = train.count()
-    pos = F.row_number().over(w) - 1
-    return train.withColumn("fold", (pos * folds / F.lit(n)).cast("int"))
+    return with_position(train, "driver", "year", "round").withColumn("fold", (F.col("position") * folds / F.lit(n)).cast("int")).drop("position")
 
 
 def shuffled_folds(train: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
     """Near-equal folds from a seeded shuffle: rows ordered by a keyed hash, then dealt in turn."""
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in KEY])
-    w = Window.orderBy(key, *KEY)
-    return train.withColumn("fold", ((F.row_number().over(w) - 1) % folds).cast("int"))
+    return with_position(train, key, *KEY).withColumn("fold", (F.col("position") % folds).cast("int")).drop("position")
 
 
 def cross_val_r2(folded: DataFrame, folds: int, numeric=NUMERIC_FEATURES, **params) -> list[tuple[int, int, float]]:

@@ -102,13 +102,14 @@ def race_completeness(star, min_cars: int = 15) -> DataFrame:
 
 def telemetry_integrity(car_samples: DataFrame) -> DataFrame:
     """Per telemetry landing file: rows, time span, speed range, payload sessions, repeated stamps."""
-    return (car_samples.groupBy("src_file")
-                       .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_ts"),
-                            F.max("date").alias("last_ts"), F.min("speed").alias("min_speed"),
-                            F.max("speed").alias("max_speed"),
-                            F.count_distinct("session_key").alias("payload_sessions"),
-                            F.count_distinct(F.struct("date", "driver_number")).alias("_stamps"))
-                       .withColumn("duplicate_stamps", F.col("rows") - F.col("_stamps")).drop("_stamps"))
+    # Samples of one car and instant first, so that repeats are counted without multiplying the rows
+    instants = car_samples.groupBy("src_file", "date", "driver_number").agg(
+        F.count(F.lit(1)).alias("n"), F.min("speed").alias("low"), F.max("speed").alias("high"), F.collect_set("session_key").alias("sessions"))
+    return (instants.groupBy("src_file")
+            .agg(F.sum("n").alias("rows"), F.min("date").alias("first_ts"), F.max("date").alias("last_ts"),
+                 F.min("low").alias("min_speed"), F.max("high").alias("max_speed"),
+                 F.size(F.array_distinct(F.flatten(F.collect_set("sessions")))).cast("bigint").alias("payload_sessions"),
+                 (F.sum("n") - F.count(F.lit(1))).alias("duplicate_stamps")))
 
 
 def season_coverage(star) -> DataFrame:

@@ -232,22 +232,29 @@ def signed_rank(pairs: DataFrame, alternative: str = "less") -> DataFrame:
                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "statistic", "p_value")
 
 
-def bootstrap_mean(pairs: DataFrame, replicates: int = 10_000, seed: int = 42) -> DataFrame:
+# Resampling counts that a task holds at once.
+CHUNK = 1 << 21
+
+
+def bootstrap_mean(pairs: DataFrame, replicates: int = 10_000, seed: int = 42, blocks: int = 20) -> DataFrame:
     """Percentile bootstrap interval of each team's mean difference.
 
-    Each team's differences form one small group (one value per round); its
-    replicate means are drawn as multinomial resampling counts over those
-    values, and Spark takes the percentiles of the replicate means.
+    Replicate means are drawn as multinomial resampling counts over a team's
+    differences.  The replicates of a team are dealt to ``blocks`` tasks, each
+    with a generator of its own seed, so the result does not depend on
+    partitioning; a task holds about CHUNK counts at once.  Spark takes the
+    percentiles of the replicate means.
     """
     def resample(key, pdf):
-        team = key[0]
-        v = pdf.sort_values("round")["diff"].to_numpy(dtype=float)
-        n = len(v)
-        rng = _replicate_seed(seed, "bootstrap_mean", team)
-        counts = rng.multinomial(n, np.full(n, 1.0 / n), size=replicates)
-        return pd.DataFrame({"team": team, "mean": counts @ v / n})
-
-    reps = pairs.select("team", "round", "diff").groupBy("team").applyInPandas(resample, "team string, mean double")
+        team, block = key[0], int(key[1])
+        v = np.sort(pdf["diff"].to_numpy(dtype=float))
+        n, many = len(v), len(range(block, replicates, blocks))
+        rng, size = _replicate_seed(seed, "bootstrap_mean", team, block), max(1, CHUNK // len(v))
+        means = [rng.multinomial(n, np.full(n, 1.0 / n), size=min(size, many - at)) @ v / n for at in range(0, many, size)]
+        return pd.DataFrame({"team": team, "mean": np.concatenate(means) if means else []})
+
+    reps = (pairs.select("team", "diff", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+            .groupBy("team", "block").applyInPandas(resample, "team string, mean double"))
     ci = reps.groupBy("team").agg(F.percentile("mean", 0.025).alias("ci_low"),
                                   F.percentile("mean", 0.975).alias("ci_high"))
     s = pairs.groupBy("team").agg(F.count(F.lit(1)).alias("n"), F.avg("diff").alias("mean_diff"))

@@ -360,11 +360,11 @@ def coverage_windows(spark, root) -> DataFrame:
 _TELEMETRY: dict[tuple, TelemetryPlan] = {}
 
 
-def _telemetry(spark, root, session_name="Qualifying", limit=None) -> TelemetryPlan:
+def _telemetry(spark, root, session_name="Qualifying", limit=None, year=None) -> TelemetryPlan:
     """The telemetry stages of an archive; their checkpointed stages are reused by later jobs of the session."""
-    key = (id(spark._jsparkSession), root, session_name, limit)
+    key = (id(spark._jsparkSession), root, session_name, limit, year)
     if key not in _TELEMETRY:
-        _TELEMETRY[key] = TelemetryPlan(_star(spark, root), session_name=session_name, limit=limit)
+        _TELEMETRY[key] = TelemetryPlan(_star(spark, root), session_name=session_name, limit=limit, year=year)
     return _TELEMETRY[key]
 
 
@@ -447,7 +447,7 @@ def apex_plausibility(spark, root) -> DataFrame:
 
 def telemetry_features(spark, root, year=None, out_dir=None) -> DataFrame:
     """Whole telemetry job; writes its catalogue, metrics, matched grid and features as a new run."""
-    return write_telemetry_run(spark, _telemetry(spark, root), year, out_dir)
+    return write_telemetry_run(spark, _telemetry(spark, root, year=year), year, out_dir)
 
 
 def feature_consistency(spark, root, year=None) -> DataFrame:

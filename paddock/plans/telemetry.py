@@ -23,10 +23,11 @@ LAP = tr.LAP
 
 
 class TelemetryPlan:
-    """All telemetry stages of the drivers' fastest laps in sessions of one name."""
+    """All telemetry stages of the drivers' fastest laps in sessions of one name, of one season if ``year`` is given."""
 
     def __init__(self, star, session_name: str = "Qualifying", limit: int | None = None, min_samples: int = 50,
-                 min_valid: float = tr.MIN_VALID_FRACTION, step: float = tr.GRID_STEP_M):
+                 min_valid: float = tr.MIN_VALID_FRACTION, step: float = tr.GRID_STEP_M, year: int | None = None):
+        self.year = year
         self.star = star
         self.session_name = session_name
         self.limit = limit
@@ -49,16 +50,29 @@ class TelemetryPlan:
     def fastest(self) -> DataFrame:
         """The chosen laps (at most ``limit`` per session, if given), written once so joins see their true size."""
         laps = tr.fastest_laps(self.star, self.session_name, self.limit)
+        if self.year is not None:
+            meetings = meetings_with_session(self.star, self.year, self.session_name)
+            laps = laps.join(self.star.dim_session.join(meetings, "meeting_key", "left_semi"), "session_key", "left_semi")
         spark = laps.sparkSession
         return write_small(laps, new_run_dir(f"{shared_dir(spark)}/telemetry-laps"), "fastest_laps")
 
+    @cached_property
+    def samples(self) -> tuple[DataFrame, DataFrame]:
+        """Positions and car channels.  For one season they are limited to the range of its session keys, which grow with
+        time, so that files laid out by session are skipped."""
+        both = self.star.fact_location, self.star.fact_car_data
+        if self.year is None:
+            return both
+        first, last = self.fastest.agg(F.min("session_key"), F.max("session_key")).first()
+        return tuple(df.where(F.col("session_key").between(first, last)) for df in both)
+
     @cached_property
     def sliced(self) -> DataFrame:
-        return tr.slice_laps(self.fastest, self.star.fact_location, self.star.fact_car_data, self.min_samples)
+        return tr.slice_laps(self.fastest, *self.samples, self.min_samples)
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return tr.align_channels(self.fastest, self.star.fact_location, self.star.fact_car_data, self.min_samples)
+        return tr.align_channels(self.fastest, *self.samples, self.min_samples)
 
     @cached_property
     def path(self) -> DataFrame:

@@ -65,3 +65,22 @@ def test_forest_beats_the_mean(rows):
     pred = m.fit_and_predict("forest", train, test, m.fit_design(train), trees=50)
     base = test.withColumn("prediction", F.lit(train.agg(F.avg("points")).first()[0]))
     assert m.r2_of(pred) > m.r2_of(base)
+
+
+def test_folds_number_all_rows_in_order(spark, rows):
+    order = ["driver", "year", "round"]
+    plain = sorted(tuple(r) for r in rows.select(order).collect())
+    numbered = m.with_position(rows.repartition(5), *order).select("position", *order).collect()
+    assert sorted(map(tuple, numbered)) == [(k, *r) for k, r in enumerate(plain)]
+    folds = {tuple(r)[:3]: r["fold"] for r in m.ordered_folds(rows, 3).select(*order, "fold").collect()}
+    assert [folds[r] for r in plain] == [k * 3 // len(plain) for k in range(len(plain))]
+    dealt = [r["n"] for r in m.shuffled_folds(rows, 5).groupBy("fold").agg(F.count("*").alias("n")).collect()]
+    assert dealt == [16] * 5
+    assert m.with_position(rows.limit(0), *order).count() == 0
+
+
+def test_scores_by_hand(spark):
+    given = spark.createDataFrame([("a", 1.0, 2.0), ("a", 2.0, 2.0), ("a", 6.0, 5.0), ("b", 4.0, 1.0), ("b", 4.0, 4.0)], "model string, points double, prediction double")
+    got = {r["model"]: tuple(r)[1:] for r in m.scores(given).collect()}
+    assert got["a"] == pytest.approx((3, 1 - 2 / 14, (2 / 3) ** 0.5, 2 / 3))
+    assert got["b"][1] is None and got["b"][2:] == pytest.approx((4.5 ** 0.5, 1.5))

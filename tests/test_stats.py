@@ -116,3 +116,16 @@ def test_permutation_correlation_ignores_partitions(spark):
 def test_mann_whitney_on_many_rows(spark):
     out = stats.mann_whitney(_entries(spark, [(k + 0.5, k % 5 == 0, 1, 1, True) for k in range(5000)])).first()
     assert 0 < out["p_value"] < 1
+
+
+def test_bootstrap_interval_of_a_large_team(spark):
+    # Made up: the interval of a mean over many rows is close to the normal one, and no partitioning changes it
+    rng = np.random.default_rng(2)
+    rows = [("big", k, float(v)) for k, v in enumerate(rng.normal(0.5, 1, 20_000))] + [("one", 1, 3.0)]
+    pairs = spark.createDataFrame(rows, "team string, round int, diff double")
+    first, again = ({r["team"]: r for r in stats.bootstrap_mean(pairs.repartition(n), replicates=400).collect()} for n in (2, 7))
+    big = first["big"]
+    assert (big["ci_low"], big["ci_high"]) == (again["big"]["ci_low"], again["big"]["ci_high"])
+    half = 1.96 * np.std([r[2] for r in rows[:-1]]) / 20_000 ** 0.5
+    assert abs(big["ci_low"] - (big["mean_diff"] - half)) < half / 4 and abs(big["ci_high"] - (big["mean_diff"] + half)) < half / 4
+    assert tuple(first["one"])[1:] == (1, 3.0, 3.0, 3.0, True)
