@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.S)
-#: Tokens of a turn besides its text: the two marks, the role and the line ends.
-MARK_TOKENS = 5
+#: Tokens of a turn besides its role and text: the two marks and the line end after them.
+MARK_TOKENS = 3
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW = ("window bigint, text string, n_tokens bigint, n_turns bigint, n_repeated bigint, "
           "loss array<struct<start:bigint, end:bigint>>")
@@ -46,6 +46,14 @@ def _role_in(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
+def _turn_out(role: Column, text: Column) -> Column:
+    """What is written between the marks of a turn."""
+    def escaped(c: Column) -> Column:
+        return F.regexp_replace(c, r"<(\\*)\|", r"<\\$1|")
+
+    return F.concat(escaped(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))), F.lit("\n"), escaped(text))
+
+
 @lru_cache(1)
 def _encoding(path: str):
     import tiktoken
@@ -143,7 +151,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, rank_
     kind = turns.schema[conversation].dataType.simpleString()
     rows = turns.select(F.col(conversation).alias("c"), F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
                         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.col(turn).alias("turn"))
-    rows = rows.withColumn("tokens", count_tokens(F.col("text"), rank_file) + MARK_TOKENS)
+    rows = rows.withColumn("tokens", count_tokens(_turn_out(F.col("role"), F.col("text")), rank_file) + MARK_TOKENS)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)

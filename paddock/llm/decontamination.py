@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.llm.quality_rules import unused_name
 from paddock.plans.storage import ensure_checkpoint_dir
 
 #: Keeps digits, lower-cased letters and every byte of characters outside ASCII; all else parts words.
@@ -219,10 +220,11 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, into: str, text: s
         if k == 0:
             docs = docs.withColumn(into, mark(text_col))
         else:
-            old, new = F.col(into), mark(text_col)
-            docs = docs.checkpoint().withColumn("_more", new).withColumn(into, F.struct(
-                old["n_words"].alias("n_words"), _merged(old["spans"], F.col("_more.spans")).alias("spans"),
-                F.array_sort(F.array_union(old["items"], F.col("_more.items"))).alias("items"))).drop("_more")
+            old, name = F.col(into), unused_name(docs, "more")
+            more = F.col(name)
+            docs = docs.checkpoint().withColumn(name, mark(text_col)).withColumn(into, F.struct(
+                old["n_words"].alias("n_words"), _merged(old["spans"], more["spans"]).alias("spans"),
+                F.array_sort(F.array_union(old["items"], more["items"])).alias("items"))).drop(name)
     return docs
 
 

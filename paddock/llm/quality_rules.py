@@ -134,7 +134,7 @@ def _all(rule: list[Threshold], bins: dict[str, Column], cuts: dict[str, list[fl
 
 
 def learn_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-                fit_rows: int = 10_000, cuts_per_measure: int = 24, most_rules: int = 8, most_thresholds: int = 3,
+                fit_rows: int = 10_000, cuts_per_measure: int = 24, most_thresholds: int = 3,
                 precision: float = 0.95, least_share: float = 0.002) -> DecisionList:
     """A decision list for documents whose ``label`` is 0 against those with another one.
 
@@ -159,7 +159,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     total = rows.count()
     rules: list[list[Threshold]] = []
     left, refused = F.lit(True), set()  # measures with which no good rule began since the last one
-    while len(rules) < most_rules and len(refused) < len(RATIOS):
+    while len(refused) < len(RATIOS):
         rule: list[Threshold] = []
         while len(rule) < most_thresholds:
             best = _best_threshold(rows.where(left & F.col("grow") & _all(rule, bins, cuts)),

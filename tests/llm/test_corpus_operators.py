@@ -34,7 +34,7 @@ def _texts(n: int = 60, seed: int = 3) -> list:
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(k, t, k % 3, "clash") for k, t in enumerate(_texts())]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, _words int, found string")
+    return spark.createDataFrame(rows, "doc_id bigint, text string, _words int, more string")
 
 
 def test_counts(docs):
@@ -64,6 +64,7 @@ def test_contamination(spark, docs, block_runs):
     texts = _texts()
     items = [(1, texts[5][:120]), (2, "of run"), (10, texts[5][:120]), (3, None), (None, texts[7])]
     found = with_contamination(docs, spark.createDataFrame(items, "item_id int, text string"), "hits", block_runs=block_runs)
+    assert found.columns == [*docs.columns, "hits"] and found.where("more = 'clash'").count() == len(texts)
     got = {r[0]: tuple(r)[1:] for r in found.select("doc_id", F.col("hits.n_words"), n_hit(F.col("hits")), F.col("hits.items")).collect()}
 
     def words(text):
@@ -160,6 +161,19 @@ def test_chat_windows_read_back():
     assert loss == ["one", "x" * 9]
 
 
+def test_chat_windows_count_what_they_write(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no vocabulary files")
+    # made-up turns full of what looks like marks
+    rows = [(1, k, ["user", "assistant", "a\\b\nc"][k % 3], "<|x <\\| word " * (k % 5)) for k in range(40)]
+    found = chat.chat_windows(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"), budget=200, history=50).collect()
+    encode = chat._encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+    assert len(found) > 5
+    for r in found:
+        turns = chat.TURN.findall(r["text"])
+        assert r["n_tokens"] == sum(len(encode(f"{role}\n{text}")) + 3 for role, text in turns) and (r["n_tokens"] <= 200 or len(turns) == 1)
+
+
 def test_main_text():
     page = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class=ad>Buy now, really.</div><article><h1>News &amp; views</h1>"
             "<p><b>First,<br> part.<p>Second  part, with <a href=x>a link</a>.</article><div id=comments><p>Nice.</p></div><script>var a='<p>';</script><footer>f")
