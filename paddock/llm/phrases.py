@@ -29,6 +29,8 @@ END = b"\xff"
 PIECE_BYTES = bytes.maketrans(ENDS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(ENDS) + b" abcdefghijklmnopqrstuvwxyz")
 #: Bytes of text whose runs are added up together in a task.
 BLOCK = 1 << 23
+#: Parts in which the phrases of a language are ranked first.
+PARTS = 64
 #: Texts in which busy nodes are looked for.
 SAMPLE = 5000
 #: Number of words of a language, counted beside its runs under this name.
@@ -156,7 +158,8 @@ def run_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     The row with size 0 has the number of all words.  All edges that leave a node go to one task, which adds up the edges
     and the node, so that rare ones are never shuffled again.  The edges of busy nodes are spread over all tasks."""
-    busy = F.concat("lang", F.lit(" "), _first(F.col("run"), longest - 1)).isin(_busy_nodes(docs, longest))
+    nodes = _busy_nodes(docs, longest)
+    busy = F.concat("lang", F.lit(" "), _first(F.col("run"), longest - 1)).isin(nodes) if nodes else F.lit(False)
     home = F.when(busy, F.xxhash64("lang", "run")).otherwise(F.xxhash64("lang", _first(F.col("run"), longest - 1)))
     runs = (_runs(docs, longest).withColumn("home", home).repartition("home").groupBy("home", "lang", "run").agg(F.sum("n").alias("n"))
             .withColumn("size", _n_words(F.col("run"))))
@@ -216,9 +219,12 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     around = (phrases.where("size > 2").select("lang", F.explode(F.array(_first(run, size - 1), _after(run, F.lit(1)))).alias("run"), "n")
               .groupBy("lang", "run").agg(F.max("n").alias("longer")))
     paths = common_paths(phrases.where(size == longest).select("lang", "run", "n"))
-    best = (phrases.join(worst, ["lang", "run"]).join(around, ["lang", "run"], "left").where("longer is null or 100 * longer < 50 * n")
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("n"), "run")))
-            .where(F.col("rank") <= most).join(paths, ["lang", "run"], "left"))
+    best = phrases.join(worst, ["lang", "run"]).join(around, ["lang", "run"], "left").where("longer is null or 100 * longer < 50 * n")
+    # The best of each of many parts first, so that no task ranks all phrases of a language
+    for part in ([F.pmod(F.xxhash64("run"), F.lit(PARTS))], []):
+        order = Window.partitionBy("lang", *part).orderBy(F.desc("cut.score"), F.desc("n"), "run")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    best = best.join(paths, ["lang", "run"], "left")
     words = counts.where("size = 0").select("lang", F.col("n").alias("words"))
     return best.join(words, "lang").select(
         F.col("lang").alias(lang), F.col("rank").cast("bigint").alias("rank"), F.col("run").alias("phrase"), F.col("n").alias("a"), "cut.l", "cut.r",
