@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from paddock.functions import distributions as dist
 from paddock.operators import stats
