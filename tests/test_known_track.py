@@ -112,6 +112,8 @@ def test_one_season_skips_the_files_of_others(spark, star, tmp_path):
         land_feed(star.raw[feed], str(tmp_path), feed)
     landed = Star({feed: scan_jsonl_gz(spark, str(tmp_path), feed, SCHEMAS[feed]) for feed in
                    ("sessions", "meetings", "rosters", "laps", "location_samples", "car_samples")})
+    # Plans shorten long filters, and how long they are depends on the numbers given to columns.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     points, channels = TelemetryPlan(landed, year=2026).samples
     for samples in (points, channels):
         scans = [line for line in samples._jdf.queryExecution().executedPlan().toString().splitlines() if "landed_session" in line and "PartitionFilters" in line]

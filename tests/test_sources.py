@@ -73,6 +73,18 @@ def test_csv_gives_back_all_texts(spark):
     assert [r["s"] for r in scan_csv(spark, path, df.schema, empty_text=False).collect()] == [t or None for t in TEXTS]
 
 
+def test_csv_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    df = spark.range(20000).select("id", F.concat(F.lit('a "b", '), "id").alias("s"))
+    write_csv(df, f"{tmp_path}/one", ["id"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = scan_csv(spark, f"{tmp_path}/one", df.schema, multi_line=False)
+        assert back.rdd.getNumPartitions() > 3
+        assert back.orderBy("id").collect() == df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_booleans_are_repaired(spark):
     df = spark.createDataFrame([("a", "t", "x"), ("b", "f", None), ("c", None, "t")],
                                "name string, flag string, other string")
