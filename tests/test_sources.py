@@ -91,3 +91,11 @@ def test_csv_booleans_are_repaired(spark):
     fixed = repair_booleans(df)
     assert dict(fixed.dtypes) == {"name": "string", "flag": "boolean", "other": "string"}
     assert [r["flag"] for r in fixed.orderBy("name").collect()] == [True, False, None]
+
+
+def test_many_tasks_land_a_small_feed(spark, tmp_path):
+    # Made up for the test: one short record for each of 200 sessions.
+    records = spark.range(200).select(F.col("id").alias("session_key"), F.lit("x").alias("note"))
+    land_feed(records, str(tmp_path), "stints")
+    files = [f.name for f in (tmp_path / "stints").rglob("part-*.gz")]
+    assert len(files) == 200 and len({name.split("-")[1] for name in files}) > 4
