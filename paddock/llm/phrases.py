@@ -161,7 +161,8 @@ def run_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     nodes = _busy_nodes(docs, longest)
     busy = F.concat("lang", F.lit(" "), _first(F.col("run"), longest - 1)).isin(nodes) if nodes else F.lit(False)
     home = F.when(busy, F.xxhash64("lang", "run")).otherwise(F.xxhash64("lang", _first(F.col("run"), longest - 1)))
-    runs = (_runs(docs, longest).withColumn("home", home).repartition("home").groupBy("home", "lang", "run").agg(F.sum("n").alias("n"))
+    # Dealt by the expression and named afterwards, so that no hash travels with each run
+    runs = (_runs(docs, longest).repartition(home).withColumn("home", home).groupBy("home", "lang", "run").agg(F.sum("n").alias("n"))
             .withColumn("size", _n_words(F.col("run"))))
     keys = ["lang", "run", "size"]
     for size in range(longest, 1, -1):

@@ -48,6 +48,12 @@ def test_search_without_rows(spark):
     assert rank_documents(docs, items.limit(0)).count() == 0
 
 
+def test_runs_are_shuffled_once_and_without_a_hash(spark):
+    plan = phrases.run_counts(spark.createDataFrame([("en", b"pit stop now")], "lang string, text binary"), 3, 1)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(shuffles) == 2 and not any("hashpartitioning(home" in line for line in shuffles)
+
+
 @pytest.mark.parametrize("block", [1 << 23, 300])
 def test_phrases(spark, monkeypatch, block):
     monkeypatch.setattr(phrases, "BLOCK", block)
