@@ -24,6 +24,9 @@ RATIOS = {
     "capitals": ("n_capitals", "word_chars"),
 }
 
+#: Labelled documents that one task counts in a step of learning; each is a handful of small numbers.
+ROWS_A_TASK = 10_000
+
 
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores until no column has it in any case."""
@@ -155,7 +158,10 @@ def learn_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     cuts = {m: [(a + b) / 2 for a, b in zip(v, v[1:])] for m, v in values.items()}
     bins = {m: F.col(f"{m}_bin") for m in RATIOS}
     rows = rows.select("bad", (F.pmod(F.xxhash64("k", F.lit(1)), F.lit(3)) > 0).alias("grow"), *(
-        sum(((F.col(m) > c).cast("int") for c in cuts[m]), F.lit(0)).alias(f"{m}_bin") for m in RATIOS)).checkpoint()
+        sum(((F.col(m) > c).cast("int") for c in cuts[m]), F.lit(0)).alias(f"{m}_bin") for m in RATIOS))
+    # A few small numbers for each of some fit_rows documents: each of the many steps below then takes few tasks, however
+    # many files the documents came in.
+    rows = rows.coalesce(max(1, fit_rows // ROWS_A_TASK)).checkpoint()
     total = rows.count()
     rules: list[list[Threshold]] = []
     left, refused = F.lit(True), set()  # measures with which no good rule began since the last one

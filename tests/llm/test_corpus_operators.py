@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from paddock.llm import chat_windows as chat
+from paddock.llm import quality_rules
 from paddock.llm.components import connected_components
 from paddock.llm.decontamination import n_hit, with_contamination
 from paddock.llm.html_extraction import main_text
@@ -59,6 +60,14 @@ def test_rules_reject_what_labels_call_bad(spark):
     assert learn_rules(docs.limit(0).drop("quality"), docs.select("doc_id", "quality").limit(0)).rules == ()
 
 
+def test_rules_are_learned_in_few_tasks_from_many_files(spark, monkeypatch):
+    tasks, best = set(), quality_rules._best_threshold
+    monkeypatch.setattr(quality_rules, "_best_threshold", lambda rows, cuts: tasks.add(rows.rdd.getNumPartitions()) or best(rows, cuts))
+    docs = spark.createDataFrame([(k, ("shout## " if k % 4 == 0 else "calm words ") * 60, int(k % 4 > 0)) for k in range(90)], "doc_id bigint, text string, quality int")
+    learn_rules(docs.repartition(30).select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert tasks == {1}
+
+
 @pytest.mark.parametrize("block_runs", [250_000, 20])
 def test_contamination(spark, docs, block_runs):
     texts = _texts()
