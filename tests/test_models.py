@@ -1,5 +1,7 @@
 """Models: the split never leaks, preprocessing follows its rules, least squares equals the minimum-norm answer."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +86,14 @@ def test_scores_by_hand(spark):
     got = {r["model"]: tuple(r)[1:] for r in m.scores(given).collect()}
     assert got["a"] == pytest.approx((3, 1 - 2 / 14, (2 / 3) ** 0.5, 2 / 3))
     assert got["b"][1] is None and got["b"][2:] == pytest.approx((4.5 ** 0.5, 1.5))
+
+
+def test_cross_validation_scores_folds_side_by_side(rows, monkeypatch):
+    together = Barrier(4, timeout=60)
+
+    def predict(kind, train, test, design):
+        together.wait()
+        return test.select(*m.KEY, m.TARGET, F.col(m.TARGET).alias("prediction"))
+
+    monkeypatch.setattr(m, "fit_and_predict", predict)
+    assert m.cross_val_r2(m.shuffled_folds(rows, 4), 4) == [(k, 20, 1.0) for k in range(4)]
