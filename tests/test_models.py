@@ -97,3 +97,17 @@ def test_cross_validation_scores_folds_side_by_side(rows, monkeypatch):
 
     monkeypatch.setattr(m, "fit_and_predict", predict)
     assert m.cross_val_r2(m.shuffled_folds(rows, 4), 4) == [(k, 20, 1.0) for k in range(4)]
+
+
+def test_grid_search_scores_folds_side_by_side(rows, monkeypatch):
+    together, score = Barrier(3, timeout=60), m.grid_scores
+
+    def scored(*args):
+        together.wait()
+        return score(*args)
+
+    monkeypatch.setattr(m, "grid_scores", scored)
+    monkeypatch.setattr(m, "GRID_TREES", (2, 5))
+    split = m.temporal_split(rows, 3)
+    table, best, _, _ = m.grid_search(split.where("split = 'train'"), split.where("split = 'test'"))
+    assert best and len(table) == 24 and all(row[3] is not None for row in table)
