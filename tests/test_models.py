@@ -35,6 +35,12 @@ def test_split_holds_out_the_last_rounds(rows):
     assert s.filter("split = 'train' AND round >= 6").count() == 0
 
 
+def test_split_with_over_a_thousand_rounds_a_season(spark):
+    rounds = [(2025, 999), (2025, 1500), (2026, 1), (2026, 2)]
+    s = m.temporal_split(spark.createDataFrame(rounds, "year smallint, round smallint"), 2)
+    assert sorted((r["year"], r["round"]) for r in s.where("split = 'test'").collect()) == rounds[2:]
+
+
 def test_preprocessing_rules(rows):
     train = m.temporal_split(rows, 3).filter("split = 'train'")
     design = m.fit_design(train)
