@@ -20,7 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind:string, start:bigint, end:bigint>>"
-CHUNK_BYTES = 4 << 20
+#: Bytes of text that are indexed at a time; the index of a block takes about thirteen times as much memory.
+CHUNK_BYTES = 1 << 20
 #: Alternatives that are followed while literal text is put together; beyond it the text is cut there.
 MOST_ALTERNATIVES = 64
 
@@ -184,18 +185,18 @@ def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         for texts in batches:
             found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-            raw, begin = [t.as_py() or b"" for t in texts.cast(pa.binary())], 0
+            raw, begin = texts.cast(pa.binary()), 0
             while begin < len(raw):
-                end, size = begin, 0
-                while end < len(raw) and (size < CHUNK_BYTES or end == begin):
-                    size += len(raw[end])
-                    end += 1
-                held = index.postings(raw[begin:end])
+                block, size = [], 0
+                while begin + len(block) < len(raw) and size < CHUNK_BYTES:
+                    block.append(raw[begin + len(block)].as_py() or b"")
+                    size += len(block[-1])
+                held = index.postings(block)
                 for order, (rule, query) in enumerate(zip(rules, queries)):
                     for k in (index.candidates(query, held) + begin).tolist():
                         found[k] += [(m.start(), order, m.end()) for m in rule.regex.finditer(texts[k].as_py() or "")
                                      if m.end(rule.group) - m.start(rule.group) >= rule.least]
-                begin = end
+                begin += len(block)
             yield pa.array([[(rules[o].kind, a, b) for a, o, b in sorted(f)] for f in found], pa.list_(kind))
 
     return scan(text.cast("string"))
@@ -218,4 +219,6 @@ def redact(text: Column, spans: Column) -> Column:
             out.append(whole)
         return pa.array(out, pa.string())
 
-    return F.when(F.size(spans) > 0, cut(text, spans)).otherwise(text)
+    # Most texts have no secrets and needn't be sent to Python a second time.
+    some = F.size(spans) > 0
+    return F.when(some, cut(F.when(some, text), spans)).otherwise(text)

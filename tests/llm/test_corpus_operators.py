@@ -127,6 +127,12 @@ def test_secrets(spark):
     assert set(trigram_query("abcd?")[0]) == {frozenset(["abc"]), frozenset(["abc", "bcd"])}
 
 
+def test_only_texts_with_secrets_are_rewritten_in_python(spark):
+    docs = spark.createDataFrame([("calm words",)], "text string").withColumn("s", find_secrets(F.col("text")))
+    plan = docs.select(redact(F.col("text"), F.col("s")).alias("clean"))._jdf.queryExecution().analyzed().toString()
+    assert "cut(CASE WHEN (size(s" in plan
+
+
 def test_private_keys_are_redacted_whole(spark):
     # made-up keys
     begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIEabcd+/" * 6, "Zz09" * 9 + "=="]
