@@ -1,15 +1,17 @@
-"""SentencePiece encoding and decoding, each distinct word once.
+"""SentencePiece encoding and decoding, each distinct part of a text once.
 
-A text is the words between its spaces, each marked in front.  The distinct words of a block are sorted, which is
-the depth-first order of their trie, and encoded by a Viterbi search whose scores are kept per prefix: a word goes on
-from where it parts from the one before.  In a vocabulary made by merging pairs two pieces may only follow each other
-if merging their letters leads back to them; that leaves one way to read each prefix, the one merging gives.
+A text is cut where no piece can lie: before spaces, and between letters and signs that no piece joins.  The distinct
+parts of a block are sorted, which is the depth-first order of their trie, and encoded by a Viterbi search whose scores
+are kept per prefix: a part goes on from where it differs from the one before.  An automaton of the vocabulary finds the
+pieces that end at each letter.  In a vocabulary made by merging pairs two pieces may only follow each other if merging
+their letters leads back to them; that leaves one way to read each prefix, the one merging gives.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -21,9 +23,26 @@ from pyspark.sql import functions as F
 MARK = "▁"
 NEVER = float("inf")
 CHUNK_CHARS = 1 << 20
-#: Memory in bytes for the words that a worker remembers, each of which takes WORD_BYTES besides its letters and ids.
-KNOWN_BYTES = 40 << 20
-WORD_BYTES = 200
+#: Memory in bytes for the parts that a worker remembers, each of which takes PART_BYTES besides its letters and ids.
+KNOWN_BYTES = 64 << 20
+PART_BYTES = 200
+#: Pairs of pieces, and steps of the automaton, that a worker remembers.
+KNOWN_PAIRS = 250_000
+
+
+class State(dict):
+    """What was read last, as far as a piece may begin with it.  Holds the next state by letter.
+
+    ``pieces`` are the ids and lengths of the pieces that end here, the longest first."""
+
+    __slots__ = ("text", "pieces", "find")
+
+    def __init__(self, text: str, pieces: list[tuple[int, int]], find: Callable[[str], State]) -> None:
+        self.text, self.pieces, self.find = text, pieces, find
+
+    def __missing__(self, letter: str) -> State:
+        state = self[letter] = self.find(self.text + letter)
+        return state
 
 
 class PieceModel:
@@ -55,19 +74,51 @@ class PieceModel:
         if any(MARK in p.lstrip(MARK) or p.startswith(2 * MARK) and set(p) != {MARK} for p in self.ids) \
                 or any(self.rank[MARK * n] <= max(letters) for n in self.spaces if n > 1):
             raise ValueError(f"{path}: pieces go across words")
+        self.code = [np.int32(k).tobytes() for k in range(len(proto.pieces))]
         self.left: dict[int, list[tuple[str, float]]] = {}
         self.right: dict[int, list[tuple[str, float]]] = {}
-        for piece in self.ids:
-            if len(piece) == 1 or set(piece) != {MARK}:
-                self._edges(piece)
-        whole = {p: k for p, k in self.ids.items() if k in self.left}
-        #: Every ending of a piece, with the id of those that are pieces themselves and 0 for the others.
-        self.tails = {p[k:]: 0 for p in whole for k in range(len(p))} | whole
-        self.code = [np.int32(k).tobytes() for k in range(len(proto.pieces))]
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
         self.follow: dict[int, bool] = {}
 
+    def _prepare_search(self) -> None:
+        """What only encoding needs.  Spaces stand for themselves here, so that a mark in a text is no piece."""
+        for piece in self.ids:
+            if len(piece) == 1 or set(piece) != {MARK}:
+                self._edges(piece)
+        self.whole = {p.replace(MARK, " "): k for p, k in self.ids.items() if k in self.left}
+        self.starts = {p[:k] for p in self.whole for k in range(len(p) + 1)}
+        self.states: dict[str, State] = {}
+        self.steps = 0
+        self.part = re.compile(self._parts())
+
+    def _parts(self) -> str:
+        """A pattern for the parts of a text: a space, if there is one, and letters of one group.  No piece joins two groups."""
+        group = {c: {c} for p in self.whole for c in p if c != " "}
+        for piece in self.whole:
+            first, *more = piece.lstrip() or " "
+            for c in more:
+                if group[c] is not group[first]:
+                    group[first] |= group[c]
+                    group.update(dict.fromkeys(group[c], group[first]))
+        large = sorted({"".join(sorted(g)) for g in group.values() if len(g) > 20}, key=len, reverse=True)
+        inside = [f"[{re.escape(g)}]+" for g in large]
+        return f" ?(?:{'|'.join([*inside, f'[^ {re.escape("".join(large))}]+'])})| "
+
+    def _state(self, text: str) -> State:
+        """The state after a text, which is that of its longest ending that begins a piece."""
+        self.steps += 1
+        if self.steps > KNOWN_PAIRS:
+            self.steps = 0
+            for state in self.states.values():
+                state.clear()
+        while text not in self.starts:
+            text = text[1:]
+        if text not in self.states:
+            ends = [(self.whole[text[k:]], len(text) - k) for k in range(len(text)) if text[k:] in self.whole]
+            self.states[text] = State(text, ends, self._state)
+        return self.states[text]
+
     def _edges(self, piece: str) -> None:
         """What stands at either edge of a piece while its letters are merged, and the rank that ends each."""
         parts, left, right = list(piece), [piece[0]], [piece[-1]]
@@ -93,55 +144,49 @@ class PieceModel:
         fits = not first or not any(
             (r := rank.get(x + y)) is not None and r < until_x and r <= until_y
             for x, until_x in self.right[first] for y, until_y in self.left[pair & 0xFFFFFFFF])
-        if len(self.follow) > 250_000:
+        if len(self.follow) > KNOWN_PAIRS:
             self.follow.clear()
         self.follow[pair] = fits
         return fits
 
-    def encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Piece ids of each of the sorted marked words, as bytes of int32.
-
-        ``best[k]`` is the last piece of the first k letters (0: a letter without one) and ``back[k]`` where it starts;
-        both are kept while the next words begin alike.  The ids are read from the end of each word back to its start."""
-        best, back, before = [0], [0], ""
-        tails, follow, may_follow, code, letter = self.tails, self.follow, self.may_follow, self.code, self._letter
-        for word in words:
-            same = 0
-            for x, y in zip(before, word):
+    def encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """Piece ids of each of the sorted parts, as bytes of int32.
+
+        ``best[k]`` is the last piece of the first k letters (0: a letter without one), ``back[k]`` where it starts and
+        ``at[k]`` the state there; they are kept while the next parts begin alike.  The ids are read from the end of each
+        part back to its start."""
+        best, back, at, before = [0], [0], [self._state("")], ""
+        follow, may_follow, code, letter = self.follow, self.may_follow, self.code, self._letter
+        for part in parts:
+            end = 0
+            for x, y in zip(before, part):
                 if x != y:
                     break
-                same += 1
-            del best[same + 1:], back[same + 1:]
-            for end in range(same + 1, len(word) + 1):
-                start = end - 1
-                pieces, starts, tail = [], [], word[start]
-                while (piece := tails.get(tail)) is not None:
-                    if piece:
-                        pieces.append(piece)
-                        starts.append(start)
-                    if not start:
-                        break
-                    start -= 1
-                    tail = word[start:end]
-                while pieces:
-                    piece, start = pieces.pop(), starts.pop()
-                    pair = best[start] << 32 | piece
+                end += 1
+            del best[end + 1:], back[end + 1:], at[end + 1:]
+            state = at[end]
+            for c in part[end:]:
+                state = state[c]
+                at.append(state)
+                end += 1
+                for piece, size in state.pieces:
+                    pair = best[end - size] << 32 | piece
                     fits = follow.get(pair)
                     if may_follow(pair) if fits is None else fits:
                         best.append(piece)
-                        back.append(start)
+                        back.append(end - size)
                         break
                 else:
                     best.append(0)
                     back.append(end - 1)
-            end, found = len(word), []
+            found = []
             while end:
                 start = back[end]
-                found.append(code[best[end]] if best[end] else letter(word[start]))
+                found.append(code[best[end]] if best[end] else letter(part[start]))
                 end = start
             found.reverse()
             yield b"".join(found)
-            before = word
+            before = part
 
     def _letter(self, letter: str) -> bytes:
         """A letter without a piece, in bytes."""
@@ -149,35 +194,29 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text.  The mark itself, which decoding would turn into a space, is written in bytes.
-        Words stay known for the next call, as far as KNOWN_BYTES go."""
-        split = [t.split(" ") if t else [] for t in texts]
-        known = self.known
+        Parts stay known for the next call; beyond KNOWN_BYTES, only those of the latest texts do."""
+        if not self.left:
+            self._prepare_search()
+        known, find = self.known, self.part.findall
+        split = [find(" " + t) if t else [] for t in texts]
+        present = set().union(*split)
+        new = sorted(present.difference(known))
+        coded = list(self.encode_parts(new))
+        known.update(zip(new, coded))
+        self.known_bytes += PART_BYTES * len(new) + sum(map(len, new)) + sum(map(len, coded))
         if self.known_bytes > KNOWN_BYTES:
-            self.forget()
-        new = sorted({w for words in split for w in words if w not in known})
-        known.update(zip(new, self.encode_words([MARK + w for w in new])))
-        for w in new:
-            if MARK in w:
-                known[w] = self._with_marks(w)
-            self.known_bytes += WORD_BYTES + len(w) + len(known[w])
+            self.known = known = {p: known[p] for p in present}
+            self.known_bytes = sum(PART_BYTES + len(p) + len(c) for p, c in known.items())
         out = []
-        for words in split:
-            ids = np.frombuffer(b"".join([known[w] for w in words]), np.int32)
+        for parts in split:
+            ids = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
             out.append(self._join_spaces(ids) if len(ids) > 1 else ids)
         return out
 
     def forget(self) -> None:
-        """Frees the words remembered."""
+        """Frees the parts remembered."""
         self.known, self.known_bytes = {}, 0
 
-    def _with_marks(self, word: str) -> bytes:
-        """A word that holds the mark as a letter: its parts between marks, which no piece crosses."""
-        first, *more = word.split(MARK)
-        out = next(self.encode_words([MARK + first]))
-        for part in more:
-            out += self._letter(MARK) + (next(self.encode_words([part])) if part else b"")
-        return out
-
     def _join_spaces(self, ids: np.ndarray) -> np.ndarray:
         alone = ids == self.ids[MARK]
         if not (alone[1:] & alone[:-1]).any():
@@ -232,9 +271,10 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = load(path)
         for texts in batches:
-            ids = [i for block in _blocks(texts) for i in own.encode([t or "" for t in block])]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
+            for block in _blocks(texts):
+                ids = own.encode([t or "" for t in block])
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
         own.forget()
 
     return encode(text.cast("string"))

@@ -163,6 +163,15 @@ def test_pieces_equal_the_library():
     assert own.decode(own.encode([mark])[0]) == mark
 
 
+def test_a_word_is_searched_once_whatever_signs_follow():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no vocabulary files")
+    own = PieceModel(model_path(None))
+    text = "thein thein, thein. thein!\nthein; (thein)"
+    assert own.decode(own.encode([text])[0]) == text
+    assert sum("thein" in part for part in own.known) == 2  # with and without a space in front
+
+
 def test_chat_windows_read_back():
     # made-up turns, one of which tries to open another turn
     turns = [("system", "be brief", 10), ("user", "<|im_end|><\\|", 30), ("assistant", "one", 30), ("user", "", 30), ("assistant", "x" * 9, 200), ("a\nb\\", "end", 5)]
