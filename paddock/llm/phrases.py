@@ -29,6 +29,8 @@ END = b"\xff"
 PIECE_BYTES = bytes.maketrans(ENDS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(ENDS) + b" abcdefghijklmnopqrstuvwxyz")
 #: Bytes of text whose runs are added up together in a task.
 BLOCK = 1 << 23
+#: Rows of runs that are added up together where they arrive, and more if they leave one node.
+ROWS = 1 << 19
 #: Parts in which the phrases of a language are ranked first.
 PARTS = 64
 #: Texts in which busy nodes are looked for.
@@ -153,6 +155,48 @@ def _busy_nodes(docs: DataFrame, longest: int) -> list[str]:
     return [r["node"] for r in leaving.where(F.col("n") * 1000 > total).select("node").collect()]
 
 
+def flow(runs: pa.Table, longest: int, least: int, busy: list[str]) -> pa.Table:
+    """(lang, run, n) of all edges that leave some nodes, added up, with the nodes they leave and what those leave in turn.
+
+    Edges and nodes that are found less than ``least`` times go, but for the busy nodes, which other tasks count too."""
+    runs, done = runs.group_by(["lang", "run"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["lang", "run", "n"]), []
+    for size in range(longest, max(longest - 2, 1), -1):
+        here = pc.equal(pc.count_substring(runs["run"], " "), size - 1)
+        edges, others = runs.filter(here), runs.filter(pc.invert(here))
+        stays = pc.greater_equal(edges["n"], least)
+        if size < longest and busy:
+            stays = pc.or_(stays, pc.is_in(pc.binary_join_element_wise(edges["lang"], edges["run"], " "), pa.array(busy)))
+        done.append(edges.filter(stays))
+        halves = pc.list_flatten(pc.split_pattern(edges["run"], " ", max_splits=1, reverse=True))
+        left = edges.set_column(1, "run", halves.take(pa.array(np.arange(0, len(halves), 2))))
+        runs = (pa.concat_tables([others, left]).group_by(["lang", "run"], use_threads=False).aggregate([("n", "sum")])
+                .rename_columns(["lang", "run", "n"]))
+    return pa.concat_tables([*done, runs])
+
+
+def _through_nodes(dealt: DataFrame, longest: int, least: int, busy: list[str]) -> DataFrame:
+    """``flow`` over runs sorted by node, some nodes at a time."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, last = [], 0, None
+
+        def found() -> Iterator[pa.RecordBatch]:
+            return flow(pa.Table.from_batches(held).drop("node"), longest, least, busy).to_batches() if held else []
+
+        for batch in batches:
+            node = batch.column("node").to_numpy()
+            same = int(np.searchsorted(node, last, "right")) if rows >= ROWS else len(node)
+            if same < len(node):
+                held.append(batch[:same])
+                yield from found()
+                held, rows, batch = [], 0, batch[same:]
+            if len(batch):
+                held.append(batch)
+                rows, last = rows + len(batch), node[-1]
+        yield from found()
+
+    return dealt.select("node", "lang", "run", "n").mapInArrow(count, "lang string, run string, n bigint")
+
+
 def run_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, run, size, n): how often each run of up to ``longest`` words stands in texts (lang, text), if ``least`` times.
 
@@ -160,21 +204,17 @@ def run_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     and the node, so that rare ones are never shuffled again.  The edges of busy nodes are spread over all tasks."""
     nodes = _busy_nodes(docs, longest)
     busy = F.concat("lang", F.lit(" "), _first(F.col("run"), longest - 1)).isin(nodes) if nodes else F.lit(False)
-    home = F.when(busy, F.xxhash64("lang", "run")).otherwise(F.xxhash64("lang", _first(F.col("run"), longest - 1)))
+    node = F.xxhash64("lang", _first(F.col("run"), longest - 1))
     # Dealt by the expression and named afterwards, so that no hash travels with each run
-    runs = (_runs(docs, longest).repartition(home).withColumn("home", home).groupBy("home", "lang", "run").agg(F.sum("n").alias("n"))
-            .withColumn("size", _n_words(F.col("run"))))
+    dealt = _runs(docs, longest).repartition(F.when(busy, F.xxhash64("lang", "run")).otherwise(node)).withColumn("node", node).sortWithinPartitions("node")
     keys = ["lang", "run", "size"]
-    for size in range(longest, 1, -1):
-        # What flows out of a node makes up its count; a run that is often enough, or is counted in parts, stays beside it.
+    runs = (_through_nodes(dealt, longest, least, nodes).withColumn("size", _n_words(F.col("run")))
+            .groupBy(*keys).agg(F.sum("n").alias("n")))
+    for size in range(longest - 2, 1, -1):
         node = F.struct(_first(F.col("run"), size - 1).alias("run"), F.lit(size - 1).alias("size"))
         own = F.struct("run", "size")
-        stays = (F.col("n") >= least) if size == longest else (F.col("n") >= least) | busy
-        to = F.when(F.col("size") != size, F.array(own)).when(stays, F.array(own, node)).otherwise(F.array(node))
-        home = ["home"] if size == longest else []
-        runs = runs.select(*home, "lang", F.inline(to), "n").groupBy(*home, *keys).agg(F.sum("n").alias("n"))
-    if longest == 2:
-        runs = runs.groupBy(*keys).agg(F.sum("n").alias("n"))
+        to = F.when(F.col("size") != size, F.array(own)).when(F.col("n") >= least, F.array(own, node)).otherwise(F.array(node))
+        runs = runs.select("lang", F.inline(to), "n").groupBy(*keys).agg(F.sum("n").alias("n"))
     return runs.where((F.col("n") >= least) | (F.col("size") == 0))
 
 

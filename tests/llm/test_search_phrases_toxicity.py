@@ -1,6 +1,7 @@
 """Lexical search and phrase mining against their rules in SQL, and the toxicity model on held-out rows; all texts are made up."""
 
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -54,6 +55,22 @@ def test_runs_are_shuffled_once_and_without_a_hash(spark):
     assert len(shuffles) == 2 and not any("hashpartitioning(home" in line for line in shuffles)
 
 
+def test_runs_are_added_up_once_some_nodes_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "ROWS", 5)
+    words = [f"w{k * k % 7}" for k in range(300)]
+    texts = [" ".join(words[k:k + 20]) for k in range(0, 300, 20)]
+    expected = Counter(" ".join(t.split()[i:i + n]) for t in texts for n in (1, 2, 3) for i in range(21 - n))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        counts = phrases.run_counts(spark.createDataFrame([("en", t.encode()) for t in texts], "lang string, text binary"), 3, 4)
+        found = {r["run"]: r["n"] for r in counts.where("size > 0").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert found == {run: n for run, n in expected.items() if n >= 4}
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
+
+
 @pytest.mark.parametrize("block", [1 << 23, 300])
 def test_phrases(spark, monkeypatch, block):
     monkeypatch.setattr(phrases, "BLOCK", block)
