@@ -3,7 +3,9 @@
 import datetime as dt
 import glob
 import gzip
+import os
 import tempfile
+import zlib
 from collections import Counter
 
 import pytest
@@ -85,6 +87,36 @@ def test_csv_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_csv_is_written_by_many_tasks(spark, tmp_path):
+    df = spark.range(2000).select("id", F.concat(F.lit('a "b",\n'), "id").alias("s")).repartition(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv(df, f"{tmp_path}/plain", ["id"])
+        write_csv(df, f"{tmp_path}/packed", ["id"], compression="gzip")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (plain,), (packed,) = glob.glob(f"{tmp_path}/plain/*.csv"), glob.glob(f"{tmp_path}/packed/*.csv.gz")
+    text = open(plain, "rb").read()
+    assert text == b"id,s\n" + b"".join(b'%d,"a ""b"",\n%d"\n' % (k, k) for k in range(2000))
+    rest, members = open(packed, "rb").read(), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest))
+        rest = member.unused_data
+    assert b"".join(members) == text and max(map(len, members)) < len(text) / 2
+    assert scan_csv(spark, f"{tmp_path}/packed", df.schema).collect() == df.orderBy("id").collect()
+    assert sorted(os.listdir(tmp_path)) == ["packed", "plain"]
+    with pytest.raises(FileExistsError):
+        write_csv(df, f"{tmp_path}/plain", ["id"])
+
+
+def test_csv_without_rows_has_a_header(spark, tmp_path):
+    df = spark.range(5).where("id > 7").selectExpr("id", "id > 3 as ok")
+    write_csv(df, f"{tmp_path}/none", ["id"])
+    assert [open(f).read() for f in glob.glob(f"{tmp_path}/none/*.csv")] == ["id,ok\n"]
+    assert scan_csv(spark, f"{tmp_path}/none", df.schema).collect() == []
+
+
 def test_csv_booleans_are_repaired(spark):
     df = spark.createDataFrame([("a", "t", "x"), ("b", "f", None), ("c", None, "t")],
                                "name string, flag string, other string")
